@@ -9,6 +9,7 @@ from ledgerline.operators.extract import enrich, valid
 from ledgerline.plans import common
 from ledgerline.plans.extract import extract_range
 from ledgerline.plans.extract_queries import UTC_DAY_SQL, VALID_JOINED_SQL
+from ledgerline.plans.replace_queries import TARGET_ROWS_SQL
 from ledgerline.schemas import TARGET_COLUMNS, TRANSFER_COLUMNS
 from ledgerline.session import configure
 
@@ -78,6 +79,28 @@ FROM (SELECT token_address, count(*) AS transfers FROM token_transfers
       WHERE token_address IS NOT NULL GROUP BY 1)
 ORDER BY transfers DESC, token_address LIMIT 10
 """
+TARGET_RECONCILIATION_SQL = f"""
+WITH exp AS (
+  SELECT DISTINCT {TARGET_ROWS_SQL} FROM ({VALID_JOINED_SQL}) j
+  WHERE {UTC_DAY_SQL} BETWEEN DATE '{RECONCILE_START}' AND DATE '{RECONCILE_END}'),
+act AS (SELECT * FROM transfer_history
+        WHERE {UTC_DAY_SQL} BETWEEN DATE '{RECONCILE_START}' AND DATE '{RECONCILE_END}'),
+actd AS (SELECT DISTINCT * FROM act),
+days AS (SELECT {UTC_DAY_SQL} AS block_date FROM exp UNION SELECT {UTC_DAY_SQL} FROM act),
+t AS (SELECT {UTC_DAY_SQL} AS block_date, count(*) AS n FROM act GROUP BY 1),
+x AS (SELECT {UTC_DAY_SQL} AS block_date, count(*) AS n FROM exp GROUP BY 1),
+m AS (SELECT {UTC_DAY_SQL} AS block_date, count(*) AS n
+      FROM (SELECT * FROM actd INTERSECT SELECT * FROM exp) q GROUP BY 1),
+mi AS (SELECT {UTC_DAY_SQL} AS block_date, count(*) AS n
+       FROM (SELECT * FROM exp EXCEPT SELECT * FROM actd) q GROUP BY 1),
+ex AS (SELECT {UTC_DAY_SQL} AS block_date, count(*) AS n
+       FROM (SELECT * FROM actd EXCEPT SELECT * FROM exp) q GROUP BY 1)
+SELECT days.block_date, coalesce(t.n, 0) AS target_rows, coalesce(x.n, 0) AS expected_rows,
+       coalesce(m.n, 0) AS matching_rows, coalesce(mi.n, 0) AS missing_rows,
+       coalesce(ex.n, 0) AS extra_rows
+FROM days LEFT JOIN t USING (block_date) LEFT JOIN x USING (block_date)
+     LEFT JOIN m USING (block_date) LEFT JOIN mi USING (block_date) LEFT JOIN ex USING (block_date)
+"""
 TARGET_DUPLICATES_SQL = """
 SELECT token_address, symbol, name, decimals, total_supply, from_address, to_address, value,
        transaction_hash, log_index, block_timestamp, block_number, block_hash, count(*) AS copies

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.functions.dates import as_date
 from ledgerline.plans import common
 from ledgerline.plans.extract import extract_day
+from ledgerline.plans.extract_queries import DAILY_EXTRACT_SQL
 from ledgerline.session import configure
 from ledgerline.sources.lake import accepted_records, audit_bodies, current_versions, export_csv, load_csv
 
 DEFAULT_DAY = "2024-04-15"
 
+# The lake object read back equals the day's extract.
+CSV_LAKE_EXPORT_SQL = DAILY_EXTRACT_SQL
 LAKE_CURRENT_FILES_SQL = """
 SELECT file_name, arg_max(file_id, (written_at, file_id)) AS file_id, max(written_at) AS written_at
 FROM lake_files GROUP BY file_name

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import common, runs
 from ledgerline.plans.extract import DEFAULT_START
+from ledgerline.plans.extract_queries import (CAP_ORDER_SQL, CONFORMED_COLUMNS_SQL,
+                                              REJECTED_BY_TARGET_SQL, UTC_DAY_SQL, VALID_JOINED_SQL)
 from ledgerline.plans.loads import append_day, bootstrap, reload_object, run_backfill, run_daily
 from ledgerline.session import configure
 from ledgerline.sources.lake import accepted_records, current_versions
@@ -23,6 +25,55 @@ DEFAULT_LOAD_DAY = "2024-04-08"
 DEFAULT_END = "2024-04-10"
 
 ENSURE_TARGET_SQL = "SELECT * FROM transfer_history"
+
+
+def _loaded(extract_sql: str) -> str:
+    """Target after replacing by block timestamp with a checked batch (unchanged on failure)."""
+    return f"""
+WITH e AS ({extract_sql}),
+bad AS (SELECT count(*) AS n FROM e WHERE {REJECTED_BY_TARGET_SQL}),
+b AS (SELECT {CONFORMED_COLUMNS_SQL} FROM e WHERE (SELECT n FROM bad) = 0)
+SELECT * FROM transfer_history h
+WHERE h.block_timestamp IS NULL
+   OR NOT EXISTS (SELECT 1 FROM b WHERE b.block_timestamp = h.block_timestamp)
+UNION ALL SELECT * FROM b
+"""
+
+
+def _day_sql(day: str) -> str:
+    return f"SELECT DISTINCT * FROM ({VALID_JOINED_SQL}) j WHERE {UTC_DAY_SQL} = DATE '{day}'"
+
+
+def _range_sql(start: str, end: str) -> str:
+    return (f"SELECT DISTINCT * FROM ({VALID_JOINED_SQL}) j "
+            f"WHERE {UTC_DAY_SQL} BETWEEN DATE '{start}' AND DATE '{end}'")
+
+
+DAILY_LOAD_SQL = _loaded(_day_sql(DEFAULT_LOAD_DAY))
+DAILY_LOAD_RETRY_SQL = DAILY_LOAD_SQL
+DAILY_LOAD_CAPPED_SQL = _loaded(f"SELECT * FROM ({_day_sql(DEFAULT_LOAD_DAY)}) d {CAP_ORDER_SQL} LIMIT 10")
+BACKFILL_LOAD_SQL = _loaded(_range_sql(DEFAULT_START, DEFAULT_END))
+BACKFILL_LOAD_CAPPED_SQL = _loaded(
+    f"SELECT * FROM ({_range_sql(DEFAULT_START, DEFAULT_END)}) d {CAP_ORDER_SQL} LIMIT 10")
+# Uncapped, the daily step of a bootstrap replaces that day's rows with the same rows.
+BOOTSTRAP_LOAD_SQL = BACKFILL_LOAD_SQL
+APPEND_LOAD_SQL = f"""
+WITH e AS ({_day_sql(DEFAULT_LOAD_DAY)}),
+bad AS (SELECT count(*) AS n FROM e WHERE {REJECTED_BY_TARGET_SQL})
+SELECT * FROM transfer_history
+UNION ALL SELECT {CONFORMED_COLUMNS_SQL} FROM e WHERE (SELECT n FROM bad) = 0
+"""
+STAGING_AFTER_RUNS_SQL = f"""
+WITH last AS (SELECT * FROM load_runs ORDER BY requested_at DESC, run_id DESC LIMIT 1),
+e AS (SELECT DISTINCT * FROM ({VALID_JOINED_SQL}) j),
+pick AS (
+  SELECT e.*, row_number() OVER ({CAP_ORDER_SQL}) AS rn, last.query_limit AS n
+  FROM e, last
+  WHERE CASE WHEN last.run_kind = 'backfill'
+             THEN {UTC_DAY_SQL} BETWEEN coalesce(last.start_date, DATE '{DEFAULT_START}') AND last.ds
+             ELSE {UTC_DAY_SQL} = last.ds END)
+SELECT * EXCLUDE (rn, n) FROM pick WHERE n IS NULL OR rn <= n
+"""
 MISSED_DAYS_SQL = """
 WITH b AS (SELECT min(ds) AS lo, max(ds) AS hi FROM load_runs),
 every AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b),

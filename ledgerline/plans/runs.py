@@ -14,7 +14,10 @@ from ledgerline.plans.extract import DEFAULT_START, extract_day, extract_range
 from ledgerline.plans.loads import RunResult, bootstrap, failed, run_backfill, run_daily
 from ledgerline.sources.target import LoaderConfig
 
-ONE_DAY = F.expr("INTERVAL 1 DAY")
+
+
+def one_day():
+    return F.expr("INTERVAL 1 DAY")
 
 
 def ordered_requests(load_runs: DataFrame) -> list:
@@ -48,7 +51,7 @@ def covered_days(load_runs: DataFrame) -> DataFrame:
     """Days each request covers: its ds for a daily run, start to ds for the others."""
     start = F.coalesce(F.col("start_date"), F.lit(DEFAULT_START).cast("date"))
     span = (F.when(F.col("run_kind") == "daily", F.array(F.col("ds")))
-            .when(start <= F.col("ds"), F.sequence(start, F.col("ds"), ONE_DAY))
+            .when(start <= F.col("ds"), F.sequence(start, F.col("ds"), one_day()))
             .otherwise(F.array().cast("array<date>")))
     return load_runs.select(F.explode(span).alias("day")).distinct()
 
@@ -57,7 +60,7 @@ def missed_days(load_runs: DataFrame) -> DataFrame:
     """Dates between the earliest and latest ds that no request covers."""
     bounds = load_runs.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"))
     every = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", ONE_DAY)).alias("missed_date"))
+        F.explode(F.sequence("lo", "hi", one_day())).alias("missed_date"))
     covered = covered_days(load_runs).withColumnRenamed("day", "missed_date")
     return every.join(covered, "missed_date", "left_anti")
 

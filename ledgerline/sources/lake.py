@@ -16,7 +16,7 @@ Two readers share one record format (see :mod:`ledgerline.functions.csvtext`):
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,9 @@ from ledgerline.functions.csvtext import csv_record, split_records, typed_stagin
 from ledgerline.schemas import STAGING_COLUMNS, STAGING_TEXT
 
 OBJECT_PREFIX = "token_transfers_"
+# Lake objects are folders ``object=<name>`` under the lake root, so one write can
+# produce several objects at once (one partition each).
+OBJECT_COLUMN = "object"
 # Stands for null in Spark's CSV reader so that "" stays the empty string while an
 # empty unquoted field still reads as null. A private-use character never occurs
 # in exported text unquoted.
@@ -35,15 +38,16 @@ def object_name(label: str) -> str:
 
 
 def object_path(lake: str, label: str) -> str:
-    return f"{lake.rstrip('/')}/{object_name(label)}"
+    return f"{lake.rstrip('/')}/{OBJECT_COLUMN}={object_name(label)}"
 
 
 def export_csv(df: DataFrame, lake: str, label: str, max_records_per_file: int = 1_000_000) -> str:
     """Write staging rows as the lake object of ``label``, without a header.
 
     Each record is formatted by a JVM expression and written as a text line, so
-    the quoting rules are exactly those of the lake format. Part files are capped
-    in records so that readers can spread them over tasks.
+    the quoting rules are exactly those of the lake format. The object's earlier
+    content is replaced, also by an empty extract. Part files are capped in
+    records so that readers can spread them over tasks.
     """
     path = object_path(lake, label)
     (df.select(csv_record().alias("value"))
@@ -53,13 +57,24 @@ def export_csv(df: DataFrame, lake: str, label: str, max_records_per_file: int =
     return path
 
 
-class MalformedLakeRecord(ValueError):
-    pass
+def export_labelled(df: DataFrame, lake: str, label: Column,
+                    max_records_per_file: int = 1_000_000) -> None:
+    """Write staging rows as several lake objects in one job, one per value of ``label``.
 
+    A dynamic partition overwrite replaces exactly the objects that receive rows
+    and leaves every other object untouched.
+    """
+    name = F.concat(F.lit(OBJECT_PREFIX), label, F.lit(".csv"))
+    (df.select(csv_record().alias("value"), name.alias(OBJECT_COLUMN))
+       .write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
+       .option("maxRecordsPerFile", max_records_per_file)
+       .partitionBy(OBJECT_COLUMN)
+       .text(lake))
 
-def read_csv_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Records of exported objects as 13 text columns; a malformed record fails the job."""
-    return (spark.read.schema(STAGING_TEXT)
+
+def _csv_reader(spark: SparkSession, schema: T.StructType):
+    return (spark.read.schema(schema)
             .option("header", False)
             .option("multiLine", True)
             .option("quote", '"')
@@ -68,23 +83,38 @@ def read_csv_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
-            .option("encoding", "UTF-8")
-            .csv(paths))
+            .option("encoding", "UTF-8"))
+
+
+def read_csv_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Records of exported objects as 13 text columns; a malformed record fails the job."""
+    return _csv_reader(spark, STAGING_TEXT).csv(paths)
+
+
+def _typed(text: DataFrame) -> DataFrame:
+    cols, ok = typed_staging()
+    checked = F.when(ok, F.lit(True)).otherwise(
+        F.raise_error(F.lit("malformed record in lake object")))
+    return text.where(checked).select(*cols)
 
 
 def load_csv(spark: SparkSession, lake: str, labels: str | list[str]) -> DataFrame:
-    """Typed staging rows of one or more lake objects.
+    """Typed staging rows of one or more lake objects, which must exist.
 
     Typing follows the lake format: integers are signed base-10 64-bit text and
     timestamps ``YYYY-MM-DD HH:MM:SS[.ffffff][ UTC]``; a record that breaks it
     fails the job, so nothing downstream sees a partial object.
     """
     labels = [labels] if isinstance(labels, str) else list(labels)
-    text = read_csv_text(spark, [object_path(lake, lb) for lb in labels])
-    cols, ok = typed_staging()
-    checked = F.when(ok, F.lit(True)).otherwise(
-        F.raise_error(F.lit("malformed record in lake object")))
-    return text.where(checked).select(*cols)
+    return _typed(read_csv_text(spark, [object_path(lake, lb) for lb in labels]))
+
+
+def load_present(spark: SparkSession, lake: str, labels: list[str]) -> DataFrame:
+    """Typed staging rows of those of ``labels`` whose objects exist (pruned by object name)."""
+    schema = T.StructType(STAGING_TEXT.fields + [T.StructField(OBJECT_COLUMN, T.StringType())])
+    names = [object_name(lb) for lb in labels]
+    text = _csv_reader(spark, schema).csv(lake).where(F.col(OBJECT_COLUMN).isin(names))
+    return _typed(text.drop(OBJECT_COLUMN))
 
 
 # ---------------------------------------------------------------- bodies in a table

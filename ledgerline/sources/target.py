@@ -164,11 +164,13 @@ def stage_replace(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
         with_partition(batch).write.mode("overwrite").partitionBy(PARTITION_COLUMN) \
             .parquet(f"{stage}/batch")
         staged_batch = read_stored(spark, f"{stage}/batch")
-        days = [r[0] for r in staged_batch.select(PARTITION_COLUMN).distinct().collect()]
+        # One row per touched day (a calendar-bounded set) with its batch rows.
+        per_day = staged_batch.groupBy(PARTITION_COLUMN).count().collect()
+        days = [r[0] for r in per_day]
         if not days:
             st.delete_own(stage)
             return None, 0
-        rows = staged_batch.count()
+        rows = sum(r[1] for r in per_day)
         current = read_stored(spark, config.target_path).where(_partition_filter(days))
         kept = current.where(F.lit(False)) if whole_days else retained(current, staged_batch, keys)
         kept.unionByName(staged_batch).write.mode("overwrite") \

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerline.plans import common
+from ledgerline.plans.audit_queries import INVALID_TRANSFERS_QUARANTINE_SQL
+from ledgerline.plans.extract_queries import CONFORMED_COLUMNS_SQL, FITS_TARGET_SQL, VALID_JOINED_SQL
 from ledgerline.schemas import FEED
 from ledgerline.session import configure
 from ledgerline.sources.target import read_target
@@ -26,6 +28,17 @@ WHERE block_timestamp IS NOT NULL
   AND CAST(timezone('UTC', landed_at) AS DATE) > CAST(timezone('UTC', block_timestamp) AS DATE)
 GROUP BY 1
 """
+FEED_QUARANTINE_SQL = INVALID_TRANSFERS_QUARANTINE_SQL.replace(
+    "FROM token_transfers tt", "FROM transfer_feed tt")
+INCREMENTAL_LOAD_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM ({VALID_JOINED_SQL.replace("FROM token_transfers tt",
+                                                             "FROM transfer_feed tt")}) j),
+b AS (SELECT {CONFORMED_COLUMNS_SQL} FROM e WHERE {FITS_TARGET_SQL})
+SELECT * FROM transfer_history h
+WHERE h.block_timestamp IS NULL
+   OR NOT EXISTS (SELECT 1 FROM b WHERE b.block_timestamp = h.block_timestamp)
+UNION ALL SELECT * FROM b
+"""
 SPLIT_BLOCKS_SQL = """
 SELECT block_timestamp, count(DISTINCT landed_at) AS landings, count(*) AS row_count,
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
