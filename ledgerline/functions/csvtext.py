@@ -142,7 +142,8 @@ def typed_staging(fields: Column | None = None) -> tuple[list[Column], Column]:
     from 13 string columns named as the staging columns.
     """
     def text(i, name):
-        return fields[i] if fields is not None else F.col(name)
+        # get() yields null past the end of a short record (plain indexing raises).
+        return F.get(fields, F.lit(i)) if fields is not None else F.col(name)
 
     cols, oks = [], []
     for i, name in enumerate(STAGING_COLUMNS):
