@@ -12,10 +12,12 @@ with a fraction of up to six digits and an optional `` UTC`` suffix.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.schemas import STAGING_COLUMNS
 
@@ -104,6 +106,41 @@ def split_records(body: str) -> Iterator[tuple[list[str | None], bool]]:
             return
 
 
+RECORD_FIELDS = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("record_no", T.LongType()),
+    T.StructField("fields", T.ArrayType(T.StringType())),
+    T.StructField("closed", T.BooleanType()),
+])
+
+
+def split_batches(batches):
+    """Per Arrow batch of (file_id, body) rows, one output row per record."""
+    import pandas as pd
+
+    for pdf in batches:
+        ids, nos, fields, closed = [], [], [], []
+        for file_id, body in zip(pdf["file_id"], pdf["body"]):
+            for no, (rec, ok) in enumerate(split_records(body or ""), start=1):
+                ids.append(file_id)
+                nos.append(no)
+                fields.append(rec)
+                closed.append(ok)
+        yield pd.DataFrame({"file_id": pd.Series(ids, dtype="int64"),
+                            "record_no": pd.Series(nos, dtype="int64"),
+                            "fields": fields, "closed": closed})
+
+
+def ship_splitter() -> None:
+    """Send this module's splitter to Python workers by value.
+
+    Executors then need only pandas, not an installed copy of this library.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _field_end(body: str, i: int) -> int:
     """Index of the comma or line end (LF, or the CR of CRLF) that ends a field at ``i``."""
     n = len(body)

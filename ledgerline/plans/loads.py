@@ -13,6 +13,7 @@ failed run changes nothing in the target and is recorded in the run log.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,15 +56,22 @@ def conform(staged: DataFrame, width: int | None) -> DataFrame:
 
 
 def record_run(spark: SparkSession, config: LoaderConfig, result: RunResult) -> None:
+    """Append one JSON record of the run to the run log (one small file per run)."""
     result.finished_at = dt.datetime.now(dt.timezone.utc)
-    row = (result.run_id, result.kind, result.label, result.ds, result.start_date,
-           result.query_limit, result.status, result.error, result.batch_rows,
-           result.started_at, result.finished_at)
-    spark.createDataFrame([row], RUN_LOG).write.mode("append").parquet(config.runs_path)
+
+    def iso(v):
+        return v.isoformat() if v is not None else None
+
+    record = {"run_id": result.run_id, "run_kind": result.kind, "label": result.label,
+              "ds": iso(result.ds), "start_date": iso(result.start_date),
+              "query_limit": result.query_limit, "status": result.status, "error": result.error,
+              "batch_rows": result.batch_rows, "started_at": iso(result.started_at),
+              "finished_at": iso(result.finished_at)}
+    Storage(spark).write_text(f"{config.runs_path}/{result.run_id}.json", json.dumps(record) + "\n")
 
 
 def read_run_log(spark: SparkSession, config: LoaderConfig) -> DataFrame:
-    return spark.read.schema(RUN_LOG).parquet(config.runs_path)
+    return spark.read.schema(RUN_LOG).json(config.runs_path)
 
 
 def _short(error: BaseException) -> str:

@@ -15,12 +15,12 @@ Two readers share one record format (see :mod:`ledgerline.functions.csvtext`):
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.csvtext import csv_record, split_records, typed_staging
+from ledgerline.functions.csvtext import (RECORD_FIELDS, csv_record, ship_splitter, split_batches,
+                                         typed_staging)
 from ledgerline.schemas import STAGING_COLUMNS, STAGING_TEXT
 
 OBJECT_PREFIX = "token_transfers_"
@@ -119,35 +119,14 @@ def load_present(spark: SparkSession, lake: str, labels: list[str]) -> DataFrame
 
 # ---------------------------------------------------------------- bodies in a table
 
-RECORD_FIELDS = T.StructType([
-    T.StructField("file_id", T.LongType()),
-    T.StructField("record_no", T.LongType()),
-    T.StructField("fields", T.ArrayType(T.StringType())),
-    T.StructField("closed", T.BooleanType()),
-])
-
-
-def _split_partition(batches):
-    for pdf in batches:
-        ids, nos, fields, closed = [], [], [], []
-        for file_id, body in zip(pdf["file_id"], pdf["body"]):
-            for no, (rec, ok) in enumerate(split_records(body or ""), start=1):
-                ids.append(file_id)
-                nos.append(no)
-                fields.append(rec)
-                closed.append(ok)
-        yield pd.DataFrame({"file_id": pd.Series(ids, dtype="int64"),
-                            "record_no": pd.Series(nos, dtype="int64"),
-                            "fields": fields, "closed": closed})
-
-
 def parse_bodies(lake_files: DataFrame) -> DataFrame:
     """Split each object body into numbered records of text fields.
 
     The split runs per Arrow batch in the tasks that scanned the rows; typing and
     checks happen afterwards in JVM expressions.
     """
-    raw = lake_files.select("file_id", "body").mapInPandas(_split_partition, RECORD_FIELDS)
+    ship_splitter()
+    raw = lake_files.select("file_id", "body").mapInPandas(split_batches, RECORD_FIELDS)
     cols, ok = typed_staging(F.col("fields"))
     return raw.select("file_id", "record_no", (ok & F.col("closed")).alias("good"), *cols)
 
