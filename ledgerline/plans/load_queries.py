@@ -15,7 +15,8 @@ from ledgerline.plans import common, runs
 from ledgerline.plans.extract import DEFAULT_START
 from ledgerline.plans.extract_queries import (CAP_ORDER_SQL, CONFORMED_COLUMNS_SQL,
                                               REJECTED_BY_TARGET_SQL, UTC_DAY_SQL, VALID_JOINED_SQL)
-from ledgerline.plans.loads import append_day, bootstrap, reload_object, run_backfill, run_daily
+from ledgerline.plans.loads import (append_day, bootstrap, read_run_log, reload_object,
+                                    run_backfill, run_daily)
 from ledgerline.session import configure
 from ledgerline.sources.lake import accepted_records, current_versions
 from ledgerline.sources.target import ensure_target as _ensure_target
@@ -169,6 +170,25 @@ def run_replay(spark: SparkSession, sf_dir: str, width=50) -> DataFrame:
     return _target(spark, config)
 
 
+def run_outcomes(spark: SparkSession, sf_dir: str, width=50) -> DataFrame:
+    """Replay the requested runs and report each run's outcome from the run log.
+
+    One row per run the series executed (a set-up contributes its backfill and,
+    when that succeeds, its daily step), in execution order: the request it
+    serves, what it loaded, whether it succeeded, how many batch rows it applied,
+    and the first line of its error.
+    """
+    config = common.loader_over_history(spark, sf_dir, "run-outcomes", width)
+    results = runs.replay(spark, config, common.load_runs(spark, sf_dir),
+                          common.transfers(spark, sf_dir), common.tokens(spark, sf_dir))
+    order = {r.run_id: i for i, r in enumerate(results, start=1)}
+    log = read_run_log(spark, config)
+    steps = spark.createDataFrame(list(order.items()), "run_id string, step int")
+    return (log.join(steps, "run_id").select(
+        "step", "request_id", "run_kind", "label", "ds", "start_date", "query_limit", "status",
+        "batch_rows", "error"))
+
+
 def catch_up_missed_days(spark: SparkSession, sf_dir: str, width=50) -> DataFrame:
     """Replay the requested runs, then load every missed day so the target has no gaps."""
     config = common.loader_over_history(spark, sf_dir, "catch-up", width)

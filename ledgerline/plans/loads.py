@@ -23,6 +23,7 @@ from ledgerline.functions.dates import as_date
 from ledgerline.plans.extract import DEFAULT_START, extract_day, extract_range
 from ledgerline.schemas import RUN_LOG, TARGET
 from ledgerline.sources.fs import Storage
+from ledgerline.sources.jdbc import ensure_jdbc_target, replace_jdbc
 from ledgerline.sources.lake import export_csv, load_csv
 from ledgerline.sources.staging import read_staging, write_staging
 from ledgerline.sources.target import (LoaderConfig, append, ensure_target, new_run_id,
@@ -42,6 +43,7 @@ class RunResult:
     ds: dt.date | None = None
     start_date: dt.date | None = None
     query_limit: int | None = None
+    request_id: int | None = None
     started_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
     finished_at: dt.datetime | None = None
 
@@ -62,7 +64,7 @@ def record_run(spark: SparkSession, config: LoaderConfig, result: RunResult) ->
     def iso(v):
         return v.isoformat() if v is not None else None
 
-    record = {"run_id": result.run_id, "run_kind": result.kind, "label": result.label,
+    record = {"run_id": result.run_id, "request_id": result.request_id, "run_kind": result.kind, "label": result.label,
               "ds": iso(result.ds), "start_date": iso(result.start_date),
               "query_limit": result.query_limit, "status": result.status, "error": result.error,
               "batch_rows": result.batch_rows, "started_at": iso(result.started_at),
@@ -95,33 +97,38 @@ def load_extract(spark: SparkSession, config: LoaderConfig, extract: DataFrame,
 
 
 def run_daily(spark: SparkSession, config: LoaderConfig, transfers: DataFrame, tokens: DataFrame,
-              ds, limit: int | None = None, literal_value: bool = False) -> RunResult:
+              ds, limit: int | None = None, literal_value: bool = False,
+              request_id: int | None = None) -> RunResult:
     """Load one UTC day, replacing target rows that share a block timestamp with it."""
     day = as_date(ds)
     label = day.isoformat()
-    result = RunResult(new_run_id(label), "daily", label, ds=day, query_limit=limit)
+    result = RunResult(new_run_id(label), "daily", label, ds=day, query_limit=limit,
+                       request_id=request_id)
     return load_extract(spark, config, extract_day(transfers, tokens, day, limit, literal_value),
                         label, result)
 
 
 def run_backfill(spark: SparkSession, config: LoaderConfig, transfers: DataFrame,
                  tokens: DataFrame, start=DEFAULT_START, end=None, limit: int | None = None,
-                 literal_value: bool = False) -> RunResult:
+                 literal_value: bool = False, request_id: int | None = None) -> RunResult:
     """Bulk-load a date range in one job under the label ``backfill``."""
     s, e = as_date(start), as_date(end)
     result = RunResult(new_run_id(BACKFILL_LABEL), "backfill", BACKFILL_LABEL, ds=e,
-                       start_date=s, query_limit=limit)
+                       start_date=s, query_limit=limit, request_id=request_id)
     return load_extract(spark, config, extract_range(transfers, tokens, s, e, limit, literal_value),
                         BACKFILL_LABEL, result)
 
 
 def bootstrap(spark: SparkSession, config: LoaderConfig, transfers: DataFrame, tokens: DataFrame,
-              start=DEFAULT_START, ds=None, limit: int | None = None) -> list[RunResult]:
+              start=DEFAULT_START, ds=None, limit: int | None = None,
+              request_id: int | None = None) -> list[RunResult]:
     """Create the target, backfill ``start`` to ``ds``, then load ``ds``; stop at a failure."""
     ensure_target(spark, config)
-    results = [run_backfill(spark, config, transfers, tokens, start, ds, limit)]
+    results = [run_backfill(spark, config, transfers, tokens, start, ds, limit,
+                            request_id=request_id)]
     if results[-1].ok:
-        results.append(run_daily(spark, config, transfers, tokens, ds, limit))
+        results.append(run_daily(spark, config, transfers, tokens, ds, limit,
+                                 request_id=request_id))
     return results
 
 
@@ -167,3 +174,43 @@ def reload_object(spark: SparkSession, config: LoaderConfig, staged_rows: DataFr
 def failed(kind: str, label: str, error: str) -> RunResult:
     return RunResult(new_run_id(label), kind, label, status="failed", error=error)
 
+
+
+def run_jdbc(spark: SparkSession, config: LoaderConfig, target, extract: DataFrame, label: str,
+             result: RunResult) -> RunResult:
+    """As :func:`load_extract`, with a relational table as the target (see ``sources.jdbc``)."""
+    try:
+        ensure_jdbc_target(spark, target)
+        write_staging(extract, config.staging_path)
+        export_csv(read_staging(spark, config.staging_path), config.lake, label)
+        checked = f"{config.pending_path}/{result.run_id}"
+        try:
+            # Materialise the conformed batch so checks raise before the database is touched.
+            conform(load_csv(spark, config.lake, label), config.width) \
+                .write.mode("overwrite").parquet(checked)
+            batch = spark.read.schema(TARGET).parquet(checked)
+            result.batch_rows = replace_jdbc(spark, batch, target, run_id=result.run_id)
+        finally:
+            Storage(spark).delete_own(checked)
+    except Exception as exc:
+        result.status, result.error = "failed", _short(exc)
+    record_run(spark, config, result)
+    return result
+
+
+def run_daily_jdbc(spark: SparkSession, config: LoaderConfig, target, transfers: DataFrame,
+                   tokens: DataFrame, ds, limit: int | None = None) -> RunResult:
+    day = as_date(ds)
+    label = day.isoformat()
+    result = RunResult(new_run_id(label), "daily_jdbc", label, ds=day, query_limit=limit)
+    return run_jdbc(spark, config, target, extract_day(transfers, tokens, day, limit), label, result)
+
+
+def run_backfill_jdbc(spark: SparkSession, config: LoaderConfig, target, transfers: DataFrame,
+                      tokens: DataFrame, start=DEFAULT_START, end=None,
+                      limit: int | None = None) -> RunResult:
+    s, e = as_date(start), as_date(end)
+    result = RunResult(new_run_id(BACKFILL_LABEL), "backfill_jdbc", BACKFILL_LABEL, ds=e,
+                       start_date=s, query_limit=limit)
+    return run_jdbc(spark, config, target, extract_range(transfers, tokens, s, e, limit),
+                    BACKFILL_LABEL, result)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans.extract import DEFAULT_START, extract_day, extract_range
-from ledgerline.plans.loads import RunResult, bootstrap, failed, run_backfill, run_daily
+from ledgerline.plans.loads import (RunResult, bootstrap, failed, record_run, run_backfill,
+                                    run_daily)
 from ledgerline.sources.target import LoaderConfig
 
 
@@ -29,13 +30,18 @@ def apply_request(spark: SparkSession, config: LoaderConfig, request, transfers:
     kind = request["run_kind"]
     start = request["start_date"] or DEFAULT_START
     limit = request["query_limit"]
+    rid = request["run_id"]
     if kind == "daily":
-        return [run_daily(spark, config, transfers, tokens, request["ds"], limit)]
+        return [run_daily(spark, config, transfers, tokens, request["ds"], limit, request_id=rid)]
     if kind == "backfill":
-        return [run_backfill(spark, config, transfers, tokens, start, request["ds"], limit)]
+        return [run_backfill(spark, config, transfers, tokens, start, request["ds"], limit,
+                             request_id=rid)]
     if kind == "setup":
-        return bootstrap(spark, config, transfers, tokens, start, request["ds"], limit)
-    return [failed(str(kind), str(request["run_id"]), f"unknown run kind {kind!r}")]
+        return bootstrap(spark, config, transfers, tokens, start, request["ds"], limit, request_id=rid)
+    result = failed(str(kind), str(rid), f"unknown run kind {kind!r}")
+    result.request_id = rid
+    record_run(spark, config, result)
+    return [result]
 
 
 def replay(spark: SparkSession, config: LoaderConfig, load_runs: DataFrame, transfers: DataFrame,

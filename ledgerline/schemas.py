@@ -67,7 +67,7 @@ LOAD_RUNS = _struct([
 ])
 
 RUN_LOG = _struct([
-    ("run_id", S), ("run_kind", S), ("label", S), ("ds", D), ("start_date", D),
+    ("run_id", S), ("request_id", L), ("run_kind", S), ("label", S), ("ds", D), ("start_date", D),
     ("query_limit", L), ("status", S), ("error", S), ("batch_rows", L),
     ("started_at", TS), ("finished_at", TS),
 ])

@@ -110,23 +110,26 @@ def simulate_runs(folder, width=50):
         con.execute(f"INSERT INTO target SELECT {conformed} FROM batch")
         return True
 
+    outcomes = []
     for kind, ds, start, limit in requests:
         start = start or "2023-04-01"
         day = f"{UTC_DAY_SQL} = DATE '{ds}'"
         span = f"{UTC_DAY_SQL} BETWEEN DATE '{start}' AND DATE '{ds}'"
         if kind == "daily":
-            load(day, limit)
+            outcomes.append(("daily", load(day, limit)))
         elif kind == "backfill":
-            load(span, limit)
-        elif kind == "setup" and load(span, limit):
-            load(day, limit)
-    return con
+            outcomes.append(("backfill", load(span, limit)))
+        elif kind == "setup":
+            outcomes.append(("backfill", load(span, limit)))
+            if outcomes[-1][1]:
+                outcomes.append(("daily", load(day, limit)))
+    return con, outcomes
 
 
 @pytest.mark.parametrize("width", [50, 100])
 def test_run_replay_matches_brute_force(spark, sf01, width):
     got = spark_bag(load_queries.run_replay(spark, sf01, width=width))
-    want = spark_bag_like(simulate_runs(sf01, width).execute("SELECT * FROM target").fetchall())
+    want = spark_bag_like(simulate_runs(sf01, width)[0].execute("SELECT * FROM target").fetchall())
     assert got == want
 
 
@@ -135,7 +138,7 @@ def spark_bag_like(rows):
 
 
 def test_catch_up_loads_every_missed_day(spark, sf01):
-    con = simulate_runs(sf01, 100)
+    con, _ = simulate_runs(sf01, 100)
     missed = [r[0] for r in con.execute(load_queries.MISSED_DAYS_SQL + " ORDER BY 1").fetchall()]
     assert missed
     for d in missed:
@@ -180,3 +183,9 @@ def test_missed_days_are_the_uncovered_dates(spark, sf01):
     got = sorted(r[0] for r in runs.missed_days(common.load_runs(spark, sf01)).collect())
     want = sorted(r[0] for r in duck(sf01).execute(load_queries.MISSED_DAYS_SQL).fetchall())
     assert got == want
+
+
+def test_run_outcomes_report_each_run(spark, sf01):
+    want = simulate_runs(sf01)[1]
+    got = sorted(load_queries.run_outcomes(spark, sf01).collect(), key=lambda r: r["step"])
+    assert [(r["run_kind"], r["status"] == "succeeded") for r in got] == want
