@@ -66,6 +66,7 @@ def export_labelled(df: DataFrame, lake: str, label: Column,
     """
     name = F.concat(F.lit(OBJECT_PREFIX), label, F.lit(".csv"))
     (df.select(csv_record().alias("value"), name.alias(OBJECT_COLUMN))
+       .hint("rebalance", OBJECT_COLUMN)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", max_records_per_file)

@@ -77,10 +77,39 @@ def new_run_id(label: str) -> str:
     return f"{stamp}-{label}-{uuid.uuid4().hex[:8]}"
 
 
+DEFAULT_PARTITION_DIR = "__HIVE_DEFAULT_PARTITION__"
+
+
 def with_partition(df: DataFrame) -> DataFrame:
     return df.select(*TARGET_COLUMNS, utc_date("block_timestamp").alias(PARTITION_COLUMN))
 
 
+def clustered(df: DataFrame, column: str = PARTITION_COLUMN) -> DataFrame:
+    """Cluster rows by partition value before a partitioned write.
+
+    Adaptive execution then coalesces small days and splits a hot day into
+    several tasks by size, so each task writes about one file per day instead
+    of every task writing a small file into every day it saw.
+    """
+    return df.hint("rebalance", column)
+
+
+def partition_dir(path: str, day) -> str:
+    value = DEFAULT_PARTITION_DIR if day is None else day.isoformat()
+    return f"{path}/{PARTITION_COLUMN}={value}"
+
+
+def read_partitions(spark: SparkSession, path: str, days: list,
+                    schema=STORED_TARGET) -> DataFrame:
+    """Rows of the given day partitions only; lists just those folders, not the table."""
+    st = Storage(spark)
+    dirs = [partition_dir(path, d) for d in days]
+    present = [d for d in dirs if st.exists(d)]
+    if not present:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*present)
+
+
 def ensure_target(spark: SparkSession, config: LoaderConfig) -> bool:
     """Create the namespace and an empty target if absent; never alter an existing one.
 
@@ -98,7 +127,7 @@ def ensure_target(spark: SparkSession, config: LoaderConfig) -> bool:
 def adopt_rows(spark: SparkSession, config: LoaderConfig, rows: DataFrame) -> None:
     """Create a new target holding ``rows`` (an existing table's contents) in this layout."""
     Storage(spark).mkdirs(config.namespace_path)
-    (with_partition(rows).write.mode("errorifexists")
+    (clustered(with_partition(rows)).write.mode("errorifexists")
         .partitionBy(PARTITION_COLUMN).parquet(config.target_path))
 
 
@@ -113,18 +142,10 @@ def read_target(spark: SparkSession, config: LoaderConfig) -> DataFrame:
 
 def append(spark: SparkSession, config: LoaderConfig, batch: DataFrame) -> None:
     """Add rows without removing or merging anything; existing files stay untouched."""
-    (with_partition(batch).write.mode("append")
+    (clustered(with_partition(batch)).write.mode("append")
         .partitionBy(PARTITION_COLUMN).parquet(config.target_path))
 
 
-def _partition_filter(days: list) -> F.Column:
-    dated = [d for d in days if d is not None]
-    cond = F.col(PARTITION_COLUMN).isin(dated) if dated else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(PARTITION_COLUMN).isNull()
-    return cond
-
-
 def _swap_in(spark: SparkSession, config: LoaderConfig, stage: str) -> None:
     (read_stored(spark, f"{stage}/data").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -161,7 +182,7 @@ def stage_replace(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
     run_id = run_id or new_run_id("replace")
     stage = f"{config.pending_path}/{run_id}"
     try:
-        with_partition(batch).write.mode("overwrite").partitionBy(PARTITION_COLUMN) \
+        clustered(with_partition(batch)).write.mode("overwrite").partitionBy(PARTITION_COLUMN) \
             .parquet(f"{stage}/batch")
         staged_batch = read_stored(spark, f"{stage}/batch")
         # One row per touched day (a calendar-bounded set) with its batch rows.
@@ -171,9 +192,9 @@ def stage_replace(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
             st.delete_own(stage)
             return None, 0
         rows = sum(r[1] for r in per_day)
-        current = read_stored(spark, config.target_path).where(_partition_filter(days))
+        current = read_partitions(spark, config.target_path, days)
         kept = current.where(F.lit(False)) if whole_days else retained(current, staged_batch, keys)
-        kept.unionByName(staged_batch).write.mode("overwrite") \
+        clustered(kept.unionByName(staged_batch)).write.mode("overwrite") \
             .partitionBy(PARTITION_COLUMN).parquet(f"{stage}/data")
         st.write_text(f"{stage}/{READY}", json.dumps(
             {"days": [None if d is None else d.isoformat() for d in days],
