@@ -83,18 +83,21 @@ def block_hash_conflicts(transfers: DataFrame) -> DataFrame:
 def funnel_by_day(transfers: DataFrame, joined: DataFrame) -> DataFrame:
     """Per UTC day: raw, joined, valid and distinct row counts.
 
-    ``joined`` is the enriched transfers; validity and distinctness are counted
-    over it in one pass plus one distinct aggregation.
+    ``joined`` is the enriched transfers. Grouping it once by all 13 columns gives
+    each distinct row with its multiplicity; validity depends only on those
+    columns, so joined, valid and distinct counts all follow from one shuffle.
     """
     day = utc_date("block_timestamp").alias("block_date")
     raw = (transfers.where(F.col("block_timestamp").isNotNull())
            .groupBy(day).agg(F.count(F.lit(1)).alias("raw_rows")))
-    j = joined.where(F.col("block_timestamp").isNotNull()).withColumn("__valid", is_valid())
-    per = j.groupBy(day).agg(F.count(F.lit(1)).alias("joined_rows"),
-                             F.count(F.when(F.col("__valid"), 1)).alias("valid_rows"))
-    distinct = (j.where("__valid").select(*STAGING_COLUMNS).distinct()
-                .groupBy(day).agg(F.count(F.lit(1)).alias("distinct_rows")))
-    out = raw.join(per, "block_date", "left").join(distinct, "block_date", "left")
+    rows = (joined.where(F.col("block_timestamp").isNotNull())
+            .groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("__valid", is_valid()))
+    per = rows.groupBy(day).agg(
+        F.sum("n").alias("joined_rows"),
+        F.sum(F.when(F.col("__valid"), F.col("n"))).alias("valid_rows"),
+        F.count(F.when(F.col("__valid"), 1)).alias("distinct_rows"))
+    out = raw.join(per, "block_date", "left")
     return out.select("block_date", "raw_rows",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("joined_rows", "valid_rows", "distinct_rows")])

@@ -23,7 +23,9 @@ def _extract(transfers: DataFrame, tokens: DataFrame, window: Column | None,
     t = valid(transfers)
     if window is not None:
         t = t.where(window)
-    staged = enrich(t, tokens)
+    # Identical token copies would only fan rows out for the distinct to fold back
+    # together; collapsing them first leaves the distinct result unchanged.
+    staged = enrich(t, tokens.distinct())
     if literal_value:
         staged = literal_amounts(staged)
     return cap(deduplicate(staged), limit)
