@@ -114,10 +114,22 @@ RECORD_FIELDS = T.StructType([
 ])
 
 
+OUTPUT_CHUNK = 8192
+
+
 def split_batches(batches):
-    """Per Arrow batch of (file_id, body) rows, one output row per record."""
+    """Per Arrow batch of (file_id, body) rows, one output row per record.
+
+    Output is yielded in chunks of at most :data:`OUTPUT_CHUNK` records, so a
+    large body never becomes one huge Arrow batch on its way back to the JVM.
+    """
     import pandas as pd
 
+    def frame(ids, nos, fields, closed):
+        return pd.DataFrame({"file_id": pd.Series(ids, dtype="int64"),
+                             "record_no": pd.Series(nos, dtype="int64"),
+                             "fields": fields, "closed": closed})
+
     for pdf in batches:
         ids, nos, fields, closed = [], [], [], []
         for file_id, body in zip(pdf["file_id"], pdf["body"]):
@@ -126,9 +138,11 @@ def split_batches(batches):
                 nos.append(no)
                 fields.append(rec)
                 closed.append(ok)
-        yield pd.DataFrame({"file_id": pd.Series(ids, dtype="int64"),
-                            "record_no": pd.Series(nos, dtype="int64"),
-                            "fields": fields, "closed": closed})
+                if len(ids) >= OUTPUT_CHUNK:
+                    yield frame(ids, nos, fields, closed)
+                    ids, nos, fields, closed = [], [], [], []
+        if ids:
+            yield frame(ids, nos, fields, closed)
 
 
 def ship_splitter() -> None:

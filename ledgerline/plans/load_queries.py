@@ -9,16 +9,14 @@ target's 13 columns. A failed run leaves the target as it was.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.plans import common, runs
 from ledgerline.plans.extract import DEFAULT_START
 from ledgerline.plans.extract_queries import (CAP_ORDER_SQL, CONFORMED_COLUMNS_SQL,
                                               REJECTED_BY_TARGET_SQL, UTC_DAY_SQL, VALID_JOINED_SQL)
-from ledgerline.plans.loads import (append_day, bootstrap, read_run_log, reload_object,
+from ledgerline.plans.loads import (append_day, bootstrap, read_run_log, reload_lake_object,
                                     run_backfill, run_daily)
 from ledgerline.session import configure
-from ledgerline.sources.lake import accepted_records, current_versions
 from ledgerline.sources.target import ensure_target as _ensure_target
 from ledgerline.sources.target import read_target
 
@@ -155,10 +153,7 @@ def reload_from_lake(spark: SparkSession, sf_dir: str, file_name="token_transfer
     current version holds a malformed record.
     """
     config = common.loader_over_history(spark, sf_dir, "reload-from-lake", width)
-    files = common.lake_files(spark, sf_dir)
-    current = current_versions(files.where(F.col("file_name") == file_name)).select("file_id")
-    records = accepted_records(files.join(current, "file_id", "left_semi"))
-    reload_object(spark, config, records.drop("file_id"), file_name)
+    reload_lake_object(spark, config, common.lake_files(spark, sf_dir), file_name)
     return _target(spark, config)
 
 

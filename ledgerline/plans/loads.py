@@ -17,6 +17,7 @@ import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.conform import target_columns
 from ledgerline.functions.dates import as_date
@@ -24,7 +25,8 @@ from ledgerline.plans.extract import DEFAULT_START, extract_day, extract_range
 from ledgerline.schemas import RUN_LOG, TARGET
 from ledgerline.sources.fs import Storage
 from ledgerline.sources.jdbc import ensure_jdbc_target, replace_jdbc
-from ledgerline.sources.lake import export_csv, load_csv
+from ledgerline.sources.lake import (accepted_records, audit_bodies, current_versions, export_csv,
+                                     load_csv)
 from ledgerline.sources.staging import read_staging, write_staging
 from ledgerline.sources.target import (LoaderConfig, append, ensure_target, new_run_id,
                                        replace_into)
@@ -171,6 +173,26 @@ def reload_object(spark: SparkSession, config: LoaderConfig, staged_rows: DataFr
     return result
 
 
+def reload_lake_object(spark: SparkSession, config: LoaderConfig, lake_files: DataFrame,
+                       file_name: str) -> RunResult:
+    """Load the current version of a lake object (bodies held in a table) into the target.
+
+    The run fails, leaving the target as it was, when the name has no version or
+    its current version holds a malformed record.
+    """
+    versions = lake_files.where(F.col("file_name") == file_name)
+    current = current_versions(versions).select("file_id")
+    status = audit_bodies(versions.join(current, "file_id", "left_semi")).collect()
+    if not status or not status[0]["accepted"]:
+        why = "no version of the object" if not status else \
+            f"record {status[0]['first_bad_record']} of the current version is malformed"
+        result = failed("reload", file_name, f"{file_name}: {why}")
+        record_run(spark, config, result)
+        return result
+    records = accepted_records(versions.join(current, "file_id", "left_semi"))
+    return reload_object(spark, config, records.drop("file_id"), file_name)
+
+
 def failed(kind: str, label: str, error: str) -> RunResult:
     return RunResult(new_run_id(label), kind, label, status="failed", error=error)
 

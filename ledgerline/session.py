@@ -25,10 +25,19 @@ SESSION_SETTINGS = {
 }
 
 
+# Upper bound of an Arrow batch sent to Python workers: lake bodies are whole
+# object texts, so batches are bounded by bytes as well as by records.
+ARROW_BATCH_BYTES = 256 * 1024 * 1024
+
+
 def configure(spark: SparkSession) -> SparkSession:
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(key, None)
+    if current is None or not str(current).isdigit() or int(current) > ARROW_BATCH_BYTES:
+        spark.conf.set(key, str(ARROW_BATCH_BYTES))
     return spark
 
 

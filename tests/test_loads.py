@@ -189,3 +189,11 @@ def test_run_outcomes_report_each_run(spark, sf01):
     want = simulate_runs(sf01)[1]
     got = sorted(load_queries.run_outcomes(spark, sf01).collect(), key=lambda r: r["step"])
     assert [(r["run_kind"], r["status"] == "succeeded") for r in got] == want
+
+
+def test_reload_of_missing_object_is_a_failed_run(spark, sf01):
+    from ledgerline.plans.loads import reload_lake_object
+    config = fresh(spark, sf01)
+    result = reload_lake_object(spark, config, common.lake_files(spark, sf01), "no_such_object.csv")
+    assert not result.ok and "no version" in result.error
+    assert [r["status"] for r in read_run_log(spark, config).collect()] == ["failed"]
