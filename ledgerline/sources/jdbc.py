@@ -39,6 +39,8 @@ class JdbcTarget:
     dialect: str = "postgresql"
     num_partitions: int = 8
     connect: Callable | None = None
+    # Writes a DataFrame into a new table (default: Spark's parallel JDBC writer).
+    bulk_load: Callable | None = None
 
     def connection(self, spark: SparkSession):
         if self.connect is not None:
@@ -52,6 +54,15 @@ class JdbcTarget:
     def writer_properties(self) -> dict:
         return {k: str(v) for k, v in self.properties.items()}
 
+    def load_new_table(self, df: DataFrame, table: str) -> None:
+        if self.bulk_load is not None:
+            self.bulk_load(df, table)
+            return
+        props = dict(self.writer_properties())
+        props.setdefault("numPartitions", str(self.num_partitions))
+        props["createTableColumnTypes"] = column_types(self.dialect)
+        df.write.jdbc(self.url, table, mode="errorifexists", properties=props)
+
 
 def column_types(dialect: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in zip(TARGET_COLUMNS, TARGET_DDL_TYPES[dialect]))
@@ -90,12 +101,9 @@ def replace_jdbc(spark: SparkSession, batch: DataFrame, target: JdbcTarget,
     """Replace target rows sharing a key with ``batch`` in one transaction; returns batch rows."""
     temp = f"{target.table}_tmp_{(run_id or uuid.uuid4().hex)[:24].replace('-', '_')}"
     rows = batch.select(*TARGET_COLUMNS)
-    props = dict(target.writer_properties())
-    props.setdefault("numPartitions", str(target.num_partitions))
-    props["createTableColumnTypes"] = column_types(target.dialect)
     conn = None
     try:
-        rows.write.jdbc(target.url, temp, mode="errorifexists", properties=props)
+        target.load_new_table(rows, temp)
         conn = target.connection(spark)
         stmt = conn.createStatement()
         try:
