@@ -158,3 +158,22 @@ def width_violations(distinct_valid: DataFrame, width: int = 50) -> DataFrame:
     return v.select("token_address", "transaction_hash", "log_index", "block_timestamp",
                     F.col("v.column_name").alias("column_name"), F.col("v.problem").alias("problem"),
                     F.col("v.length").cast("int").alias("length"))
+
+
+ZERO_ADDRESS = "0x" + "0" * 40
+
+
+def daily_activity(distinct_valid: DataFrame) -> DataFrame:
+    """Per UTC day and token: transfers, distinct senders and receivers, and mints.
+
+    A transfer is a distinct (transaction_hash, log_index); a mint is one sent
+    from the zero address. The distinct counts shuffle on (day, token, value), so
+    a token carrying a large share of all rows still spreads over many tasks.
+    """
+    day = utc_date("block_timestamp").alias("block_date")
+    pair = F.struct("transaction_hash", "log_index")
+    return (distinct_valid.groupBy(day, "token_address").agg(
+        F.countDistinct(pair).alias("transfers"),
+        F.countDistinct("from_address").alias("senders"),
+        F.countDistinct("to_address").alias("receivers"),
+        F.countDistinct(F.when(F.col("from_address") == ZERO_ADDRESS, pair)).alias("mints")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import audit
 from ledgerline.operators.extract import enrich, valid
 from ledgerline.plans import common
-from ledgerline.plans.extract import extract_range
+from ledgerline.plans.extract import extract_all, extract_range
 from ledgerline.plans.extract_queries import UTC_DAY_SQL, VALID_JOINED_SQL
 from ledgerline.plans.replace_queries import TARGET_ROWS_SQL
 from ledgerline.schemas import TARGET_COLUMNS, TRANSFER_COLUMNS
@@ -101,6 +101,15 @@ SELECT days.block_date, coalesce(t.n, 0) AS target_rows, coalesce(x.n, 0) AS exp
 FROM days LEFT JOIN t USING (block_date) LEFT JOIN x USING (block_date)
      LEFT JOIN m USING (block_date) LEFT JOIN mi USING (block_date) LEFT JOIN ex USING (block_date)
 """
+TOKEN_DAILY_ACTIVITY_SQL = f"""
+SELECT {UTC_DAY_SQL} AS block_date, token_address,
+       count(DISTINCT (transaction_hash, log_index)) AS transfers,
+       count(DISTINCT from_address) AS senders, count(DISTINCT to_address) AS receivers,
+       count(DISTINCT CASE WHEN from_address = '0x0000000000000000000000000000000000000000'
+                           THEN (transaction_hash, log_index) END) AS mints
+FROM (SELECT DISTINCT * FROM ({VALID_JOINED_SQL}) j) d
+GROUP BY 1, 2
+"""
 TARGET_DUPLICATES_SQL = """
 SELECT token_address, symbol, name, decimals, total_supply, from_address, to_address, value,
        transaction_hash, log_index, block_timestamp, block_number, block_hash, count(*) AS copies
@@ -178,3 +187,10 @@ def target_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows held more than once in the keyless target."""
     configure(spark)
     return audit.repeated_rows(common.history(spark, sf_dir), TARGET_COLUMNS)
+
+
+def token_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per UTC day and token: transfers, distinct senders and receivers, and mints."""
+    configure(spark)
+    return audit.daily_activity(extract_all(common.transfers(spark, sf_dir),
+                                            common.tokens(spark, sf_dir)))
