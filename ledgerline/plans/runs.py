@@ -7,9 +7,13 @@ executors.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import as_date
 from ledgerline.plans.extract import DEFAULT_START, extract_day, extract_range
 from ledgerline.plans.loads import (RunResult, bootstrap, failed, record_run, run_backfill,
                                     run_daily)
@@ -25,21 +29,41 @@ def ordered_requests(load_runs: DataFrame) -> list:
     return load_runs.orderBy(F.col("requested_at").asc_nulls_last(), F.col("run_id").asc()).collect()
 
 
+@dataclass(frozen=True)
+class RunParams:
+    """Typed parameters of one requested run, with the loader's defaults.
+
+    ``start_date`` defaults to 2023-04-01 and ``query_limit`` to no cap; the
+    values are passed as literals into the plan, never pasted into SQL text.
+    """
+
+    kind: str
+    ds: dt.date
+    start_date: dt.date = as_date(DEFAULT_START)
+    query_limit: int | None = None
+    request_id: int | None = None
+
+    @classmethod
+    def from_request(cls, request) -> "RunParams":
+        start = request["start_date"] or as_date(DEFAULT_START)
+        return cls(request["run_kind"], as_date(request["ds"]), as_date(start),
+                   request["query_limit"], request["run_id"])
+
+
 def apply_request(spark: SparkSession, config: LoaderConfig, request, transfers: DataFrame,
                   tokens: DataFrame) -> list[RunResult]:
-    kind = request["run_kind"]
-    start = request["start_date"] or DEFAULT_START
-    limit = request["query_limit"]
-    rid = request["run_id"]
-    if kind == "daily":
-        return [run_daily(spark, config, transfers, tokens, request["ds"], limit, request_id=rid)]
-    if kind == "backfill":
-        return [run_backfill(spark, config, transfers, tokens, start, request["ds"], limit,
-                             request_id=rid)]
-    if kind == "setup":
-        return bootstrap(spark, config, transfers, tokens, start, request["ds"], limit, request_id=rid)
-    result = failed(str(kind), str(rid), f"unknown run kind {kind!r}")
-    result.request_id = rid
+    p = request if isinstance(request, RunParams) else RunParams.from_request(request)
+    if p.kind == "daily":
+        return [run_daily(spark, config, transfers, tokens, p.ds, p.query_limit,
+                          request_id=p.request_id)]
+    if p.kind == "backfill":
+        return [run_backfill(spark, config, transfers, tokens, p.start_date, p.ds, p.query_limit,
+                             request_id=p.request_id)]
+    if p.kind == "setup":
+        return bootstrap(spark, config, transfers, tokens, p.start_date, p.ds, p.query_limit,
+                         request_id=p.request_id)
+    result = failed(str(p.kind), str(p.request_id), f"unknown run kind {p.kind!r}")
+    result.request_id = p.request_id
     record_run(spark, config, result)
     return [result]
 

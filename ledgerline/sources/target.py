@@ -224,3 +224,19 @@ def replace_into(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
     if stage is not None:
         swap_in(spark, config, stage)
     return rows
+
+
+def register_in_catalog(spark: SparkSession, config: LoaderConfig) -> str:
+    """Expose the target to SQL as ``<namespace>.<table>`` in the session catalog.
+
+    Creates the database and an external Parquet table over the target's location
+    only when missing, then picks up partitions written since. Returns the name.
+    """
+    name = f"{config.namespace}.{config.table}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {config.namespace}")
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED_TARGET.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+              f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{config.target_path}'")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {name}")
+    return name

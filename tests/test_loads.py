@@ -197,3 +197,17 @@ def test_reload_of_missing_object_is_a_failed_run(spark, sf01):
     result = reload_lake_object(spark, config, common.lake_files(spark, sf01), "no_such_object.csv")
     assert not result.ok and "no version" in result.error
     assert [r["status"] for r in read_run_log(spark, config).collect()] == ["failed"]
+
+
+def test_target_is_queryable_by_name_after_a_load(spark, sf001):
+    from ledgerline.sources.target import register_in_catalog
+    config = LoaderConfig(root=new_workspace(spark, "test-catalog"), namespace="ledger_test")
+    ensure_target(spark, config)
+    t, k = sources(spark, sf001)
+    run_daily(spark, config, t, k, "2024-04-08")
+    name = register_in_catalog(spark, config)
+    n = spark.sql(f"SELECT count(*) FROM {name} WHERE block_date = DATE'2024-04-08'").first()[0]
+    assert n == read_target(spark, config).count() > 0
+    run_daily(spark, config, t, k, "2024-04-09")
+    register_in_catalog(spark, config)
+    assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == read_target(spark, config).count()
