@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import utc_date
@@ -182,16 +182,21 @@ def stage_replace(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
     run_id = run_id or new_run_id("replace")
     stage = f"{config.pending_path}/{run_id}"
     try:
-        with_partition(batch).write.mode("overwrite").partitionBy(PARTITION_COLUMN) \
-            .parquet(f"{stage}/batch")
-        staged_batch = read_stored(spark, f"{stage}/batch")
-        # One row per touched day (a calendar-bounded set) with its batch rows.
-        per_day = staged_batch.groupBy(PARTITION_COLUMN).count().collect()
-        days = [r[0] for r in per_day]
-        if not days:
+        # The write itself reports the batch's row count and its touched days (a
+        # calendar-bounded set), so no separate job scans the batch for them.
+        seen = Observation(f"batch_{uuid.uuid4().hex[:8]}")
+        day = F.col(PARTITION_COLUMN)
+        (with_partition(batch)
+            .observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(day).alias("days"),
+                     F.max(day.isNull()).alias("undated"))
+            .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{stage}/batch"))
+        stats = seen.get
+        rows = int(stats["rows"])
+        if rows == 0:
             st.delete_own(stage)
             return None, 0
-        rows = sum(r[1] for r in per_day)
+        days = sorted(stats["days"]) + ([None] if stats["undated"] else [])
+        staged_batch = read_stored(spark, f"{stage}/batch")
         current = read_partitions(spark, config.target_path, days)
         kept = current.where(F.lit(False)) if whole_days else retained(current, staged_batch, keys)
         clustered(kept.unionByName(staged_batch)).write.mode("overwrite") \

@@ -211,3 +211,25 @@ def test_target_is_queryable_by_name_after_a_load(spark, sf001):
     run_daily(spark, config, t, k, "2024-04-09")
     register_in_catalog(spark, config)
     assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == read_target(spark, config).count()
+
+
+def test_persisted_replace_keeps_null_timestamps_on_both_sides(spark):
+    import datetime as dt
+    from ledgerline import schemas
+    from ledgerline.sources.target import adopt_rows, replace_into
+    utc = dt.timezone.utc
+    t10 = dt.datetime(2024, 4, 15, 10, tzinfo=utc)
+    t11 = dt.datetime(2024, 4, 15, 11, tzinfo=utc)
+
+    def rows(items):
+        # Made-up target rows: only the timestamp and the amount vary.
+        return spark.createDataFrame(
+            [("0xa", "S", "N", "18", "1", "0xb", "0xc", v, b"h", i, at, 7, "0xbh")
+             for i, (at, v) in enumerate(items)], schemas.TARGET)
+
+    config = LoaderConfig(root=new_workspace(spark, "test-null-keys"))
+    adopt_rows(spark, config, rows([(t10, "old"), (t11, "keep"), (None, "old-null")]))
+    n = replace_into(spark, config, rows([(t10, "new"), (None, "new-null")]))
+    assert n == 2
+    got = sorted(r["value"] for r in read_target(spark, config).collect())
+    assert got == ["keep", "new", "new-null", "old-null"]
