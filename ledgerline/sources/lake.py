@@ -52,6 +52,7 @@ def export_csv(df: DataFrame, lake: str, label: str, max_records_per_file: int =
     path = object_path(lake, label)
     (df.select(csv_record().alias("value"))
        .write.mode("overwrite")
+       .option("lineSep", "\n")
        .option("maxRecordsPerFile", max_records_per_file)
        .text(path))
     return path
@@ -69,6 +70,7 @@ def export_labelled(df: DataFrame, lake: str, label: Column,
        .hint("rebalance", OBJECT_COLUMN)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
+       .option("lineSep", "\n")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(OBJECT_COLUMN)
        .text(lake))
@@ -78,6 +80,9 @@ def _csv_reader(spark: SparkSession, schema: T.StructType):
     return (spark.read.schema(schema)
             .option("header", False)
             .option("multiLine", True)
+            # A fixed separator: left unset, the reader guesses it from the first
+            # characters, and a quoted CR there would split records at CR.
+            .option("lineSep", "\n")
             .option("quote", '"')
             .option("escape", '"')
             .option("nullValue", READER_NULL_MARK)

@@ -150,3 +150,26 @@ def test_header_line_is_a_bad_first_record(spark):
     got = {r["file_id"]: (r["accepted"], r["records"], r["first_bad_record"])
            for r in audit_bodies(df).collect()}
     assert got == {1: (False, None, 1), 2: (True, 2, None), 3: (False, None, 2)}
+
+
+AWKWARD_CHARS = st.sampled_from(list('a Z,"\n\r\\\t\'') + ["é", "中", "\U0001F600", " "])
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=AWKWARD_CHARS, max_size=12)),
+                min_size=40, max_size=80))
+def test_export_then_load_round_trips_random_text(spark, texts):
+    # Made-up rows: every text column carries a random awkward string.
+    import datetime as dt
+    from ledgerline.schemas import STAGING
+    from ledgerline.session import new_workspace
+    from ledgerline.sources.lake import export_csv, load_csv
+    base = dt.datetime(2024, 4, 15, tzinfo=dt.timezone.utc)
+    rows = []
+    for i, text in enumerate(texts):
+        at = base + dt.timedelta(seconds=12 * i, microseconds=(i * 7919) % 1_000_000 if i % 3 else 0)
+        rows.append((text, text, text, text, text, text, text, text, text, i, at, i * 3, text))
+    df = spark.createDataFrame(rows, STAGING)
+    lake = new_workspace(spark, "test-roundtrip") + "/lake"
+    export_csv(df, lake, "prop")
+    assert bag(load_csv(spark, lake, "prop").collect()) == bag(df.collect())
