@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.conform import target_columns, violations
-from ledgerline.functions.dates import between_days, utc_date
+from ledgerline.functions.dates import as_date, between_days, utc_date
 from ledgerline.functions.validity import is_valid, reasons
-from ledgerline.schemas import STAGING_COLUMNS, TARGET_COLUMNS
+from ledgerline.schemas import PARTITION_COLUMN, STAGING_COLUMNS, TARGET_COLUMNS
 
 KNOWN = "__known_token"
 
@@ -137,6 +137,11 @@ def reconcile_by_day(target: DataFrame, expected_staging: DataFrame, start, end)
     """
     day = utc_date("block_timestamp").alias("block_date")
     actual = target.where(between_days("block_timestamp", start, end))
+    if PARTITION_COLUMN in target.columns:
+        # A stored target also prunes by its partition column; Spark does not
+        # derive the partition from the timestamp predicate by itself.
+        actual = actual.where(F.col(PARTITION_COLUMN).between(as_date(start), as_date(end)))
+    actual = actual.select(*TARGET_COLUMNS)
     expected = expected_staging.select(*target_columns(None))
     tagged = (actual.select(*TARGET_COLUMNS, F.lit(1).alias("a"), F.lit(0).alias("e"))
               .unionByName(expected.select(*TARGET_COLUMNS, F.lit(0).alias("a"), F.lit(1).alias("e"))))
