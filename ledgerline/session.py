@@ -20,6 +20,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # An aggregate must be hash-partitioned on all its keys: otherwise the
+    # deduplication after the token join would inherit the join's partitioning by
+    # token address, putting a hot token's rows in one task, and adaptive
+    # execution would not split the skewed join partition.
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
     # Parquet timestamps are written as instants (isAdjustedToUTC).
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
