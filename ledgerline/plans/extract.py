@@ -18,11 +18,17 @@ from ledgerline.operators.extract import cap, deduplicate, enrich, literal_amoun
 DEFAULT_START = "2023-04-01"
 
 
+# Name of a day partition column a transfer source may carry (UTC date of block_timestamp).
+DAY_COLUMN = "block_date"
+
+
 def _extract(transfers: DataFrame, tokens: DataFrame, window: Column | None,
-             limit: int | None, literal_value: bool) -> DataFrame:
+             limit: int | None, literal_value: bool, days: Column | None = None) -> DataFrame:
     t = valid(transfers)
     if window is not None:
         t = t.where(window)
+    if days is not None and DAY_COLUMN in transfers.columns:
+        t = t.where(days)
     # Identical token copies would only fan rows out for the distinct to fold back
     # together; collapsing them first leaves the distinct result unchanged.
     staged = enrich(t, tokens.distinct())
@@ -34,7 +40,9 @@ def _extract(transfers: DataFrame, tokens: DataFrame, window: Column | None,
 def extract_day(transfers: DataFrame, tokens: DataFrame, ds, limit: int | None = None,
                 literal_value: bool = False) -> DataFrame:
     """Valid distinct transfers whose block_timestamp lies on ``ds`` (UTC)."""
-    return _extract(transfers, tokens, on_day("block_timestamp", as_date(ds)), limit, literal_value)
+    day = as_date(ds)
+    return _extract(transfers, tokens, on_day("block_timestamp", day), limit, literal_value,
+                    F.col(DAY_COLUMN) == F.lit(day))
 
 
 def extract_range(transfers: DataFrame, tokens: DataFrame, start, end, limit: int | None = None,
@@ -44,14 +52,17 @@ def extract_range(transfers: DataFrame, tokens: DataFrame, start, end, limit: in
     Distinct is taken once over the whole range, so the result equals the union
     of the daily extracts of the range.
     """
-    return _extract(transfers, tokens, between_days("block_timestamp", as_date(start), as_date(end)),
-                    limit, literal_value)
+    s, e = as_date(start), as_date(end)
+    return _extract(transfers, tokens, between_days("block_timestamp", s, e), limit, literal_value,
+                    F.col(DAY_COLUMN).between(F.lit(s), F.lit(e)))
 
 
 def extract_days(transfers: DataFrame, tokens: DataFrame, days: Iterable,
                  limit: int | None = None) -> DataFrame:
     """Valid distinct transfers of a set of days (adjacent days merge into one range)."""
-    return _extract(transfers, tokens, on_days("block_timestamp", days), limit, False)
+    wanted = sorted({as_date(d) for d in days})
+    return _extract(transfers, tokens, on_days("block_timestamp", wanted), limit, False,
+                    F.col(DAY_COLUMN).isin(wanted) if wanted else F.lit(False))
 
 
 def extract_all(transfers: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -31,9 +31,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_transfers(spark, source) -> DataFrame:
-    """The nine transfer-log columns."""
-    return read_table(spark, source, schemas.TRANSFERS, schemas.TRANSFER_COLUMNS)
+def read_transfers(spark, source, partition_column: str | None = None) -> DataFrame:
+    """The nine transfer-log columns.
+
+    A source stored in folders by UTC day (``<partition_column>=YYYY-MM-DD``) keeps
+    that column too, so day windows prune whole folders, not only row groups.
+    """
+    if partition_column is None:
+        return read_table(spark, source, schemas.TRANSFERS, schemas.TRANSFER_COLUMNS)
+    schema = T.StructType(schemas.TRANSFERS.fields + [T.StructField(partition_column, T.DateType())])
+    return read_table(spark, source, schema, schemas.TRANSFER_COLUMNS + [partition_column])
 
 
 def read_tokens(spark, source) -> DataFrame:
