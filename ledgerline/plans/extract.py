@@ -68,7 +68,3 @@ def extract_days(transfers: DataFrame, tokens: DataFrame, days: Iterable,
 def extract_all(transfers: DataFrame, tokens: DataFrame) -> DataFrame:
     """Valid distinct transfers of every date."""
     return _extract(transfers, tokens, None, None, False)
-
-
-def day_of(ts: str = "block_timestamp") -> Column:
-    return F.to_date(F.col(ts))
