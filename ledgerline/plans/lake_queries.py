@@ -9,7 +9,8 @@ from ledgerline.plans import common
 from ledgerline.plans.extract import extract_day
 from ledgerline.plans.extract_queries import DAILY_EXTRACT_SQL
 from ledgerline.session import configure
-from ledgerline.sources.lake import accepted_records, audit_bodies, current_versions, export_csv, load_csv
+from ledgerline.sources.lake import (accepted_records, audit_bodies, current_versions, export_csv,
+                                     load_csv, parse_bodies)
 
 DEFAULT_DAY = "2024-04-15"
 
@@ -32,9 +33,17 @@ def csv_lake_export(spark: SparkSession, sf_dir: str, ds=DEFAULT_DAY) -> DataFra
 
 
 def csv_lake_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Records of every lake object version that holds no malformed record."""
+    """Records of every lake object version that holds no malformed record.
+
+    The bodies are split once into a records table in the job's workspace; the
+    per-object verdict and the accepted records are both read from it.
+    """
     configure(spark)
-    return accepted_records(common.lake_files(spark, sf_dir))
+    config = common.scratch_loader(spark, "lake-load")
+    path = f"{config.root}/lake_records"
+    records = parse_bodies(common.lake_files(spark, sf_dir))
+    records.write.mode("overwrite").parquet(path)
+    return accepted_records(records=spark.read.schema(records.schema).parquet(path))
 
 
 def lake_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -143,9 +143,13 @@ def _body_status(records: DataFrame) -> DataFrame:
         F.min(F.when(~F.col("good"), F.col("record_no"))).alias("first_bad_record"))
 
 
-def accepted_records(lake_files: DataFrame) -> DataFrame:
-    """Records of every object version that holds no bad record, with file_id."""
-    records = parse_bodies(lake_files)
+def accepted_records(lake_files: DataFrame | None = None, records: DataFrame | None = None) -> DataFrame:
+    """Records of every object version that holds no bad record, with file_id.
+
+    ``records`` may be the already-parsed records (see :func:`parse_bodies`), for
+    instance a table they were written to, so the bodies are split only once.
+    """
+    records = parse_bodies(lake_files) if records is None else records
     rejected = _body_status(records).where(F.col("first_bad_record").isNotNull()).select("file_id")
     return (records.join(rejected, "file_id", "left_anti")
             .select("file_id", *STAGING_COLUMNS))
