@@ -1,0 +1,61 @@
+"""The extract as Spark SQL text with bound parameters.
+
+For teams that keep their queries as SQL: the same extract as
+:mod:`ledgerline.plans.extract`, written once as text, with the day window and
+the row cap bound as named parameters (never pasted into the text). Catalyst
+plans it exactly like the DataFrame form, pushed filters included.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerline.functions.dates import as_date
+from ledgerline.plans.extract import DEFAULT_START
+
+# Valid, distinct transfers of a half-open timestamp window with token metadata.
+EXTRACT_WINDOW_SPARK_SQL = """
+SELECT DISTINCT
+  tt.token_address, t.symbol, t.name, t.decimals, t.total_supply,
+  tt.from_address, tt.to_address, tt.value AS eth_value, tt.transaction_hash,
+  CAST(tt.log_index AS BIGINT) AS log_index, tt.block_timestamp,
+  CAST(tt.block_number AS BIGINT) AS block_number, tt.block_hash
+FROM {transfers} AS tt
+JOIN (SELECT DISTINCT address, symbol, name, decimals, total_supply FROM {tokens}) AS t
+  ON tt.token_address = t.address
+WHERE tt.block_timestamp >= :window_start AND tt.block_timestamp < :window_end
+  AND tt.token_address IS NOT NULL AND tt.transaction_hash IS NOT NULL
+  AND tt.log_index IS NOT NULL AND tt.block_timestamp IS NOT NULL
+  AND tt.block_number IS NOT NULL AND tt.block_hash IS NOT NULL
+  AND startswith(tt.token_address, '0x') AND tt.block_number > 0 AND tt.log_index > 0
+"""
+
+# The same rows in the cap's total order, first :cap rows.
+EXTRACT_WINDOW_CAPPED_SPARK_SQL = """
+SELECT * FROM ({extract}) AS e
+ORDER BY block_timestamp NULLS FIRST, log_index NULLS FIRST, token_address NULLS FIRST,
+  symbol NULLS FIRST, name NULLS FIRST, decimals NULLS FIRST, total_supply NULLS FIRST,
+  from_address NULLS FIRST, to_address NULLS FIRST, eth_value NULLS FIRST,
+  transaction_hash NULLS FIRST, block_number NULLS FIRST, block_hash NULLS FIRST
+LIMIT :cap
+"""
+
+
+def _window(start, end) -> tuple[dt.datetime, dt.datetime]:
+    s, e = as_date(start), as_date(end) + dt.timedelta(days=1)
+    utc = dt.timezone.utc
+    return (dt.datetime(s.year, s.month, s.day, tzinfo=utc),
+            dt.datetime(e.year, e.month, e.day, tzinfo=utc))
+
+
+def extract_sql(spark: SparkSession, transfers: DataFrame, tokens: DataFrame, start=DEFAULT_START,
+                end=None, limit: int | None = None) -> DataFrame:
+    """Valid distinct transfers of ``start`` to ``end`` (inclusive UTC days), as SQL."""
+    lo, hi = _window(start, end if end is not None else start)
+    params = {"window_start": lo, "window_end": hi}
+    if limit is None:
+        return spark.sql(EXTRACT_WINDOW_SPARK_SQL, args=params, transfers=transfers, tokens=tokens)
+    text = EXTRACT_WINDOW_CAPPED_SPARK_SQL.replace("{extract}", EXTRACT_WINDOW_SPARK_SQL)
+    return spark.sql(text, args={**params, "cap": int(limit)}, transfers=transfers, tokens=tokens)
