@@ -140,12 +140,6 @@ def read_target(spark: SparkSession, config: LoaderConfig) -> DataFrame:
     return read_stored(spark, config.target_path).select(*TARGET_COLUMNS)
 
 
-def append(spark: SparkSession, config: LoaderConfig, batch: DataFrame) -> None:
-    """Add rows without removing or merging anything; existing files stay untouched."""
-    (clustered(with_partition(batch)).write.mode("append")
-        .partitionBy(PARTITION_COLUMN).parquet(config.target_path))
-
-
 def _swap_in(spark: SparkSession, config: LoaderConfig, stage: str) -> None:
     (read_stored(spark, f"{stage}/data").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -164,6 +158,17 @@ def finish_pending(spark: SparkSession, config: LoaderConfig) -> list[str]:
     return done
 
 
+def append(spark: SparkSession, config: LoaderConfig, batch: DataFrame) -> None:
+    """Add rows without removing or merging anything; existing files stay untouched.
+
+    A replace that an interrupted run left staged is finished first, so that
+    finishing it later cannot overwrite the rows appended now.
+    """
+    finish_pending(spark, config)
+    (clustered(with_partition(batch)).write.mode("append")
+        .partitionBy(PARTITION_COLUMN).parquet(config.target_path))
+
+
 def stage_replace(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
                   keys: Sequence[str] = DEFAULT_KEYS, whole_days: bool = False,
                   run_id: str | None = None) -> tuple[str | None, int]:
