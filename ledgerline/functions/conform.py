@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerline.functions.reuse import per_context
 from ledgerline.schemas import BOUNDED_TEXT, INT32_COLUMNS
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -49,6 +50,7 @@ def hash_bytes(c: Column) -> Column:
     return F.encode(c, "UTF-8")
 
 
+@per_context
 def target_columns(width: int | None = DEFAULT_WIDTH) -> list[Column]:
     """Projection from staging columns to the 13 target columns.
 
@@ -71,6 +73,7 @@ def target_columns(width: int | None = DEFAULT_WIDTH) -> list[Column]:
     return out
 
 
+@per_context
 def violations(width: int = DEFAULT_WIDTH) -> Column:
     """Array of (column_name, problem, length) for every value the target rejects."""
     items = []

@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.reuse import per_context
 from ledgerline.schemas import STAGING_COLUMNS
 
 # Fields that must be quoted to survive a round trip.
@@ -42,7 +43,8 @@ def csv_field(text: Column) -> Column:
             .otherwise(text))
 
 
-def csv_record(df_columns=STAGING_COLUMNS, timestamp_columns=("block_timestamp",)) -> Column:
+@per_context
+def csv_record(df_columns=tuple(STAGING_COLUMNS), timestamp_columns=("block_timestamp",)) -> Column:
     """One CSV record (without line end) of the staging columns of a row."""
     fields = []
     for name in df_columns:
@@ -189,9 +191,25 @@ def timestamp_or_flag(text: Column) -> tuple[Column, Column]:
 def typed_staging(fields: Column | None = None) -> tuple[list[Column], Column]:
     """Typed staging columns from text, and a flag that the record is well formed.
 
-    ``fields`` is an array of field texts (one record); when None, the text comes
-    from 13 string columns named as the staging columns.
+    With ``fields`` None the text comes from 13 string columns named as the
+    staging columns; otherwise from the array column ``fields`` (one record).
     """
+    if fields is None:
+        return _typed_staging(False)
+    return _typed_staging_of(fields)
+
+
+@per_context
+def _typed_staging(from_array: bool) -> tuple[list[Column], Column]:
+    return _typed_staging_of(F.col("fields") if from_array else None)
+
+
+def typed_record_fields() -> tuple[list[Column], Column]:
+    """:func:`typed_staging` of the array column ``fields``, built once per context."""
+    return _typed_staging(True)
+
+
+def _typed_staging_of(fields: Column | None) -> tuple[list[Column], Column]:
     def text(i, name):
         # get() yields null past the end of a short record (plain indexing raises).
         return F.get(fields, F.lit(i)) if fields is not None else F.col(name)

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerline.functions.reuse import per_context
+
 # Columns that must be present; the other seven staging columns may be null.
 REQUIRED = ("token_address", "transaction_hash", "log_index", "block_timestamp",
             "block_number", "block_hash")
@@ -28,6 +30,7 @@ def all_positive(cols=POSITIVE) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c) > 0 for c in cols])
 
 
+@per_context
 def is_valid() -> Column:
     return all_present() & has_prefix() & all_positive()
 

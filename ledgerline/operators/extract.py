@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.reuse import per_context
 from ledgerline.functions.validity import is_valid
 from ledgerline.schemas import STAGING_COLUMNS
 
@@ -33,7 +34,13 @@ def enrich(transfers: DataFrame, tokens: DataFrame,
     t = transfers.alias("tt")
     k = tokens.alias("t")
     joined = t.join(k, F.col(f"tt.{left_key}") == F.col(f"t.{right_key}"), "inner")
-    return joined.select(
+    return joined.select(*_staging_projection())
+
+
+@per_context
+def _staging_projection() -> list[Column]:
+    """The 13 staging columns of a transfer (``tt``) joined to a token row (``t``)."""
+    return [
         F.col("tt.token_address").alias("token_address"),
         F.col("t.symbol").alias("symbol"),
         F.col("t.name").alias("name"),
@@ -47,7 +54,7 @@ def enrich(transfers: DataFrame, tokens: DataFrame,
         F.col("tt.block_timestamp").alias("block_timestamp"),
         F.col("tt.block_number").cast("bigint").alias("block_number"),
         F.col("tt.block_hash").alias("block_hash"),
-    )
+    ]
 
 
 def valid(transfers: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.csvtext import (RECORD_FIELDS, csv_record, ship_splitter, split_batches,
-                                         typed_staging)
+                                         typed_record_fields, typed_staging)
 from ledgerline.schemas import STAGING_COLUMNS, STAGING_TEXT
 
 OBJECT_PREFIX = "token_transfers_"
@@ -133,7 +133,7 @@ def parse_bodies(lake_files: DataFrame) -> DataFrame:
     """
     ship_splitter()
     raw = lake_files.select("file_id", "body").mapInPandas(split_batches, RECORD_FIELDS)
-    cols, ok = typed_staging(F.col("fields"))
+    cols, ok = typed_record_fields()
     return raw.select("file_id", "record_no", (ok & F.col("closed")).alias("good"), *cols)
 
 
