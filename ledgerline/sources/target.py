@@ -243,7 +243,7 @@ def register_in_catalog(spark: SparkSession, config: LoaderConfig) -> str:
     only when missing, then picks up partitions written since. Returns the name.
     """
     name = f"{config.namespace}.{config.table}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {config.namespace}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {config.namespace} LOCATION '{config.namespace_path}'")
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED_TARGET.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
               f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{config.target_path}'")
