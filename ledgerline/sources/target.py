@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import utc_date
+from ledgerline.functions.reuse import per_context
 from ledgerline.operators.replace import DEFAULT_KEYS, retained
 from ledgerline.schemas import PARTITION_COLUMN, STORED_TARGET, TARGET_COLUMNS
 from ledgerline.sources.fs import Storage
@@ -81,7 +82,12 @@ DEFAULT_PARTITION_DIR = "__HIVE_DEFAULT_PARTITION__"
 
 
 def with_partition(df: DataFrame) -> DataFrame:
-    return df.select(*TARGET_COLUMNS, utc_date("block_timestamp").alias(PARTITION_COLUMN))
+    return df.select(*_partitioned_projection())
+
+
+@per_context
+def _partitioned_projection() -> list:
+    return [F.col(c) for c in TARGET_COLUMNS] + [utc_date("block_timestamp").alias(PARTITION_COLUMN)]
 
 
 def clustered(df: DataFrame, column: str = PARTITION_COLUMN) -> DataFrame:
