@@ -88,10 +88,12 @@ def load_extract(spark: SparkSession, config: LoaderConfig, extract: DataFrame,
     """Stage, export, read back, conform and replace one extract."""
     try:
         ensure_target(spark, config)
-        write_staging(extract, config.staging_path)
+        extracted = write_staging(extract, config.staging_path)
         export_csv(read_staging(spark, config.staging_path), config.lake, label)
         batch = conform(load_csv(spark, config.lake, label), config.width)
-        result.batch_rows = replace_into(spark, config, batch, run_id=result.run_id)
+        # The lake object must give back exactly the rows exported from staging.
+        result.batch_rows = replace_into(spark, config, batch, run_id=result.run_id,
+                                         expected_rows=extracted)
     except Exception as exc:
         result.status, result.error = "failed", _short(exc)
     record_run(spark, config, result)

@@ -175,16 +175,22 @@ def append(spark: SparkSession, config: LoaderConfig, batch: DataFrame) -> None:
         .partitionBy(PARTITION_COLUMN).parquet(config.target_path))
 
 
+class BatchCountMismatch(RuntimeError):
+    """The batch read back holds another number of rows than was exported."""
+
+
 def stage_replace(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
                   keys: Sequence[str] = DEFAULT_KEYS, whole_days: bool = False,
-                  run_id: str | None = None) -> tuple[str | None, int]:
+                  run_id: str | None = None,
+                  expected_rows: int | None = None) -> tuple[str | None, int]:
     """Stage the new content of every partition a replace of ``batch`` touches.
 
     Returns ``(stage, batch_rows)``; the stage is None for an empty batch, which
     changes nothing. The batch is materialised first, so width and range checks
     raise here, before the target changes. Only the target partitions of the
     batch's days are read: with the default key (the exact block_timestamp) the
-    key determines the partition, so this pruning is exact.
+    key determines the partition, so this pruning is exact. With
+    ``expected_rows``, a batch of any other size fails before the target changes.
     """
     if not whole_days and PARTITION_COLUMN not in keys and "block_timestamp" not in keys:
         raise ValueError("replace keys must determine the block_date partition")
@@ -203,6 +209,8 @@ def stage_replace(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
             .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{stage}/batch"))
         stats = seen.get
         rows = int(stats["rows"])
+        if expected_rows is not None and rows != expected_rows:
+            raise BatchCountMismatch(f"batch holds {rows} rows, {expected_rows} were exported")
         if rows == 0:
             st.delete_own(stage)
             return None, 0
@@ -229,14 +237,14 @@ def swap_in(spark: SparkSession, config: LoaderConfig, stage: str) -> None:
 
 def replace_into(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
                  keys: Sequence[str] = DEFAULT_KEYS, whole_days: bool = False,
-                 run_id: str | None = None) -> int:
+                 run_id: str | None = None, expected_rows: int | None = None) -> int:
     """Persist a replace of ``batch`` into the target; returns the batch row count.
 
     Target rows whose key occurs in the batch go (all rows of a touched day with
     ``whole_days``), the batch is added, other partitions stay untouched. A stage
     whose swap fails stays ready, and the next write to the target finishes it.
     """
-    stage, rows = stage_replace(spark, config, batch, keys, whole_days, run_id)
+    stage, rows = stage_replace(spark, config, batch, keys, whole_days, run_id, expected_rows)
     if stage is not None:
         swap_in(spark, config, stage)
     return rows

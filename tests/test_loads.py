@@ -233,3 +233,14 @@ def test_persisted_replace_keeps_null_timestamps_on_both_sides(spark):
     assert n == 2
     got = sorted(r["value"] for r in read_target(spark, config).collect())
     assert got == ["keep", "new", "new-null", "old-null"]
+
+
+def test_batch_of_unexpected_size_fails_before_the_target_changes(spark, sf001):
+    from ledgerline.sources.target import BatchCountMismatch, replace_into
+    config = fresh(spark, sf001)
+    before = spark_bag(read_target(spark, config))
+    batch = common.history(spark, sf001).limit(5)
+    with pytest.raises(BatchCountMismatch):
+        replace_into(spark, config, batch, expected_rows=6)
+    assert spark_bag(read_target(spark, config)) == before
+    assert Storage(spark).list_dirs(config.pending_path) == []
