@@ -11,7 +11,8 @@ from ledgerline.schemas import FEED
 
 def start_feed_quarantine(spark: SparkSession, source: str, tokens: DataFrame, sink: str,
                           checkpoint: str, available_now: bool = True,
-                          file_pattern: str | None = None):
+                          file_pattern: str | None = None,
+                          max_files_per_trigger: int | None = None):
     """Stream landed rows through the validity rules into a quarantine Parquet table.
 
     The token check is a stream-static left join against the distinct token
@@ -20,6 +21,8 @@ def start_feed_quarantine(spark: SparkSession, source: str, tokens: DataFrame, s
     reader = spark.readStream.schema(FEED)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(source)
     bad = with_reasons(stream, tokens).where(F.size("reasons") > 0)
     writer = (bad.writeStream.format("parquet").option("path", sink)
@@ -29,8 +32,10 @@ def start_feed_quarantine(spark: SparkSession, source: str, tokens: DataFrame, s
 
 
 def run_feed_quarantine(spark: SparkSession, source: str, tokens: DataFrame, sink: str,
-                        checkpoint: str, file_pattern: str | None = None) -> None:
-    query = start_feed_quarantine(spark, source, tokens, sink, checkpoint, file_pattern=file_pattern)
+                        checkpoint: str, file_pattern: str | None = None,
+                        max_files_per_trigger: int | None = None) -> None:
+    query = start_feed_quarantine(spark, source, tokens, sink, checkpoint, file_pattern=file_pattern,
+                                  max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"feed quarantine failed: {query.exception()}")

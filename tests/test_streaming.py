@@ -51,3 +51,21 @@ def test_split_block_and_late_landing(spark):
     # Running again with nothing new changes nothing.
     run_incremental(spark, config, landing, tokens, checkpoint, max_files_per_trigger=1)
     assert len(read_target(spark, config).collect()) == 4
+
+
+def test_feed_quarantine_does_not_depend_on_landing_grouping(spark, sf001):
+    from pyspark.sql import functions as F
+    from ledgerline.operators.audit import quarantined
+    from ledgerline.plans import common
+    from ledgerline.streaming.quarantine import run_feed_quarantine
+    from tests.conftest import spark_bag
+    root = new_workspace(spark, "test-feed-quarantine")
+    feed, tokens = common.feed(spark, sf001), common.tokens(spark, sf001)
+    cut = feed.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+    landing = f"{root}/landing"
+    feed.where(F.col("landed_at") < cut).coalesce(1).write.mode("append").parquet(landing)
+    feed.where(F.col("landed_at") >= cut).coalesce(1).write.mode("append").parquet(landing)
+    sink = f"{root}/quarantine"
+    run_feed_quarantine(spark, landing, tokens, sink, f"{root}/checkpoint", max_files_per_trigger=1)
+    schema = quarantined(feed, tokens).schema
+    assert spark_bag(spark.read.schema(schema).parquet(sink)) == spark_bag(quarantined(feed, tokens))
