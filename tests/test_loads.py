@@ -244,3 +244,18 @@ def test_batch_of_unexpected_size_fails_before_the_target_changes(spark, sf001):
         replace_into(spark, config, batch, expected_rows=6)
     assert spark_bag(read_target(spark, config)) == before
     assert Storage(spark).list_dirs(config.pending_path) == []
+
+
+def test_parity_mode_daily_load_writes_the_literal_amount(spark, sf001):
+    import datetime as dt
+    config = fresh(spark, sf001)
+    t, k = sources(spark, sf001)
+    result = run_daily(spark, config, t, k, "2024-04-08", literal_value=True)
+    assert result.ok and result.batch_rows > 0
+    day = read_target(spark, config).where(
+        (F.col("block_timestamp") >= dt.datetime(2024, 4, 8, tzinfo=dt.timezone.utc))
+        & (F.col("block_timestamp") < dt.datetime(2024, 4, 9, tzinfo=dt.timezone.utc)))
+    loaded = day.join(spark.read.parquet(config.staging_path).select("transaction_hash")
+                      .withColumn("transaction_hash", F.encode("transaction_hash", "UTF-8")),
+                      "transaction_hash", "left_semi")
+    assert loaded.count() > 0 and {r["value"] for r in loaded.collect()} == {"value"}
