@@ -108,9 +108,10 @@ def partition_dir(path: str, day) -> str:
 def read_partitions(spark: SparkSession, path: str, days: list,
                     schema=STORED_TARGET) -> DataFrame:
     """Rows of the given day partitions only; lists just those folders, not the table."""
-    st = Storage(spark)
+    # One listing of the table folder instead of one existence check per day.
+    existing = {d.rstrip("/").rsplit("/", 1)[-1] for d in Storage(spark).list_dirs(path)}
     dirs = [partition_dir(path, d) for d in days]
-    present = [d for d in dirs if st.exists(d)]
+    present = [d for d in dirs if d.rsplit("/", 1)[-1] in existing]
     if not present:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*present)
