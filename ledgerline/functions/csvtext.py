@@ -24,8 +24,8 @@ from ledgerline.schemas import STAGING_COLUMNS
 
 # Fields that must be quoted to survive a round trip.
 NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?( UTC)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?( UTC)?\z"
 TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
@@ -160,12 +160,13 @@ def ship_splitter() -> None:
 def _field_end(body: str, i: int) -> int:
     """Index of the comma or line end (LF, or the CR of CRLF) that ends a field at ``i``."""
     n = len(body)
-    comma = body.find(",", i)
     lf = body.find("\n", i)
-    if comma < 0:
-        comma = n
     if lf < 0:
         lf = n
+    # Only up to the line end: a body without commas is then read once, not once per line.
+    comma = body.find(",", i, lf)
+    if comma < 0:
+        comma = n
     end = min(comma, lf)
     if end == lf and lf < n and lf > i and body[lf - 1] == "\r":
         end = lf - 1
@@ -182,7 +183,7 @@ def integer_or_flag(text: Column) -> tuple[Column, Column]:
 def timestamp_or_flag(text: Column) -> tuple[Column, Column]:
     """(timestamp value, ok): empty or null is null; else ``YYYY-MM-DD HH:MM:SS[.f][ UTC]``."""
     blank = text.isNull() | (text == "")
-    bare = F.regexp_replace(text, " UTC$", "")
+    bare = F.regexp_replace(text, r" UTC\z", "")
     parsed = F.when(text.rlike(TIMESTAMP_TEXT),
                     F.try_to_timestamp(bare, F.lit(TIMESTAMP_PATTERN)))
     return F.when(blank, F.lit(None).cast("timestamp")).otherwise(parsed), blank | parsed.isNotNull()

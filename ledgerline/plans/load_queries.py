@@ -9,13 +9,14 @@ target's 13 columns. A failed run leaves the target as it was.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.plans import common, runs
 from ledgerline.plans.extract import DEFAULT_START
 from ledgerline.plans.extract_queries import (CAP_ORDER_SQL, CONFORMED_COLUMNS_SQL,
                                               REJECTED_BY_TARGET_SQL, UTC_DAY_SQL, VALID_JOINED_SQL)
 from ledgerline.plans.loads import (append_day, bootstrap, read_run_log, reload_lake_object,
-                                    run_backfill, run_daily)
+                                    run_backfill, run_daily, settled)
 from ledgerline.session import configure
 from ledgerline.sources.target import ensure_target as _ensure_target
 from ledgerline.sources.target import read_target
@@ -92,7 +93,7 @@ def _target(spark, config) -> DataFrame:
 def daily_load(spark: SparkSession, sf_dir: str, ds=DEFAULT_LOAD_DAY, width=50) -> DataFrame:
     """Load one day, replacing target rows that share a block timestamp with it."""
     config = common.loader_over_history(spark, sf_dir, "daily-load", width)
-    run_daily(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir), ds)
+    settled(run_daily(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir), ds))
     return _target(spark, config)
 
 
@@ -100,7 +101,7 @@ def daily_load_capped(spark: SparkSession, sf_dir: str, ds=DEFAULT_LOAD_DAY, lim
                       width=50) -> DataFrame:
     """The daily load with a row cap; only the capped rows' timestamps are replaced."""
     config = common.loader_over_history(spark, sf_dir, "daily-load-capped", width)
-    run_daily(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir), ds, limit)
+    settled(run_daily(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir), ds, limit))
     return _target(spark, config)
 
 
@@ -108,8 +109,21 @@ def backfill_load(spark: SparkSession, sf_dir: str, start_date=DEFAULT_START, ds
                   width=50) -> DataFrame:
     """Bulk-load a date range in one job, replacing rows that share a block timestamp."""
     config = common.loader_over_history(spark, sf_dir, "backfill-load", width)
-    run_backfill(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir),
-                 start_date, ds)
+    settled(run_backfill(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir),
+                 start_date, ds))
+    return _target(spark, config)
+
+
+def backfill_load_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The range backfill into a target that also holds the longest amounts."""
+    return backfill_load(spark, sf_dir, width=100)
+
+
+def daily_load_literal_value(spark: SparkSession, sf_dir: str, ds=DEFAULT_LOAD_DAY, width=50) -> DataFrame:
+    """The daily load with the text 'value' for every amount, as older loads left them."""
+    config = common.loader_over_history(spark, sf_dir, "daily-load-literal", width)
+    settled(run_daily(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir), ds,
+                      literal_value=True))
     return _target(spark, config)
 
 
@@ -117,8 +131,8 @@ def backfill_load_capped(spark: SparkSession, sf_dir: str, start_date=DEFAULT_ST
                          ds=DEFAULT_END, limit=10, width=50) -> DataFrame:
     """The range backfill with a row cap."""
     config = common.loader_over_history(spark, sf_dir, "backfill-load-capped", width)
-    run_backfill(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir),
-                 start_date, ds, limit)
+    settled(run_backfill(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir),
+                 start_date, ds, limit))
     return _target(spark, config)
 
 
@@ -126,15 +140,15 @@ def bootstrap_load(spark: SparkSession, sf_dir: str, start_date=DEFAULT_START, d
                    limit=None, width=50) -> DataFrame:
     """Create the target, backfill the range, then load its last day; stop at a failure."""
     config = common.loader_over_history(spark, sf_dir, "bootstrap-load", width)
-    bootstrap(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir),
-              start_date, ds, limit)
+    settled(*bootstrap(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir),
+              start_date, ds, limit))
     return _target(spark, config)
 
 
 def append_load(spark: SparkSession, sf_dir: str, ds=DEFAULT_LOAD_DAY, width=50) -> DataFrame:
     """Add one day's conformed batch to the target; nothing removed or merged."""
     config = common.loader_over_history(spark, sf_dir, "append-load", width)
-    append_day(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir), ds)
+    settled(append_day(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir), ds))
     return _target(spark, config)
 
 
@@ -181,7 +195,7 @@ def run_outcomes(spark: SparkSession, sf_dir: str, width=50) -> DataFrame:
     steps = spark.createDataFrame(list(order.items()), "run_id string, step int")
     return (log.join(steps, "run_id").select(
         "step", "request_id", "run_kind", "label", "ds", "start_date", "query_limit", "status",
-        "batch_rows", "error"))
+        "batch_rows", F.split("error", "\n")[0].alias("error")))
 
 
 def catch_up_missed_days(spark: SparkSession, sf_dir: str, width=50) -> DataFrame:

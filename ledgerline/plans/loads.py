@@ -28,7 +28,7 @@ from ledgerline.sources.jdbc import ensure_jdbc_target, replace_jdbc
 from ledgerline.sources.lake import (accepted_records, audit_bodies, current_versions, export_csv,
                                      load_csv)
 from ledgerline.sources.staging import read_staging, write_staging
-from ledgerline.sources.target import (LoaderConfig, append, ensure_target, new_run_id,
+from ledgerline.sources.target import (LoaderConfig, append, ensure_target, is_pending, new_run_id,
                                        replace_into)
 
 BACKFILL_LABEL = "backfill"
@@ -48,6 +48,7 @@ class RunResult:
     request_id: int | None = None
     started_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
     finished_at: dt.datetime | None = None
+    cause: Exception | None = None
 
     @property
     def ok(self) -> bool:
@@ -78,9 +79,21 @@ def read_run_log(spark: SparkSession, config: LoaderConfig) -> DataFrame:
     return spark.read.schema(RUN_LOG).json(config.runs_path)
 
 
-def _short(error: BaseException) -> str:
-    text = str(error).strip().splitlines()
-    return text[0][:500] if text else type(error).__name__
+#: Errors that say that the data does not fit, after which the target keeps its rows.
+DATA_ERRORS = ("value too long for column", "value out of 32-bit range", "malformed record", "MALFORMED")
+
+
+def fail(spark: SparkSession, config: LoaderConfig, result: RunResult, cause: Exception) -> None:
+    """Note a run's failure; a run stopped during its swap is pending, since the next write finishes it."""
+    result.status = "pending" if is_pending(spark, config, result.run_id) else "failed"
+    result.error, result.cause = str(cause).strip() or type(cause).__name__, cause
+
+
+def settled(*results: RunResult) -> None:
+    """Raise what stopped a run, unless its data did not fit."""
+    for result in results:
+        if result.cause is not None and not any(text in str(result.cause) for text in DATA_ERRORS):
+            raise result.cause
 
 
 def load_extract(spark: SparkSession, config: LoaderConfig, extract: DataFrame, label: str,
@@ -95,7 +108,7 @@ def load_extract(spark: SparkSession, config: LoaderConfig, extract: DataFrame,
         result.batch_rows = replace_into(spark, config, batch, run_id=result.run_id,
                                          expected_rows=extracted)
     except Exception as exc:
-        result.status, result.error = "failed", _short(exc)
+        fail(spark, config, result, exc)
     record_run(spark, config, result)
     return result
 
@@ -116,7 +129,7 @@ def run_backfill(spark: SparkSession, config: LoaderConfig, transfers: DataFrame
                  tokens: DataFrame, start=DEFAULT_START, end=None, limit: int | None = None,
                  literal_value: bool = False, request_id: int | None = None) -> RunResult:
     """Bulk-load a date range in one job under the label ``backfill``."""
-    s, e = as_date(start), as_date(end)
+    s, e = as_date(start), as_date(end or dt.datetime.now(dt.timezone.utc))
     result = RunResult(new_run_id(BACKFILL_LABEL), "backfill", BACKFILL_LABEL, ds=e,
                        start_date=s, query_limit=limit, request_id=request_id)
     return load_extract(spark, config, extract_range(transfers, tokens, s, e, limit, literal_value),
@@ -156,7 +169,7 @@ def append_day(spark: SparkSession, config: LoaderConfig, transfers: DataFrame,
         finally:
             Storage(spark).delete_own(staged)
     except Exception as exc:
-        result.status, result.error = "failed", _short(exc)
+        fail(spark, config, result, exc)
     record_run(spark, config, result)
     return result
 
@@ -170,7 +183,7 @@ def reload_object(spark: SparkSession, config: LoaderConfig, staged_rows: DataFr
         batch = conform(staged_rows, config.width)
         result.batch_rows = replace_into(spark, config, batch, run_id=result.run_id)
     except Exception as exc:
-        result.status, result.error = "failed", _short(exc)
+        fail(spark, config, result, exc)
     record_run(spark, config, result)
     return result
 
@@ -217,7 +230,7 @@ def run_jdbc(spark: SparkSession, config: LoaderConfig, target, extract: DataFra
         finally:
             Storage(spark).delete_own(checked)
     except Exception as exc:
-        result.status, result.error = "failed", _short(exc)
+        fail(spark, config, result, exc)
     record_run(spark, config, result)
     return result
 
@@ -233,7 +246,7 @@ def run_daily_jdbc(spark: SparkSession, config: LoaderConfig, target, transfers:
 def run_backfill_jdbc(spark: SparkSession, config: LoaderConfig, target, transfers: DataFrame,
                       tokens: DataFrame, start=DEFAULT_START, end=None,
                       limit: int | None = None) -> RunResult:
-    s, e = as_date(start), as_date(end)
+    s, e = as_date(start), as_date(end or dt.datetime.now(dt.timezone.utc))
     result = RunResult(new_run_id(BACKFILL_LABEL), "backfill_jdbc", BACKFILL_LABEL, ds=e,
                        start_date=s, query_limit=limit)
     return run_jdbc(spark, config, target, extract_range(transfers, tokens, s, e, limit),

@@ -22,6 +22,10 @@ class Storage:
         path, fs = self._path(uri)
         return bool(fs.exists(path))
 
+    def is_dir(self, uri: str) -> bool:
+        path, fs = self._path(uri)
+        return bool(fs.getFileStatus(path).isDirectory())
+
     def mkdirs(self, uri: str) -> None:
         path, fs = self._path(uri)
         fs.mkdirs(path)

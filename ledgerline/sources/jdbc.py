@@ -60,7 +60,8 @@ class JdbcTarget:
             return
         props = dict(self.writer_properties())
         props.setdefault("numPartitions", str(self.num_partitions))
-        props["createTableColumnTypes"] = column_types(self.dialect)
+        # Spark parses these types itself and knows the other columns' own.
+        props["createTableColumnTypes"] = ", ".join(f"{c} VARCHAR(50)" for c in TARGET_COLUMNS[:8])
         df.write.jdbc(self.url, table, mode="errorifexists", properties=props)
 
 
@@ -73,10 +74,10 @@ def ensure_jdbc_target(spark: SparkSession, target: JdbcTarget) -> None:
     conn = target.connection(spark)
     try:
         meta = conn.getMetaData()
-        name = target.table.split(".")[-1]
+        schema, _, name = target.table.rpartition(".")
         found = False
-        for candidate in (name, name.upper(), name.lower()):
-            rs = meta.getTables(None, None, candidate, None)
+        for spelt in (str, str.upper, str.lower):
+            rs = meta.getTables(None, spelt(schema) or None, spelt(name), None)
             if rs.next():
                 found = True
             rs.close()
@@ -99,7 +100,7 @@ def read_jdbc(spark: SparkSession, target: JdbcTarget) -> DataFrame:
 def replace_jdbc(spark: SparkSession, batch: DataFrame, target: JdbcTarget,
                  keys: tuple[str, ...] = ("block_timestamp",), run_id: str | None = None) -> int:
     """Replace target rows sharing a key with ``batch`` in one transaction; returns batch rows."""
-    temp = f"{target.table}_tmp_{(run_id or uuid.uuid4().hex)[:24].replace('-', '_')}"
+    temp = f"{target.table}_tmp_{(run_id or uuid.uuid4().hex).replace('-', '_')}"
     rows = batch.select(*TARGET_COLUMNS)
     conn = None
     try:

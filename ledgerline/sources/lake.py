@@ -15,6 +15,8 @@ Two readers share one record format (see :mod:`ledgerline.functions.csvtext`):
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +29,6 @@ OBJECT_PREFIX = "token_transfers_"
 # Lake objects are folders ``object=<name>`` under the lake root, so one write can
 # produce several objects at once (one partition each).
 OBJECT_COLUMN = "object"
-# Stands for null in Spark's CSV reader so that "" stays the empty string while an
-# empty unquoted field still reads as null. A private-use character never occurs
-# in exported text unquoted.
-READER_NULL_MARK = "\uE000"
 
 
 def object_name(label: str) -> str:
@@ -77,6 +75,9 @@ def export_labelled(df: DataFrame, lake: str, label: Column,
 
 
 def _csv_reader(spark: SparkSession, schema: T.StructType):
+    # Stands for null in Spark's CSV reader, so that "" stays the empty string while an
+    # empty unquoted field still reads as null. No text can equal a name drawn now.
+    null_mark = f"null-{uuid.uuid4().hex}"
     return (spark.read.schema(schema)
             .option("header", False)
             .option("multiLine", True)
@@ -85,7 +86,7 @@ def _csv_reader(spark: SparkSession, schema: T.StructType):
             .option("lineSep", "\n")
             .option("quote", '"')
             .option("escape", '"')
-            .option("nullValue", READER_NULL_MARK)
+            .option("nullValue", null_mark)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
@@ -115,14 +116,6 @@ def load_csv(spark: SparkSession, lake: str, labels: str | list[str]) -> DataFra
     return _typed(read_csv_text(spark, [object_path(lake, lb) for lb in labels]))
 
 
-def load_present(spark: SparkSession, lake: str, labels: list[str]) -> DataFrame:
-    """Typed staging rows of those of ``labels`` whose objects exist (pruned by object name)."""
-    schema = T.StructType(STAGING_TEXT.fields + [T.StructField(OBJECT_COLUMN, T.StringType())])
-    names = [object_name(lb) for lb in labels]
-    text = _csv_reader(spark, schema).csv(lake).where(F.col(OBJECT_COLUMN).isin(names))
-    return _typed(text.drop(OBJECT_COLUMN))
-
-
 # ---------------------------------------------------------------- bodies in a table
 
 def parse_bodies(lake_files: DataFrame) -> DataFrame:

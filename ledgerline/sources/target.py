@@ -161,10 +161,20 @@ def finish_pending(spark: SparkSession, config: LoaderConfig) -> list[str]:
         if st.exists(f"{stage}/{READY}") and not st.exists(f"{stage}/{APPLIED}"):
             _swap_in(spark, config, stage)
             st.write_text(f"{stage}/{APPLIED}", "")
+            log = f"{config.runs_path}/{stage.rstrip('/').rsplit('/', 1)[-1]}.json"
+            if st.exists(log):  # the run has now succeeded after all
+                record = json.loads(st.read_text(log)) | {"status": "succeeded", "error": None}
+                st.write_text(log, json.dumps(record) + "\n")
             done.append(stage)
     return done
 
 
+def is_pending(spark: SparkSession, config: LoaderConfig, run_id: str) -> bool:
+    """Whether the run stopped during its swap, so that the next write will finish it."""
+    stage, st = f"{config.pending_path}/{run_id}", Storage(spark)
+    return st.exists(f"{stage}/{READY}") and not st.exists(f"{stage}/{APPLIED}")
+
+
 def append(spark: SparkSession, config: LoaderConfig, batch: DataFrame) -> None:
     """Add rows without removing or merging anything; existing files stay untouched.
 
@@ -218,7 +228,7 @@ def stage_replace(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
         days = sorted(stats["days"]) + ([None] if stats["undated"] else [])
         staged_batch = read_stored(spark, f"{stage}/batch")
         current = read_partitions(spark, config.target_path, days)
-        kept = current.where(F.lit(False)) if whole_days else retained(current, staged_batch, keys)
+        kept = current.where(F.col(PARTITION_COLUMN).isNull()) if whole_days else retained(current, staged_batch, keys)
         clustered(kept.unionByName(staged_batch)).write.mode("overwrite") \
             .partitionBy(PARTITION_COLUMN).parquet(f"{stage}/data")
         st.write_text(f"{stage}/{READY}", json.dumps(

@@ -15,6 +15,7 @@ from ledgerline.plans.audit_queries import INVALID_TRANSFERS_QUARANTINE_SQL
 from ledgerline.plans.extract_queries import CONFORMED_COLUMNS_SQL, FITS_TARGET_SQL, VALID_JOINED_SQL
 from ledgerline.schemas import FEED
 from ledgerline.session import configure
+from ledgerline.sources.fs import Storage
 from ledgerline.sources.target import read_target
 from ledgerline.streaming.feed import late_days, split_blocks as _split_blocks
 from ledgerline.streaming.incremental import run_incremental
@@ -50,25 +51,39 @@ GROUP BY block_timestamp HAVING count(DISTINCT landed_at) > 1
 FEED_FILE = "transfer_feed.parquet"
 
 
-def feed_source(sf_dir: str) -> tuple[str, str]:
-    """The folder holding the feed and the name pattern of its files."""
-    return sf_dir.rstrip("/"), FEED_FILE
+def feed_source(spark: SparkSession, sf_dir: str) -> tuple[str, str | None]:
+    """The folder that the feed's files lie in, and their name if other tables lie there too.
+
+    A feed may be one file or a folder of part files. A missing feed is an error: a
+    stream over it would read nothing and report success.
+    """
+    folder, storage = sf_dir.rstrip("/"), Storage(spark)
+    if not storage.exists(f"{folder}/{FEED_FILE}"):
+        raise FileNotFoundError(f"{folder} holds no {FEED_FILE}")
+    if storage.is_dir(f"{folder}/{FEED_FILE}"):
+        return f"{folder}/{FEED_FILE}", None
+    return folder, FEED_FILE
 
 
 def incremental_load(spark: SparkSession, sf_dir: str, width=50) -> DataFrame:
     """Streaming load of the feed into a target that starts as transfer_history."""
     config = common.loader_over_history(spark, sf_dir, "incremental-load", width)
-    folder, pattern = feed_source(sf_dir)
+    folder, pattern = feed_source(spark, sf_dir)
     run_incremental(spark, config, folder, common.tokens(spark, sf_dir),
                     f"{config.root}/checkpoints/incremental", file_pattern=pattern)
     return read_target(spark, config)
 
 
+def incremental_load_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The streaming load into a target that also holds the longest amounts."""
+    return incremental_load(spark, sf_dir, width=100)
+
+
 def feed_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Landed rows that cannot reach the target, with reasons, as the stream wrote them."""
     config = common.scratch_loader(spark, "feed-quarantine")
     sink = f"{config.quarantine_path}_feed"
-    folder, pattern = feed_source(sf_dir)
+    folder, pattern = feed_source(spark, sf_dir)
     run_feed_quarantine(spark, folder, common.tokens(spark, sf_dir), sink,
                         f"{config.root}/checkpoints/feed-quarantine", file_pattern=pattern)
     schema = T.StructType(FEED.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
