@@ -18,7 +18,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
 MESSAGE = "part string, block long, bucket int, payload array<binary>"
 _ARROW = pa.schema(
     [("part", pa.string()), ("block", pa.int64()), ("bucket", pa.int32()), ("payload", pa.list_(pa.binary()))]
