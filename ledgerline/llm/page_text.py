@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import new_workspace
+
 #: A subtree is part of the template if at least this many pages of the host have it ...
 MIN_PAGES = 5
 #: ... and this percentage of them.
@@ -120,6 +122,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     parsed = source.mapInArrow(_parse, "page_id long, url string, blocks array<struct<text:string,subtrees:array<long>>>")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1))
     parsed = parsed.select("*", host.alias("host"), F.array_distinct(F.flatten("blocks.subtrees")).alias("subtrees"))
+    # Written once, since the counts and the texts both need it.
+    path = f"{new_workspace(pages.sparkSession, 'page-text')}/parsed"
+    parsed.write.parquet(path)
+    parsed = pages.sparkSession.read.schema(parsed.schema).parquet(path)
     # Only pages without an article have subtrees in question; the others are done.
     asked = parsed.where(F.size("subtrees") > 0)
     counts = asked.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
