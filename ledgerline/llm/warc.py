@@ -20,6 +20,7 @@ from ledgerline.session import new_workspace
 
 #: Shorter payloads are always stored, since a reference to them would save nothing.
 MIN_SHARED_BYTES = 100
+PIECE_BYTES = 8192
 VERSION = b"WARC/1.1\r\n"
 MEMBER = b"\x1f\x8b\x08"
 _NEXT = re.compile(re.escape(MEMBER) + b"|WARC/1\\.[01]\r\n")
@@ -72,17 +73,16 @@ def write_archives(pages: DataFrame, path: str) -> None:
     members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
 
 
-def _parsed(body: bytes) -> tuple[dict[str, str], bytes, int]:
-    """Headers, payload and length of the record at the start of the bytes; ValueError if it is damaged."""
-    head, blank, _ = body.partition(b"\r\n\r\n")
-    lines = head.decode("utf-8", "replace").split("\r\n")
+def _parsed(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
+    """Headers, payload and end of the record at this place; ValueError if it is damaged."""
+    blank = data.find(b"\r\n\r\n", at)
+    lines = data[at : max(blank, at)].decode("utf-8", "replace").split("\r\n")
     headers = dict(line.split(": ", 1) for line in lines[1:] if ": " in line)
-    if not blank or not re.fullmatch(r"WARC/1\.[01]", lines[0]) or not headers.get("Content-Length", "").isdigit():
+    if not re.fullmatch(r"WARC/1\.[01]", lines[0]) or not headers.get("Content-Length", "").isdigit():
         raise ValueError("broken headers")
-    start = len(head) + 4
-    stop = start + int(headers["Content-Length"])
-    payload = body[start:stop]
-    if body[stop : stop + 4] != b"\r\n\r\n":
+    stop = blank + 4 + int(headers["Content-Length"])
+    payload = data[blank + 4 : stop]
+    if data[stop : stop + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")
     stored = headers.get("WARC-Type") != "revisit"
     digest = headers.get("WARC-Payload-Digest", "").removeprefix("sha256:")
@@ -91,6 +91,17 @@ def _parsed(body: bytes) -> tuple[dict[str, str], bytes, int]:
     return headers, payload, stop + 4
 
 
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int]:
+    """Content and end of the gzip member at this place, read piece by piece."""
+    reader, parts = zlib.decompressobj(31), []
+    while not reader.eof:
+        if at >= len(data):
+            raise ValueError("cut off")
+        parts.append(reader.decompress(data[at : at + PIECE_BYTES]))
+        at += PIECE_BYTES
+    return b"".join(parts), min(at, len(data)) - len(reader.unused_data)
+
+
 def salvaged(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
     """(start, stop, problem, headers, payload) of each record and of each quarantined gap."""
     at, gap, problem = 0, None, ""
@@ -100,14 +111,10 @@ def salvaged(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str]
             continue
         try:
             if data.startswith(MEMBER, at):
-                reader = zlib.decompressobj(31)
-                headers, payload, _ = _parsed(reader.decompress(memoryview(data)[at:]))
-                if not reader.eof:
-                    raise ValueError("cut off")
-                stop = len(data) - len(reader.unused_data)
+                body, stop = _unpacked(data, at)
+                headers, payload, _ = _parsed(body)
             else:
-                headers, payload, length = _parsed(data[at:])
-                stop = at + length
+                headers, payload, stop = _parsed(data, at)
         except (ValueError, zlib.error) as error:
             if gap is None:
                 gap, problem = at, str(error)
