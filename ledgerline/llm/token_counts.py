@@ -8,6 +8,7 @@ the sums above them.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,6 +20,8 @@ from tokenizers import Tokenizer
 
 #: Segments have about this many characters.
 SEGMENT_CHARS = 512
+#: Segments encoded at once, and documents handled at once; encodings take far more memory than text.
+TOGETHER = 200
 #: A single space between other characters always begins a token, whatever else the text holds.
 _CUT = re.compile(r"(?<=[^\s<|>]) (?=[^\s<|>])")
 #: Characters on each side of a cut that it depends on.
@@ -30,6 +33,7 @@ EDIT = "struct<at:int,removed:int,added:string>"
 
 @lru_cache(1)
 def _tokenizer(tokenizer: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = Tokenizer.from_str(tokenizer)
     encoder.no_truncation()
     encoder.no_padding()
@@ -46,7 +50,8 @@ def segments(text: str) -> list[str]:
 
 
 def counted(tokenizer: str, parts: list[str]) -> list[int]:
-    return [len(e) for e in _tokenizer(tokenizer).encode_batch(parts, add_special_tokens=False)]
+    encode, groups = _tokenizer(tokenizer).encode_batch, range(0, len(parts), TOGETHER)
+    return [len(e) for at in groups for e in encode(parts[at : at + TOGETHER], add_special_tokens=False)]
 
 
 def sums_of(leaves: list[int]) -> list[int]:
@@ -90,11 +95,15 @@ def edited(
     return new, lengths, tree, sum(map(len, parts))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TOGETHER) for batch in batches for at in range(0, batch.num_rows, TOGETHER))
+
+
 def with_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, text, lengths and sums (the segment tree) of every row. A null text is empty."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             parts = [segments(text) for text in batch["text"].to_pylist()]
             leaves = iter(counted(tokenizer, [part for one in parts for part in one]))
             trees = [sums_of([next(leaves) for _ in one]) for one in parts]
@@ -119,7 +128,7 @@ def apply_edits(trees: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             out = []
             for row in batch.to_pylist():
                 text, lengths, tree, encoded = row["text"], row["lengths"], row["sums"], 0
