@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import mixed, word_keys
+from ledgerline.llm.words import in_slices, mixed, word_keys
 from ledgerline.session import new_workspace
 
 SHINGLE_WORDS = 5
@@ -78,7 +78,7 @@ def bucket_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sizes, prints, signatures = [], [], []
         for shingles in shingle_sets(batch["text"]):
             sizes.append(len(shingles))
@@ -104,7 +104,7 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = [s.view(np.int64) for s in shingle_sets(batch["text"])]
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 

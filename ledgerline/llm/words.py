@@ -6,12 +6,16 @@ and carriage return, with A-Z lower-cased. Words are identified by 64-bit keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
 LONG_WORD = 64
+#: Texts handled at once; splitting and hashing them takes many times their size.
+TOGETHER_BYTES = 2 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _MASKS = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
@@ -44,6 +48,13 @@ def hash_slices(data: bytes | np.ndarray, starts: np.ndarray, lengths: np.ndarra
     return mixed(keys)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about TOGETHER_BYTES, or of one longer text."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * TOGETHER_BYTES // max(batch.nbytes, 1))
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all words of the texts in order, and each text's number of words.
 
