@@ -99,8 +99,8 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(at, 5000) for at in range(0, batch.num_rows, 5000)):
             signatures = np.frombuffer(b"".join(part["signature"].to_pylist()), np.uint16)
             keys = bucket_keys(signatures)
-            ids = np.repeat(part["node"].to_numpy(), SYMBOLS)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(ids)], ["key", "node"])
+            ids, sizes = (pa.array(np.repeat(part[name].to_numpy(), SYMBOLS)) for name in ("node", "size"))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), ids, sizes], ["key", "node", "size"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,11 +178,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     features = work.written(source.mapInArrow(_features, schema))
     # One node for each distinct set, named by its smallest document.
     full = features.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    nodes = work.written(full.groupBy("same").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
+    alike = [F.first("signature").alias("signature"), F.first("n_shingles").alias("size")]
+    nodes = work.written(full.groupBy("same").agg(F.min("doc_id").alias("node"), *alike))
     members = work.written(full.select("doc_id", "same").join(nodes.select("same", "node"), "same").select("doc_id", "node").distinct())
     texts = source.withColumnRenamed("doc_id", "node")
 
-    entered = nodes.select("node", "signature").mapInArrow(_buckets, "key long, node long")
+    entered = nodes.select("node", "size", "signature").mapInArrow(_buckets, "key long, node long, size long")
     filled = entered.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     buckets = work.written(entered.join(filled.where("low != high").select("key"), "key"))
     links = work.written(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false"))
@@ -216,7 +217,12 @@ def _apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of those buckets whose members are in different groups."""
     labelled = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spread = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return labelled.join(spread.where("low != high").select("key"), "key").select("key", "node", "component")
+    return labelled.join(spread.where("low != high").select("key"), "key").select("key", "node", "size", "component")
+
+
+def _sizes_allow(a: str, b: str) -> Column:
+    """Whether sets of these sizes can be similar enough: the smaller one may be all they share."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR_PERCENT
 
 
 def _pair(a: Column, b: Column) -> list[Column]:
@@ -229,16 +235,17 @@ def _pairs_with_one(apart: DataFrame) -> tuple[DataFrame, DataFrame]:
     Buckets choose by a hash, so that a document that shares many buckets with another
     meets many others too; a large group of copies joins up within a few rounds.
     """
-    choice = F.min(F.struct(F.xxhash64("key", "node"), F.col("node").alias("one"), F.col("component").alias("its")))
-    chosen = apart.join(apart.groupBy("key").agg(choice.alias("c")).select("key", "c.one", "c.its"), "key")
-    pairs = chosen.where("component != its").select(*_pair(F.col("node"), F.col("one"))).distinct()
-    return pairs, chosen.where("node != one").select("key", "node")
+    one = [F.col("node").alias("one"), F.col("size").alias("its_size"), F.col("component").alias("its")]
+    choice = F.min(F.struct(F.xxhash64("key", "node"), *one))
+    chosen = apart.join(apart.groupBy("key").agg(choice.alias("c")).select("key", "c.one", "c.its_size", "c.its"), "key")
+    pairs = chosen.where("component != its").where(_sizes_allow("size", "its_size")).select(*_pair(F.col("node"), F.col("one"))).distinct()
+    return pairs, chosen.where("node != one").select("key", "node", "size")
 
 
 def _pairs_apart(apart: DataFrame) -> DataFrame:
-    """All pairs of members of one bucket that are in different groups."""
-    other = apart.toDF("key", "other", "its")
-    pairs = apart.join(other, "key").where("node > other AND component != its")
+    """All pairs of members of one bucket that are in different groups and of fitting sizes."""
+    other = apart.toDF("key", "other", "its_size", "its")
+    pairs = apart.join(other, "key").where("node > other AND component != its").where(_sizes_allow("size", "its_size"))
     return pairs.select(*_pair(F.col("node"), F.col("other"))).distinct()
 
 
