@@ -83,8 +83,8 @@ def cap_order() -> list[Column]:
 def cap(df: DataFrame, n: int | None) -> DataFrame:
     """The first ``n`` rows in :data:`CAP_ORDER`; ``None`` means no cap.
 
-    A small cap plans as a top-k (each task keeps n rows); no cap adds no
-    single-partition step at all.
+    A small cap plans as a top-k (each task keeps n rows), a large one as a
+    distributed sort; no cap adds no single-partition step at all.
     """
     if n is None:
         return df

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.operators import audit
 from ledgerline.operators.extract import enrich, valid
@@ -13,7 +12,6 @@ from ledgerline.plans.extract_queries import UTC_DAY_SQL, VALID_JOINED_SQL
 from ledgerline.plans.replace_queries import TARGET_ROWS_SQL
 from ledgerline.schemas import TARGET_COLUMNS, TRANSFER_COLUMNS
 from ledgerline.session import configure
-from ledgerline.sources.fs import Storage
 
 RECONCILE_START, RECONCILE_END = "2024-03-01", "2024-04-10"
 
@@ -122,19 +120,14 @@ FROM transfer_history GROUP BY ALL HAVING count(*) > 1
 def invalid_transfers_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every transfer row that cannot reach the target, with all its reasons.
 
-    One pass splits the transfers into two tables, written together partitioned
-    by a ``quarantined`` flag: the quarantined rows with their reasons, and apart
-    from them the rows that pass every rule. The job returns the quarantine table.
+    Only the quarantined rows are written: a small share of the transfers, kept with
+    their reasons apart from the valid ones.
     """
     configure(spark)
-    config = common.scratch_loader(spark, "quarantine")
-    flagged = audit.with_reasons(common.transfers(spark, sf_dir), common.tokens(spark, sf_dir))
-    (flagged.withColumn("quarantined", F.size("reasons") > 0)
-        .write.mode("overwrite").partitionBy("quarantined").parquet(config.quarantine_path))
-    bad = f"{config.quarantine_path}/quarantined=true"
-    if not Storage(spark).exists(bad):
-        return spark.createDataFrame([], flagged.schema)
-    return spark.read.schema(flagged.schema).parquet(bad)
+    path = common.scratch_loader(spark, "quarantine").quarantine_path
+    bad = audit.quarantined(common.transfers(spark, sf_dir), common.tokens(spark, sf_dir))
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def unknown_token_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     # token address, putting a hot token's rows in one task, and adaptive
     # execution would not split the skewed join partition.
     "spark.sql.requireAllClusterKeysForDistribution": "true",
+    # A larger row cap is sorted by all tasks instead of being held in one task's memory.
+    "spark.sql.execution.topKSortFallbackThreshold": "100000",
     # Parquet timestamps are written as instants (isAdjustedToUTC).
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
