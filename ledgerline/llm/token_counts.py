@@ -50,7 +50,7 @@ def segments(text: str) -> list[str]:
 
 
 def counted(tokenizer: str, parts: list[str]) -> list[int]:
-    encode, groups = _tokenizer(tokenizer).encode_batch, range(0, len(parts), TOGETHER)
+    encode, groups = _tokenizer(tokenizer).encode_batch_fast, range(0, len(parts), TOGETHER)
     return [len(e) for at in groups for e in encode(parts[at : at + TOGETHER], add_special_tokens=False)]
 
 
