@@ -6,19 +6,23 @@ differs in at most CHUNK_ERRORS. Each document therefore enters one bucket for e
 and each way to leave out so many of its symbols, and every such pair shares a bucket.
 Pairs that share a bucket are confirmed on their full sets of shingles.
 
-Documents with equal sets are one node from the start. Buckets are not expanded
-into all their pairs: in each round, one member is compared with all members of other
-groups. Once the pairs left in different groups are few for the corpus, all are compared.
+Documents with equal sets are one node from the start. Buckets are not expanded into all
+their pairs. First, rounds join up the groups of copies: each document is compared with the
+one that stands for most of its buckets, then with the nearest of another group. Then the signatures of bucket members that are still
+in different groups are compared within tasks, large buckets block by block, and only pairs
+within the distance of FARTHEST leave them. Further symbols, which enter no bucket, make that
+distance precise.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import in_slices, mixed, word_keys
@@ -34,13 +38,17 @@ CHUNK_ERRORS = 1
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: All pairs of signatures with no more different symbols than this meet in a bucket.
 GUARANTEED = CHUNKS * (CHUNK_ERRORS + 1) - 1
-#: Linked sets differ in 21 symbols of 84 at most, on average. Of those at the limit, one in
+#: Symbols for the distance alone; their low 4 bits are kept.
+FURTHER = 4 * SYMBOLS
+#: Linked sets differ in 100 symbols of 420 at most, on average. Of those at the limit, one in
 #: 300,000 differs in more than this and is given up before its sets are compared.
-FARTHEST = 40
+FARTHEST = 141
+#: Members of a large bucket that are held together, on average; two blocks meet at once.
+BLOCK_MEMBERS = 256
 
 _RANDOM = np.random.default_rng(20240501)
-_FACTORS = _RANDOM.integers(0, 1 << 32, SYMBOLS, np.uint32) | np.uint32(1)
-_SHIFTS = _RANDOM.integers(0, 1 << 32, SYMBOLS, np.uint32)
+_FACTORS = _RANDOM.integers(0, 1 << 32, SYMBOLS + FURTHER, np.uint32) | np.uint32(1)
+_SHIFTS = _RANDOM.integers(0, 1 << 32, SYMBOLS + FURTHER, np.uint32)
 _PLACES = _RANDOM.integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) | np.uint64(1)
 _CHUNK_PLACES = _RANDOM.integers(0, 1 << 63, CHUNK_SYMBOLS, np.uint64) | np.uint64(1)
 
@@ -60,12 +68,19 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield mixed(np.array([one] * (count > 0), np.uint64))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """For each of the hash functions, the low 16 bits of the least hash."""
-    small, least = shingles.astype(np.uint32)[:, None], np.full(SYMBOLS, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(small), 1024):
-        least = np.minimum(least, (small[at : at + 1024] * _FACTORS + _SHIFTS).min(axis=0))
-    return least.astype(np.uint16)
+def signature(shingles: np.ndarray) -> bytes:
+    """The least hash by each of the hash functions: 16 bits of the first SYMBOLS, 4 of the others."""
+    small, least = shingles.astype(np.uint32)[:, None], np.full(SYMBOLS + FURTHER, 0xFFFFFFFF, np.uint32)
+    for at in range(0, len(small), 512):
+        least = np.minimum(least, (small[at : at + 512] * _FACTORS + _SHIFTS).min(axis=0))
+    further = (least[SYMBOLS:] & np.uint32(15)).astype(np.uint8)
+    return least[:SYMBOLS].astype(np.uint16).tobytes() + (further[::2] * 16 + further[1::2]).tobytes()
+
+
+def symbols(signatures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols that enter buckets and the further ones, two in a byte; one row for each signature."""
+    rows = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, 2 * SYMBOLS + FURTHER // 2)
+    return np.ascontiguousarray(rows[:, : 2 * SYMBOLS]).view(np.uint16), rows[:, 2 * SYMBOLS :]
 
 
 def bucket_keys(signatures: np.ndarray) -> np.ndarray:
@@ -84,12 +99,11 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(shingles))
             prints.append(xxhash.xxh3_128_digest(shingles.tobytes()))
             signatures.append(signature(shingles))
-        signatures = np.array(signatures, np.uint16).reshape(-1, SYMBOLS)
         columns = [
             batch["doc_id"],
             pa.array(sizes, pa.int64()),
             pa.array(prints, pa.binary()),
-            pa.array([s.tobytes() for s in signatures], pa.binary()),
+            pa.array(signatures, pa.binary()),
         ]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "same", "signature"])
 
@@ -97,10 +111,11 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(at, 5000) for at in range(0, batch.num_rows, 5000)):
-            signatures = np.frombuffer(b"".join(part["signature"].to_pylist()), np.uint16)
-            keys = bucket_keys(signatures)
-            ids, sizes = (pa.array(np.repeat(part[name].to_numpy(), SYMBOLS)) for name in ("node", "size"))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), ids, sizes], ["key", "node", "size"])
+            keys = bucket_keys(symbols(part["signature"])[0])
+            slots = np.tile(np.arange(SYMBOLS, dtype=np.int32), len(keys))
+            ids, sizes = (np.repeat(part[name].to_numpy(), SYMBOLS) for name in ("node", "size"))
+            columns = [pa.array(values) for values in (keys.ravel(), slots, ids, sizes)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "slot", "node", "size"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,12 +124,65 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose signatures are near enough to be worth comparing in full."""
+def _first_shared(different: np.ndarray) -> np.ndarray:
+    """The first bucket that each pair shares, by its different symbols, or -1."""
+    chunks = different.reshape(-1, CHUNKS, CHUNK_SYMBOLS)
+    shared = chunks.sum(axis=2) <= CHUNK_ERRORS
+    first = shared.argmax(axis=1)
+    left_out = chunks[np.arange(len(chunks)), first].argmax(axis=1)
+    return np.where(shared.any(axis=1), first * CHUNK_SYMBOLS + left_out, -1)
+
+
+def near_pairs(rows: pa.RecordBatch, nearest: bool) -> pa.RecordBatch:
+    """The pairs of near signatures in each cell, a run of rows; each from its first shared bucket only.
+
+    With `nearest`, each row's nearest partner only.
+    """
+    names = ("cell", "block", "other", "component", "size", "slot", "node")
+    cell, block, other, component, size, slot, node = (rows[name].to_numpy() for name in names)
+    chunked, further = symbols(rows["signature"])
+    found, left, step = [np.empty((0, 3), np.int64)], np.arange(len(cell)), 1
+    least, partner = np.full(len(cell), FARTHEST + 1), np.arange(len(cell))
+    while len(left):
+        # Rows of one cell lie together: each round compares rows that are one step further apart.
+        left = left[left + step < len(cell)]
+        left = left[cell[left] == cell[left + step]]
+        right = left + step
+        small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
+        fit = (component[left] != component[right]) & (small * 100 >= large * SIMILAR_PERCENT)
+        fit &= (block[left] != block[right]) | (block[left] == other[left])
+        a, b = left[fit], right[fit]
+        different = chunked[a] != chunked[b]
+        first = _first_shared(different) == slot[a]
+        a, b, distance = a[first], b[first], different[first].sum(axis=1)
+        both = further[a] ^ further[b]
+        distance = distance + (both > 15).sum(axis=1) + ((both & 15) > 0).sum(axis=1)
+        near = distance <= FARTHEST
+        a, b, distance = a[near], b[near], distance[near]
+        if nearest:
+            for one, its in ((a, b), (b, a)):
+                nearer = distance < least[one]
+                least[one[nearer]], partner[one[nearer]] = distance[nearer], its[nearer]
+        else:
+            found.append(np.stack([node[a], node[b], distance], axis=1))
+        step += 1
+    if nearest:
+        met = np.flatnonzero(least <= FARTHEST)
+        found.append(np.stack([node[met], node[partner[met]], least[met]], axis=1))
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(found).T], ["a", "b", "distance"])
+
+
+def _near(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.RecordBatch]:
+    """Compare whole cells; the last cell of a batch waits for the rest of its rows."""
+    held = None
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, SYMBOLS) for c in ("sa", "sb"))
-        near = pa.array((a != b).sum(axis=1) <= FARTHEST)
-        yield batch.select(["a", "b"]).filter(near)
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        cells = rows["cell"].to_numpy()
+        last = int(np.searchsorted(cells, cells[-1])) if len(cells) else 0
+        yield near_pairs(rows.slice(0, last), nearest)
+        held = rows.slice(last)
+    if held is not None:
+        yield near_pairs(held, nearest)
 
 
 class _Workspace:
@@ -149,15 +217,10 @@ def components(edges: DataFrame, work: _Workspace) -> DataFrame:
         edges, before = work.written(hung.unionByName(moved).distinct()), state
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, work: _Workspace) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of the pairs a > b, those that are similar enough on their full sets."""
-    of = lambda name, alias: nodes.select(F.col("node").alias(name), F.col("signature").alias(alias))
-    near = pairs.join(of("a", "sa"), "a").join(of("b", "sb"), "b").select("a", "b", "sa", "sb")
-    near = work.written(near.mapInArrow(_near, "a long, b long"))
-    asked = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = work.written(texts.join(asked, "node").mapInArrow(_sets, "node long, shingles array<long>"))
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
-    common = near.join(side("a"), "a").join(side("b"), "b").select(
+    common = pairs.join(side("a"), "a").join(side("b"), "b").select(
         "a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"), (F.size("of_a") + F.size("of_b")).alias("total")
     )
     return common.where(F.col("common") * 100 >= SIMILAR_PERCENT * (F.col("total") - F.col("common"))).select("a", "b")
@@ -183,25 +246,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = work.written(full.select("doc_id", "same").join(nodes.select("same", "node"), "same").select("doc_id", "node").distinct())
     texts = source.withColumnRenamed("doc_id", "node")
 
-    entered = nodes.select("node", "size", "signature").mapInArrow(_buckets, "key long, node long, size long")
+    entered = nodes.select("node", "size", "signature").mapInArrow(_buckets, "key long, slot int, node long, size long")
     filled = entered.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     buckets = work.written(entered.join(filled.where("low != high").select("key"), "key"))
+    asked = buckets.select("node").distinct()
+    sets = work.written(texts.join(asked, "node").mapInArrow(_sets, "node long, shingles array<long>"))
+
     links = work.written(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false"))
-    groups = links.toDF("node", "component")
-    allowed = nodes.count()
+    groups, before, turn = links.toDF("node", "component"), None, 0
     while True:
         apart = work.written(_apart(buckets, groups))
         sizes = apart.groupBy("key", "component").count().groupBy("key")
-        sizes = sizes.agg(F.expr("(pow(sum(count), 2) - sum(pow(count, 2))) / 2 AS pairs"))
-        possible = sizes.agg(F.sum("pairs")).first()[0]
+        sizes = sizes.agg(F.sum("count").alias("members"), F.expr("(pow(sum(count), 2) - sum(pow(count, 2))) / 2 AS pairs"))
+        waiting, possible = sizes.agg(F.sum("members"), F.sum("pairs")).first()
         if not possible:
             break
-        few, allowed = possible <= allowed, 16 * allowed
-        pairs, buckets = (_pairs_apart(apart), None) if few else _pairs_with_one(apart)
-        links = work.written(links.unionByName(_confirmed(pairs, nodes, texts, work)))
-        if few:
+        # Another round pays while a tenth of the pairs that are apart joins up.
+        last = possible <= waiting or (turn > 1 and possible > 0.9 * before)
+        pairs = _near_pairs(apart, nodes, nearest=not last) if last or turn else _likely_pairs(apart)
+        links = work.written(links.unionByName(_confirmed(pairs, sets)))
+        if last:
             break
-        groups = components(links, work)
+        groups, before, turn = components(links, work), possible, turn + 1
     # Copies under several ids tie their nodes together as well.
     tied = members.where("doc_id != node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     groups = components(links.unionByName(tied), work)
@@ -217,36 +283,48 @@ def _apart(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of those buckets whose members are in different groups."""
     labelled = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spread = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return labelled.join(spread.where("low != high").select("key"), "key").select("key", "node", "size", "component")
+    return labelled.join(spread.where("low != high").select("key"), "key").select("key", "slot", "node", "size", "component")
 
 
-def _sizes_allow(a: str, b: str) -> Column:
-    """Whether sets of these sizes can be similar enough: the smaller one may be all they share."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR_PERCENT
+def _likely_pairs(apart: DataFrame) -> DataFrame:
+    """Each document with the one that stands for most of the buckets it is in.
 
+    A bucket's member of least hash stands for it, so that a group of copies agrees on a
+    few.
+    """
+    one = [F.col("node").alias("one"), F.col("size").alias("its_size"), F.col("component").alias("its")]
+    choice = F.min(F.struct(F.xxhash64("node"), *one)).alias("c")
+    chosen = apart.groupBy("key").agg(choice).select("key", "c.one", "c.its_size", "c.its")
+    fitting = F.least("size", "its_size") * 100 >= F.greatest("size", "its_size") * SIMILAR_PERCENT
+    shared = apart.join(chosen, "key").where("component != its").where(fitting).groupBy("node", "one").count()
+    best = shared.groupBy("node").agg(F.max_by("one", F.struct("count", "one")).alias("one"))
+    return _ordered(best, "node", "one")
 
-def _pair(a: Column, b: Column) -> list[Column]:
-    return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 
+def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """The distinct pairs as a > b."""
+    return pairs.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
 
-def _pairs_with_one(apart: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One member of each bucket with all members of other groups, and the buckets without it.
 
-    Buckets choose by a hash, so that a document that shares many buckets with another
-    meets many others too; a large group of copies joins up within a few rounds.
-    """
-    one = [F.col("node").alias("one"), F.col("size").alias("its_size"), F.col("component").alias("its")]
-    choice = F.min(F.struct(F.xxhash64("key", "node"), *one))
-    chosen = apart.join(apart.groupBy("key").agg(choice.alias("c")).select("key", "c.one", "c.its_size", "c.its"), "key")
-    pairs = chosen.where("component != its").where(_sizes_allow("size", "its_size")).select(*_pair(F.col("node"), F.col("one"))).distinct()
-    return pairs, chosen.where("node != one").select("key", "node", "size")
+def _near_pairs(apart: DataFrame, nodes: DataFrame, nearest: bool) -> DataFrame:
+    """All pairs of near signatures that share a bucket and are in different groups.
 
+    With `nearest`, each document with its nearest partner only.
 
-def _pairs_apart(apart: DataFrame) -> DataFrame:
-    """All pairs of members of one bucket that are in different groups and of fitting sizes."""
-    other = apart.toDF("key", "other", "its_size", "its")
-    pairs = apart.join(other, "key").where("node > other AND component != its").where(_sizes_allow("size", "its_size"))
-    return pairs.select(*_pair(F.col("node"), F.col("other"))).distinct()
+    A large bucket is dealt into blocks, and each two blocks meet in a cell of their own,
+    so that no task holds more than two blocks of one bucket.
+    """
+    blocks = apart.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
+    dealt = apart.join(blocks, "key").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+    signed = dealt.join(nodes.select("node", "size", "signature"), ["node", "size"])
+    meeting = signed.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    cell = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
+    columns = [cell.alias("cell"), "block", "other", "component", "size", "slot", "node", "signature"]
+    cells = meeting.select(*columns).repartition("cell").sortWithinPartitions("cell")
+    near = cells.mapInArrow(partial(_near, nearest=nearest), "a long, b long, distance long")
+    if nearest:
+        near = near.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"))
+    return _ordered(near, "a", "b")
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

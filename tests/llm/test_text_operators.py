@@ -99,7 +99,9 @@ def test_menus_and_notices_go_and_prose_stays(spark):
     assert not found[2].kept
 
 
-def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, docs):
+@pytest.mark.parametrize("block_members", [near_duplicates.BLOCK_MEMBERS, 3])
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, docs, monkeypatch, block_members):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block_members)
     rows = [(i, text) for i, text in TEXTS if i not in (None, 11)]
     base = [f"t{i}" for i in range(60)]
     for k in range(40):  # copies with more and more changes, linked in a chain
