@@ -1,9 +1,9 @@
 """Main text of web pages: site templates and page furniture are removed.
 
-What a page marks as its article is its own text. Everything else may belong to the
-site's template: its element subtrees are hashed and counted for each host in Spark, and
-subtrees that recur on many pages of the host are deleted. Elements that declare
-themselves menus, footers, adverts or comments go in any case.
+What a page marks as its article is its own text. Everything else may be text of the page
+too, or belong to the site's template: its subtrees are hashed and counted for each host
+in Spark, and subtrees that recur on many pages of the host are deleted. Elements that
+declare themselves menus, footers, adverts or comments go in any case.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ _LABEL = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.
 def page_blocks(html: str) -> list[tuple[str, list[int]]]:
     """The visible blocks of text, each with hashes of the subtrees that may be the site's template.
 
-    If the page has an article, only its blocks count, and they have no such hashes.
+    A block is the smallest subtree itself. Blocks of an article have no such hashes.
     """
     blocks: list[tuple[str, list[int], bool]] = []
     words: list[str] = []
@@ -60,14 +60,15 @@ def page_blocks(html: str) -> list[tuple[str, list[int]]]:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text and not any(bad for _, bad, _, _ in open_):
-            blocks.append((text, [], any(own for _, _, own, _ in open_)))
+            inside = any(own for _, _, own, _ in open_)
+            blocks.append((text, [] if inside else [xxhash.xxh64_intdigest(text) >> 1], inside))
 
     def close() -> None:
-        tag, _, own, first = open_.pop()
-        inside = blocks[first:]
-        if inside and not own and not any(x[2] for x in inside) and tag not in ("html", "body"):
-            subtree = xxhash.xxh64_intdigest("\n".join([tag, *(x[0] for x in inside)])) >> 1
-            for _, hashes, _ in inside:
+        tag, _, _, first = open_.pop()
+        outside = [] if tag in ("html", "body") else [x for x in blocks[first:] if not x[2]]
+        if len(outside) > 1:
+            subtree = xxhash.xxh64_intdigest("\n".join([tag, *(x[0] for x in outside)])) >> 1
+            for _, hashes, _ in outside:
                 hashes.append(subtree)
 
     at = 0
@@ -98,8 +99,7 @@ def page_blocks(html: str) -> list[tuple[str, list[int]]]:
     end_block()
     while open_:
         close()
-    own = [(text, []) for text, _, inside in blocks if inside]
-    return own or [(text, hashes) for text, hashes, _ in blocks]
+    return [(text, hashes) for text, hashes, _ in blocks]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +126,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     path = f"{new_workspace(pages.sparkSession, 'page-text')}/parsed"
     parsed.write.parquet(path)
     parsed = pages.sparkSession.read.schema(parsed.schema).parquet(path)
-    # Only pages without an article have subtrees in question; the others are done.
+    # Pages with nothing outside their article have no subtrees in question, but count as pages of the host.
     asked = parsed.where(F.size("subtrees") > 0)
     counts = asked.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    sizes = asked.groupBy("host").agg(F.count("*").alias("pages"))
+    sizes = parsed.groupBy("host").agg(F.count("*").alias("pages"))
     often = counts.where(f"count >= {MIN_PAGES}").join(sizes, "host").where(f"100 * count >= {MIN_PERCENT} * pages")
     row = asked.select(F.xxhash64("page_id", "url", "blocks").alias("row"), "*")
     deleted = (

@@ -55,3 +55,10 @@ def test_subtrees_that_recur_on_a_host_are_deleted(spark):
     found = page_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string"))
     texts = {r.page_id: r.text for r in found.collect()}
     assert texts == {i: f"Text {i} is here" for i in range(20)} | {50: "Site name\nText 50 is here", 51: ""}
+
+
+def test_text_outside_an_article_stays_unless_it_recurs(spark):
+    html = "<body>Site name<div>Follow us<article><p>Card %d</p></article><p>Main text %d</p></div></body>"
+    pages = [(i, f"http://h.com/{i}", html % (i, i)) for i in range(20)]
+    found = page_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Card {i}\nMain text {i}" for i in range(20)}
