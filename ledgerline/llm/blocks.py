@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,5 +105,5 @@ def by_bucket(asked: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataF
 
 def sorted_rows(table: pa.Table, part: str) -> list[list[bytes]]:
     """The payloads of one part in the order of their buckets."""
-    chosen = [row for row in table.select(["part", "bucket", "payload"]).to_pylist() if row["part"] == part]
+    chosen = table.filter(pc.equal(table["part"], part)).select(["bucket", "payload"]).to_pylist()
     return [row["payload"] for row in sorted(chosen, key=lambda row: row["bucket"])]

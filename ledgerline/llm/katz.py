@@ -1,11 +1,12 @@
-"""Language-model scores from a Katz backoff model of word pairs.
-
-Counts of words and of word pairs are gathered over all training documents and kept
-in tables partitioned by bucket. Good-Turing discounts take probability from rare
-events; what a context loses is shared among the words never seen after it, so that
-each context's probabilities sum to one exactly. A token is scored by its pair if
-that was seen, else by the context's backoff weight times the word's own probability,
-where one class stands for all unknown words.
+"""Language-model scores from a Katz backoff model of word triples.
+
+Counts of words, word pairs and word triples are gathered over all training documents
+and kept in tables partitioned by bucket. Good-Turing discounts take probability from
+rare events; what a context loses is shared among the words never seen after it, so that
+each context's probabilities sum to one exactly. A token is scored by its triple if that
+was seen, else by the backoff weight of the two words before it times its probability
+after one word. That backs off in the same way to the word's own probability, where one
+class stands for all unknown words.
 """
 
 from __future__ import annotations
@@ -26,13 +27,15 @@ from ledgerline.session import new_workspace
 DISCOUNTED = 5
 #: What more frequent events keep, so that every context leaves something to unseen words.
 FREQUENT_KEEP = 0.999
-#: Keys of the two marks that no text can hold: the end of a text, and its start as a context.
+#: Keys of the two marks that no text can hold: the end of a text, and its start as a context of one or two words.
 END = np.uint64(0xFFFFFFFFFFFFFFFF)
 START = -1
 #: A context with more training tokens than this is split over several buckets ...
 HOT_TOKENS = 1_000_000
 #: ... but never more than this many contexts, so that their sums fit in the driver and every task.
 HOT_CONTEXTS = 100_000
+#: The longer models, each backing off to the one before.
+PARTS = ("pairs", "triples")
 
 
 def discounts(of_count: dict[int, int]) -> np.ndarray:
@@ -58,9 +61,14 @@ def freed(rare: np.ndarray, total: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return (rare @ (times * (1 - kept[1:])) + frequent * (1 - kept[0])) / np.maximum(total, 1)
 
 
+def shared(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """What the counts are worth after discounting."""
+    return kept[np.where(counts <= DISCOUNTED, counts, 0)] * counts
+
+
 @dataclass
 class Words:
-    """What every task knows of the single-word model."""
+    """What every task knows of the single-word model, and of the longer ones counted so far."""
 
     tokens: int
     distinct: int
@@ -68,14 +76,14 @@ class Words:
     kept: np.ndarray
     unknown: float
     hot_tokens: int
-    hot: dict[int, np.ndarray] = field(default_factory=dict)
+    #: For pairs, then triples: the discounts, and what the contexts spread over several buckets lack.
+    longer: list[tuple[np.ndarray, dict[int, np.ndarray]]] = field(default_factory=list)
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
-        share = self.kept[np.where(counts <= DISCOUNTED, counts, 0)]
-        return np.where(counts > 0, share * counts / max(self.tokens, 1), self.unknown)
+        return np.where(counts > 0, shared(counts, self.kept) / max(self.tokens, 1), self.unknown)
 
     def parts(self, counts: np.ndarray) -> np.ndarray:
-        """Over how many buckets each context's pairs are spread."""
+        """Over how many buckets the words after each context are spread."""
         return 1 + counts // max(self.hot_tokens, self.tokens // HOT_CONTEXTS)
 
 
@@ -126,22 +134,74 @@ def _count_words(buckets: int) -> Callable[[pa.Table], pa.Table]:
     return count
 
 
+@dataclass
+class Grams:
+    """The distinct word pairs or triples of a block, in the order they are asked for."""
+
+    of_token: np.ndarray  # each token's pair or triple, which ends with it
+    #: Of each context: its key, training tokens after it, and those after it without its first word.
+    contexts: tuple[np.ndarray, np.ndarray, np.ndarray]
+    before: np.ndarray  # the place of its context among these
+    word: np.ndarray  # the last word's number
+    shorter: np.ndarray  # training count of the same without its first word
+    seen: np.ndarray  # its training tokens here
+    held: np.ndarray  # whether an unlearnt text has it
+    bucket: np.ndarray
+
+    @classmethod
+    def read(
+        cls,
+        before: np.ndarray,
+        contexts: tuple[np.ndarray, np.ndarray, np.ndarray],
+        tokens: np.ndarray,
+        numbers: np.ndarray,
+        shorter: np.ndarray,
+        train: np.ndarray,
+        words: Words,
+        buckets: int,
+    ) -> Grams:
+        """From each token's context, a place in contexts, and its word, a place in numbers.
+
+        A block has millions of tokens, so what is kept of each is narrow, and the rest goes early.
+        """
+        codes, gram = np.unique(before * len(numbers) + tokens, return_inverse=True)
+        before, word = (codes // len(numbers)).astype(np.int32), numbers[codes % len(numbers)]
+        del codes
+        spread = (word % words.parts(contexts[1])[before]).astype(np.uint64) << np.uint64(44)
+        spread += contexts[0].astype(np.uint64)[before]
+        bucket = blocks.buckets_of(mixed(spread), buckets).astype(np.int32)
+        del spread
+        order = np.argsort(bucket, kind="stable")
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        gram = place[gram]
+        of_gram = np.empty(len(order), np.int64)
+        of_gram[gram] = shorter
+        return cls(
+            of_token=gram,
+            contexts=contexts,
+            before=before[order],
+            word=word[order],
+            shorter=of_gram,
+            seen=np.bincount(gram[train], minlength=len(order)).astype(np.int32),
+            held=np.bincount(gram[~train], minlength=len(order)) > 0,
+            bucket=bucket[order],
+        )
+
+    def heads(self) -> np.ndarray:
+        """Whether each is the first of its context within its bucket."""
+        return (np.diff(self.before, prepend=-1) != 0) | (np.diff(self.bucket, prepend=-1) != 0)
+
+
 @dataclass
 class Block:
-    """A block's documents and the distinct word pairs in them, in the order they are asked for."""
+    """A block's documents with their word pairs and, once the pairs are counted, triples."""
 
     ids: pa.Array
     learnt: np.ndarray
     lengths: np.ndarray
     counts: np.ndarray  # of each token's word in training texts
-    pair: np.ndarray  # each token's distinct pair
-    context: np.ndarray  # of each pair: the number of the word before, or START
-    word: np.ndarray  # of each pair: the word's number
-    context_count: np.ndarray
-    word_count: np.ndarray
-    seen: np.ndarray  # of each pair: its training tokens here
-    held: np.ndarray  # of each pair: whether an unlearnt text has it
-    bucket: np.ndarray
+    grams: list[Grams]
 
     @classmethod
     def read(cls, table: pa.Table, words: Words, buckets: int) -> Block:
@@ -150,81 +210,77 @@ class Block:
         )
         answers = [[blocks.unpack(x) for x in p] for p in blocks.sorted_rows(table, "answers")]
         numbers, counts = (np.concatenate([a[i] for a in answers]) for i in (0, 1))
-        starts = np.cumsum(lengths) - lengths
-        before = np.roll(tokens, 1) + 1
-        before[starts] = 0
-        codes, pair = np.unique(before * len(numbers) + tokens, return_inverse=True)
-        before, after = codes // len(numbers), codes % len(numbers)
-        context = np.concatenate([[START], numbers])[before]
-        context_count = np.concatenate([[words.texts], counts])[before]
-        part = numbers[after] % words.parts(context_count)
-        spread = mixed(context.astype(np.uint64) + (part.astype(np.uint64) << np.uint64(44)))
-        bucket = blocks.buckets_of(spread, buckets)
-        order = np.lexsort((codes, bucket))
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        train = np.repeat(learnt, lengths) == 1
-        pair = place[pair]
-        return cls(
-            ids=pa.array(ids, pa.int64(), mask=known == 0),
-            learnt=learnt == 1,
-            lengths=lengths,
-            counts=counts[tokens],
-            pair=pair,
-            context=context[order],
-            word=numbers[after][order],
-            context_count=context_count[order],
-            word_count=counts[after][order],
-            seen=np.bincount(pair[train], minlength=len(codes)),
-            held=np.bincount(pair[~train], minlength=len(codes)) > 0,
-            bucket=bucket[order],
-        )
-
+        starts, train = np.cumsum(lengths) - lengths, np.repeat(learnt, lengths) == 1
+
+        def grams(last: np.ndarray, shorter: np.ndarray, *contexts: np.ndarray) -> Grams:
+            """The first context is the start of a text, the others end with the token before."""
+            before = np.roll(last, 1) + 1
+            before[starts] = 0
+            return Grams.read(before, contexts, tokens, numbers, shorter, train, words, buckets)
+
+        after = lambda first, others: np.concatenate([[first], others])
+        every = np.full(len(numbers) + 1, words.tokens)
+        found = [grams(tokens, counts[tokens], after(START, numbers), after(words.texts, counts), every)]
+        if words.longer:
+            pairs = found[0]
+            seen = np.concatenate([blocks.unpack(p[0]) for p in blocks.sorted_rows(table, "pairs")])
+            # Both words' numbers make one key, apart for up to four billion distinct words.
+            keys = after(START, ((pairs.contexts[0] + 1) << 32)[pairs.before] + pairs.word)
+            totals, shorter_totals = after(words.texts, seen), after(words.texts, pairs.shorter)
+            found.append(grams(pairs.of_token, seen[pairs.of_token], keys, totals, shorter_totals))
+        return cls(pa.array(ids, pa.int64(), mask=known == 0), learnt == 1, lengths, counts[tokens], found)
+
+
+def _ask(words: Words, buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """Ask for the counts of a block's pairs or, once these are counted, of its triples."""
 
-def _ask_pairs(words: Words, buckets: int) -> Callable[[pa.Table], pa.Table]:
     def ask(table: pa.Table) -> pa.Table:
-        block, rows = Block.read(table, words, buckets), []
-        for bucket, span in blocks.runs(block.bucket):
-            context = block.context[span]
-            firsts = np.flatnonzero(np.diff(context, prepend=context[0] - 1))
-            lengths = np.diff(np.append(firsts, len(context)))
-            wanted = np.maximum.reduceat(block.held[span].astype(np.int8), firsts)
-            parts = [context[firsts], lengths, wanted, block.word[span], block.seen[span], block.word_count[span]]
-            hot = words.parts(block.context_count[span][firsts]) > 1
-            payload = [blocks.pack(x) for x in [*parts, hot.astype(np.int8)]]
-            rows.append(("pairs", table["block"][0].as_py(), bucket, payload))
+        grams, rows = Block.read(table, words, buckets).grams[-1], []
+        for bucket, span in blocks.runs(grams.bucket):
+            before = grams.before[span]
+            firsts = np.flatnonzero(np.diff(before, prepend=-1))
+            lengths = np.diff(np.append(firsts, len(before)))
+            context, total, shorter_total = (x[before[firsts]] for x in grams.contexts)
+            wanted = np.maximum.reduceat(grams.held[span].astype(np.int8), firsts)
+            hot = words.parts(total) > 1
+            parts = [context, lengths, wanted, grams.word[span], grams.seen[span], grams.shorter[span]]
+            payload = [blocks.pack(x) for x in [*parts, hot.astype(np.int8), shorter_total]]
+            rows.append(("asked", table["block"][0].as_py(), bucket, payload))
         return pa.Table.from_batches([blocks.messages(rows)])
 
     return ask
 
 
-def _count_pairs(words: Words) -> Callable[[pa.Table], pa.Table]:
-    """Add up a bucket's pairs; tell each block their counts and what its contexts lack.
+def _count(part: str, kept: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """Add up a bucket's pairs or triples; tell each block their counts and what its contexts lack.
 
     Of a context: how many words followed it once, twice and so on to DISCOUNTED, and
-    the single-word probability of all words that followed it.
+    the probability of all words that followed it in the next shorter model, whose
+    discounts are kept.
     """
 
     def count(table: pa.Table) -> pa.Table:
         asked = [(r["block"], list(map(blocks.unpack, r["payload"]))) for r in table.to_pylist()]
         contexts, context_place = np.unique(np.concatenate([a[0] for _, a in asked]), return_inverse=True)
-        of_pair = np.repeat(context_place, np.concatenate([a[1] for _, a in asked]))
-        word, seen, word_count = (np.concatenate([a[i] for _, a in asked]) for i in (3, 4, 5))
-        order = np.lexsort((word, of_pair))
-        new = (np.diff(of_pair[order], prepend=-1) != 0) | (np.diff(word[order], prepend=-1) != 0)
+        of_gram = np.repeat(context_place, np.concatenate([a[1] for _, a in asked]))
+        word, seen, shorter = (np.concatenate([a[i] for _, a in asked]) for i in (3, 4, 5))
+        shorter_total = np.ones(len(contexts), np.int64)
+        shorter_total[context_place] = np.maximum(np.concatenate([a[7] for _, a in asked]), 1)
+        order = np.lexsort((word, of_gram))
+        new = (np.diff(of_gram[order], prepend=-1) != 0) | (np.diff(word[order], prepend=-1) != 0)
         place = np.empty_like(order)
         place[order] = np.cumsum(new) - 1
         firsts = order[new]
         counts = np.bincount(place, seen, len(firsts)).astype(np.int64)
-        owner, followed = of_pair[firsts], counts > 0
-        known = np.bincount(owner[followed], words.probability(word_count[firsts[followed]]), len(contexts))
+        owner, followed = of_gram[firsts], counts > 0
+        known = np.bincount(owner[followed], shared(shorter[firsts[followed]], kept), len(contexts)) / shorter_total
         rare = [np.bincount(owner[counts == r], minlength=len(contexts)) for r in range(1, DISCOUNTED + 1)]
         lacks = np.stack([*rare, known], axis=1)
         bucket, rows, at, of_context = table["bucket"][0].as_py(), [], 0, 0
         for block, (own, _, wanted, mine, *_) in asked:
             stats = lacks[context_place[of_context : of_context + len(own)][wanted == 1]]
             payload = [blocks.pack(counts[place[at : at + len(mine)]]), blocks.pack(stats.ravel())]
-            rows.append(("counts", block, bucket, payload))
+            rows.append((part, block, bucket, payload))
             at, of_context = at + len(mine), of_context + len(own)
         rows.append(("sums", -1, bucket, [blocks.pack(_count_of_counts(counts))]))
         hot = np.unique(context_place[np.concatenate([a[6] for _, a in asked]) == 1])
@@ -238,29 +294,33 @@ def _count_pairs(words: Words) -> Callable[[pa.Table], pa.Table]:
     return count
 
 
-def _score(words: Words, kept: np.ndarray, buckets: int) -> Callable[[pa.Table], pa.Table]:
+def _backed_off(
+    shorter: np.ndarray, grams: Grams, answers: list[list[bytes]], kept: np.ndarray, hot: dict[int, np.ndarray]
+) -> np.ndarray:
+    """Each token's probability after its context, given that after the next shorter one."""
+    counts = np.concatenate([blocks.unpack(a[0]) for a in answers])
+    # The contexts that were asked about, as runs in the same order.
+    firsts = grams.heads()
+    wanted = np.maximum.reduceat(grams.held, np.flatnonzero(firsts))
+    lacks = np.zeros((len(wanted), DISCOUNTED + 1))
+    lacks[wanted] = np.concatenate([blocks.unpack(a[1]) for a in answers]).reshape(-1, DISCOUNTED + 1)
+    if hot:
+        heads = grams.contexts[0][grams.before[firsts]]
+        for i in np.flatnonzero(np.isin(heads, list(hot)) & wanted):
+            lacks[i] = hot[heads[i]]
+    total = grams.contexts[1][grams.before]
+    backoff = freed(lacks[:, :DISCOUNTED], total[firsts], kept) / (1 - lacks[:, -1])
+    backoff = np.where(total > 0, backoff[np.cumsum(firsts) - 1], 1.0)
+    found = shared(counts, kept) / np.maximum(total, 1)
+    return np.where(counts[grams.of_token] > 0, found[grams.of_token], backoff[grams.of_token] * shorter)
+
+
+def _score(words: Words, buckets: int) -> Callable[[pa.Table], pa.Table]:
     def score(table: pa.Table) -> pa.Table:
         block = Block.read(table, words, buckets)
-        answers = [[blocks.unpack(x) for x in p] for p in blocks.sorted_rows(table, "counts")]
-        counts = np.concatenate([a[0] for a in answers])
-        # The contexts that were asked about, as runs of pairs in the same order.
-        firsts = np.diff(block.context, prepend=block.context[:1] - 1) != 0
-        firsts |= np.diff(block.bucket, prepend=-1) != 0
-        run = np.cumsum(firsts) - 1
-        wanted = np.maximum.reduceat(block.held, np.flatnonzero(firsts))
-        lacks = np.zeros((len(wanted), DISCOUNTED + 1))
-        lacks[wanted] = np.concatenate([a[1] for a in answers]).reshape(-1, DISCOUNTED + 1)
-        heads = block.context[firsts]
-        if words.hot:
-            for i in np.flatnonzero(np.isin(heads, list(words.hot)) & wanted):
-                lacks[i] = words.hot[heads[i]]
-        total = block.context_count
-        backoff = freed(lacks[:, :DISCOUNTED], total[firsts], kept) / (1 - lacks[:, -1])
-        backoff = np.where(total > 0, backoff[run], 1.0)
-        share = kept[np.where(counts <= DISCOUNTED, counts, 0)]
-        alone = words.probability(block.word_count)
-        with np.errstate(divide="ignore"):
-            logs = np.log10(np.where(counts > 0, share * counts / np.maximum(total, 1), backoff * alone))
+        probability = words.probability(block.counts)
+        for part, grams, (kept, hot) in zip(PARTS, block.grams, words.longer, strict=True):
+            probability = _backed_off(probability, grams, blocks.sorted_rows(table, part), kept, hot)
         base = np.log10((block.counts + 0.1) / (words.tokens + 0.1 * (words.distinct + 1)))
         starts = np.cumsum(block.lengths) - block.lengths
         return pa.table(
@@ -271,7 +331,7 @@ def _score(words: Words, kept: np.ndarray, buckets: int) -> Callable[[pa.Table],
                 "n_known": pa.array(np.add.reduceat((block.counts > 0).astype(np.int64), starts)),
                 "train_tokens": pa.array(np.full(len(starts), words.tokens), pa.int64()),
                 "base_score": pa.array(np.add.reduceat(base, starts)),
-                "score": pa.array(np.add.reduceat(logs[block.pair], starts)),
+                "score": pa.array(np.add.reduceat(np.log10(probability), starts)),
             }
         )
 
@@ -289,7 +349,7 @@ def katz_scores(docs: DataFrame, learn: str, model_path: str | None = None, hot_
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score, one row
     per input row. A null text is empty: only its end is scored. Repeated rows count
     each time. Without training rows all tokens are unknown and certain, so score is 0.
-    The model's tables of words and pairs lie under model_path, by part and bucket.
+    The model's tables of words, pairs and triples lie under model_path, by part and bucket.
     """
     spark, buckets = docs.sparkSession, blocks.bucket_count(docs.sparkSession)
     work = model_path or new_workspace(spark, "katz")
@@ -304,18 +364,22 @@ def katz_scores(docs: DataFrame, learn: str, model_path: str | None = None, hot_
     rare = np.array(of_count[1 : DISCOUNTED + 1])
     words = Words(tokens, distinct, texts, kept, float(freed(rare, tokens, kept)) if tokens else 1.0, hot_tokens)
     known = split("documents").unionByName(single("answers"))
-    asked = known.groupBy("block").applyInArrow(_ask_pairs(words, buckets), blocks.MESSAGE)
-    pairs = blocks.write(blocks.by_bucket(asked, _count_pairs(words)), f"{work}/pairs")
-    for row in pairs("hot").toLocalIterator():
-        contexts, lacks = map(blocks.unpack, row.payload)
-        for context, lack in zip(contexts.tolist(), lacks.reshape(len(contexts), -1), strict=True):
-            words.hot[context] = words.hot.get(context, 0) + lack
-    of_pairs = discounts(dict(enumerate(_sums(pairs("sums")).tolist())))
+    for part in PARTS:
+        asked = known.groupBy("block").applyInArrow(_ask(words, buckets), blocks.MESSAGE)
+        shorter = words.longer[-1][0] if words.longer else words.kept
+        counted = blocks.write(blocks.by_bucket(asked, _count(part, shorter)), f"{work}/{part}")
+        hot: dict[int, np.ndarray] = {}
+        for row in counted("hot").toLocalIterator():
+            contexts, lacks = map(blocks.unpack, row.payload)
+            for context, lack in zip(contexts.tolist(), lacks.reshape(len(contexts), -1), strict=True):
+                hot[context] = hot.get(context, 0) + lack
+        words.longer.append((discounts(dict(enumerate(_sums(counted("sums")).tolist()))), hot))
+        known = known.unionByName(counted(part))
     return (
-        known.unionByName(pairs("counts"))
+        known
         .groupBy("block")
         .applyInArrow(
-            _score(words, of_pairs, buckets),
+            _score(words, buckets),
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )

@@ -6,6 +6,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
@@ -45,32 +46,44 @@ def words(text):
 def test_scores_equal_a_plain_katz_model(docs, hot_tokens):
     learnt = [words(text) + ["</s>"] for i, text in TEXTS if i is not None and zlib.crc32(str(i).encode()) % 10]
     one = Counter(w for t in learnt for w in t)
-    two = Counter(pair for t in learnt for pair in zip(["<s>", *t], t, strict=False))
-    after = defaultdict(dict)
-    for (a, b), n in two.items():
-        after[a][b] = n
-    kept1, kept2 = katz.discounts(Counter(one.values())), katz.discounts(Counter(two.values()))
+    kept1 = katz.discounts(Counter(one.values()))
     share = lambda kept, n: n * (kept[n] if n <= katz.DISCOUNTED else kept[0])
     total = sum(one.values())
     unknown = 1 - sum(share(kept1, n) / total for n in one.values())
-    single = lambda w: share(kept1, one[w]) / total if one[w] else unknown
-
-    def pair(a, b):
-        if a not in after:
-            return single(b)
-        size = sum(after[a].values())
-        if b in after[a]:
-            return share(kept2, after[a][b]) / size
-        left = 1 - sum(share(kept2, n) / size for n in after[a].values())
-        return left / (1 - sum(map(single, after[a]))) * single(b)
-
-    for a in after:
-        assert sum(pair(a, b) for b in one) + pair(a, "never seen") == pytest.approx(1)
+    single = lambda context, w: share(kept1, one[w]) / total if one[w] else unknown
+
+    def longer(n, shorter):
+        """The model of n words: what followed each context, and a word's probability after it."""
+        seen = Counter(gram for t in learnt for gram in grams(t, n))
+        kept, after = katz.discounts(Counter(seen.values())), defaultdict(dict)
+        for gram, count in seen.items():
+            after[gram[:-1]][gram[-1]] = count
+
+        @cache
+        def backoff(context):
+            size = sum(after[context].values())
+            left = 1 - sum(share(kept, n) / size for n in after[context].values())
+            return left / (1 - sum(shorter(context[1:], w) for w in after[context]))
+
+        def probability(context, w):
+            if context not in after:
+                return shorter(context[1:], w)
+            if w in after[context]:
+                return share(kept, after[context][w]) / sum(after[context].values())
+            return backoff(context) * shorter(context[1:], w)
+
+        return after, probability
+
+    grams = lambda t, n: zip(*(["<s>"] * (n - 1 - k) + t for k in range(n - 1)), t, strict=False)
+    after2, pair = longer(2, single)
+    after3, triple = longer(3, pair)
+    for after, model in ((after2, pair), (after3, triple)):
+        for context in after:
+            assert sum(model(context, b) for b in one) + model(context, "never seen") == pytest.approx(1)
     found = katz.katz_scores(docs, "crc32(cast(doc_id AS string)) % 10 != 0", hot_tokens=hot_tokens).collect()
     expected = defaultdict(list)
     for i, text in TEXTS:
-        t = words(text) + ["</s>"]
-        expected[i].append(sum(math.log10(pair(a, b)) for a, b in zip(["<s>", *t], t, strict=False)))
+        expected[i].append(sum(math.log10(triple(g[:-1], g[-1])) for g in grams(words(text) + ["</s>"], 3)))
     assert len(found) == len(TEXTS)
     for i, scores in expected.items():
         assert sorted(r.score for r in found if r.doc_id == i) == pytest.approx(sorted(scores))
