@@ -2,13 +2,17 @@
 
 Numbers, names and units become typed placeholders. Windows of eight words of the
 resulting templates are hash-joined between documents and benchmark. Where enough of an
-item's windows lie in a document in the item's order, the values behind the
-placeholders are compared: a value of the item must stand for one value throughout.
+item, or a long run of its words, lies in a document in the item's order, the values
+behind the placeholders are compared: a value of the item must stand for one value
+throughout. Items with stretches of little but placeholders are also searched by their
+own words, and short items by shorter windows, so that a changed word does not hide them.
 Only Spark's own functions are used.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,10 @@ WINDOW_WORDS = 8
 PLAIN_WORDS = 4
 #: An item counts as leaked if this percentage of its windows is found.
 MIN_FOUND_PERCENT = 50
+#: So many consecutive words of an item are a leak whatever their share of it; 13 is customary.
+LONG_RUN_WORDS = 13
+#: How an item is searched: by its template, in shorter windows of that within one copy, or by its own words.
+TEMPLATE, SHORTER, VERBATIM = "template", "shorter", "verbatim"
 
 UNITS = "mm cm m km in ft mi mg g kg lb oz ml l s min h hours days years usd eur percent"
 NUMBER, NAME, UNIT = "<n>", "<p>", "<u>"
@@ -39,7 +47,11 @@ def template(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), f"(?<={NUMBER} )(?:{'|'.join(UNITS.split())})\\b", UNIT)
 
 
-def _windows(table: DataFrame, key: str, size: int) -> DataFrame:
+def _compared(text: Column, kind: str) -> Column:
+    return words_of(F.lower(text) if kind == VERBATIM else template(text))
+
+
+def _windows(table: DataFrame, key: str, size: int, kind: str) -> DataFrame:
     """One row for each window: key, place of its first word, hash."""
 
     def of_words(words: Column) -> Column:
@@ -47,75 +59,134 @@ def _windows(table: DataFrame, key: str, size: int) -> DataFrame:
         hashed = lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(size)))
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), hashed))
 
-    windows = let(words_of(template(F.col("text"))), of_words)
+    windows = let(_compared(F.col("text"), kind), of_words)
     return table.select(key, F.posexplode(windows).alias("place", "window"))
 
 
-def _telling(items: DataFrame, size: int) -> DataFrame:
-    """The benchmark's windows with enough plain words."""
+def _telling(items: DataFrame, size: int, kind: str) -> DataFrame:
+    """The benchmark's windows with enough plain words; verbatim, all windows."""
+    windows = _windows(items, "item_id", size, kind)
+    if kind == VERBATIM:
+        return windows
 
     def plain(words: Column, i: Column) -> Column:
         return F.size(F.filter(F.slice(words, i + 1, size), lambda w: ~w.rlike("<[npu]>")))
 
-    words = words_of(template(F.col("text")))
-    counts = let(words, lambda w: F.transform(w, lambda _, i: plain(w, i)))
+    counts = let(_compared(F.col("text"), kind), lambda w: F.transform(w, lambda _, i: plain(w, i)))
     enough = items.select("item_id", F.posexplode(counts).alias("place", "plain"))
     least = min(PLAIN_WORDS, size)
-    return _windows(items, "item_id", size).join(enough.where(f"plain >= {least}").drop("plain"), ["item_id", "place"])
+    return windows.join(enough.where(f"plain >= {least}").drop("plain"), ["item_id", "place"])
+
+
+def _runs(places: Column, size: Column) -> Column:
+    """The runs of words (first, stop) that windows at these ascending places cover."""
+
+    def add(runs: Column, place: Column) -> Column:
+        last = F.get(runs, F.size(runs) - 1)
+        longer = F.struct(last["first"].alias("first"), (place + size).alias("stop"))
+        new = F.struct(place.alias("first"), (place + size).alias("stop"))
+        return F.when(last["stop"] >= place, F.concat(F.slice(runs, 1, F.greatest(F.size(runs) - 1, F.lit(0))), F.array(longer))).otherwise(
+            F.concat(runs, F.array(new))
+        )
+
+    return F.aggregate(places, F.array().cast("array<struct<first:int,stop:int>>"), add)
+
+
+def _n_words(runs: Column) -> Column:
+    """How many different words of the item lie in the runs."""
+    return F.size(F.array_distinct(F.flatten(F.transform(runs, lambda r: F.sequence(r["first"], r["stop"] - 1)))))
+
+
+def _consistent(pairs: Column) -> Column:
+    return F.size(F.array_distinct(F.transform(pairs, lambda p: p["old"]))) == F.size(pairs)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
-    Returns doc_id, item_id, found_percent (of the item's windows) and changed (whether
-    other values stand in the item's placeholders). Items shorter than a window are
+    Returns doc_id, item_id, found_percent (of the item's windows, as if all words found
+    lay in one run) and changed (whether other values stand in the item's placeholders).
+    The percentage can be low where a long run was found. Items shorter than a window are
     compared as a single window. Null and empty texts leak nothing, nor do rows without
     an id. Rows that share an id count as one document. Other columns are ignored.
     """
     spark, work = docs.sparkSession, new_workspace(docs.sparkSession, "decontamination")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     items = benchmark.select("item_id", F.col("text").cast("string")).where("item_id IS NOT NULL").distinct()
-    sized = items.withColumn("size", F.least(F.size(words_of(F.col("text"))), F.lit(WINDOW_WORDS))).where("size > 0")
+    counted = items.withColumn("words", F.size(words_of(F.col("text")))).where("words > 0")
+    sized = counted.withColumn("size", F.least("words", F.lit(WINDOW_WORDS)))
+    # Windows of less than half an item fit on one side at least of any changed word, and mostly on both.
+    halves = counted.where(f"words BETWEEN {WINDOW_WORDS + 1} AND {2 * WINDOW_WORDS}").withColumn("size", F.expr("(words - 1) div 2").cast("int"))
+    tables: list[DataFrame] = []
     hits = None
-    # At most WINDOW_WORDS sizes, of which all but the first belong to very short items.
-    for (size,) in sorted(sized.select("size").distinct().collect(), reverse=True):
-        path = f"{work}/windows-{size}"
-        _telling(sized.where(f"size = {size}"), size).withColumn("size", F.lit(size)).write.parquet(path)
-        # Read back, the table's true size is known, and Spark broadcasts it only if it is small.
-        found = _windows(docs, "doc_id", size).withColumnRenamed("place", "at").join(spark.read.parquet(path), "window")
-        hits = found if hits is None else hits.unionByName(found)
+
+    def search(chosen: DataFrame, kind: str) -> None:
+        """At most WINDOW_WORDS sizes, of which all but the first belong to short items."""
+        nonlocal hits
+        for (size,) in sorted(chosen.select("size").distinct().collect(), reverse=True):
+            path = f"{work}/{kind}-{size}"
+            windows = _telling(chosen.where(f"size = {size}"), size, kind)
+            windows.withColumns({"size": F.lit(size), "kind": F.lit(kind)}).write.parquet(path)
+            # Read back, the table's true size is known, and Spark broadcasts it only if it is small.
+            tables.append(spark.read.parquet(path))
+            found = _windows(docs, "doc_id", size, kind).withColumnRenamed("place", "at").join(tables[-1], "window")
+            hits = found if hits is None else hits.unionByName(found)
+
+    def wholes() -> DataFrame:
+        """What can be found of each item: its windows' places and the number of words in them."""
+        every = reduce(DataFrame.unionByName, tables).groupBy("item_id", "kind", "size")
+        places = every.agg(F.sort_array(F.collect_set("place")).alias("own_places"))
+        return places.withColumn("own_words", _n_words(_runs(F.col("own_places"), F.col("size"))))
+
+    search(sized, TEMPLATE)
     if hits is None:
         return docs.select("doc_id", F.lit(0).alias("item_id"), F.lit(0.0).alias("found_percent"), F.lit(False).alias("changed")).where("false")
-    hits.select("doc_id", "item_id", "at", "place", "size").write.parquet(f"{work}/hits")
+    covered = wholes().select("item_id", "own_words")
+    search(sized.join(covered, "item_id", "left").where("coalesce(own_words, 0) < words"), VERBATIM)
+    search(halves, SHORTER)
+    hits.select("doc_id", "item_id", "at", "place", "size", "kind").write.parquet(f"{work}/hits")
     hits = spark.read.parquet(f"{work}/hits")
-    totals = [spark.read.parquet(f"{work}/windows-{size}") for (size,) in sized.select("size").distinct().collect()]
-    total = totals[0]
-    for more in totals[1:]:
-        total = total.unionByName(more)
-    total = total.groupBy("item_id").agg(F.count_distinct("place").alias("total"))
 
     # Windows of one copy of an item lie at one distance from the item's own places.
     copies = hits.withColumn("shift", F.col("at") - F.col("place"))
     involved = copies.select("doc_id").distinct()
     raw = docs.join(involved, "doc_id").select("doc_id", words_of(F.col("text")).alias("doc_words"))
     own = items.select("item_id", words_of(F.col("text")).alias("item_words"), words_of(template(F.col("text"))).alias("slots"))
-    spans = copies.groupBy("doc_id", "item_id", "shift").agg(
-        F.count_distinct("place").alias("n"), F.min("place").alias("first"), F.max(F.col("place") + F.col("size")).alias("stop")
-    )
-    whole = spans.join(total, "item_id").join(own, "item_id").join(raw, "doc_id")
+    spans = copies.groupBy("doc_id", "item_id", "kind", "size", "shift").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    spans = spans.select("doc_id", "item_id", "kind", "size", "shift", _runs(F.col("places"), F.col("size")).alias("runs"))
     value = lambda words, i: F.lower(F.regexp_replace(F.get(words, i), r"[.,;:!?]+$", ""))
-    places = F.filter(F.sequence("first", F.col("stop") - 1), lambda i: F.get(F.col("slots"), i).rlike("<[npu]>"))
-    pairs = F.array_distinct(
-        F.transform(places, lambda i: F.struct(value(F.col("item_words"), i).alias("old"), value(F.col("doc_words"), i + F.col("shift")).alias("new")))
+
+    def pairs(run: Column) -> Column:
+        places = F.filter(F.sequence(run["first"], run["stop"] - 1), lambda i: F.get(F.col("slots"), i).rlike("<[npu]>"))
+        both = lambda i: F.struct(value(F.col("item_words"), i).alias("old"), value(F.col("doc_words"), i + F.col("shift")).alias("new"))
+        return F.array_distinct(F.transform(places, both))
+
+    judged = spans.join(own, "item_id").join(raw, "doc_id").select(
+        "doc_id", "item_id", "kind", "size", "shift",
+        F.transform("runs", lambda r: F.struct(r["first"].alias("first"), r["stop"].alias("stop"), pairs(r).alias("pairs"))).alias("runs"),
+    )
+    long = lambda r: r["stop"] - r["first"] >= LONG_RUN_WORDS
+    # Where the copy as a whole is not consistent, a long run of it can still be.
+    sound = F.when(_consistent(F.array_distinct(F.flatten("runs.pairs"))), F.col("runs")).otherwise(
+        F.filter("runs", lambda r: long(r) & _consistent(r["pairs"]))
+    )
+    found = judged.withColumn("runs", sound).where("size(runs) > 0").select(
+        "doc_id", "item_id", "kind", "size",
+        F.when(F.col("kind") == SHORTER, F.col("shift")).alias("copy"),
+        F.transform("runs", lambda r: F.struct(r["first"].alias("first"), r["stop"].alias("stop"))).alias("runs"),
+        F.exists(F.flatten("runs.pairs"), lambda p: p["old"] != p["new"]).alias("changed"),
+    )
+    found = found.groupBy("doc_id", "item_id", "kind", "size", "copy").agg(F.flatten(F.collect_set("runs")).alias("runs"), F.bool_or("changed").alias("changed"))
+    inside = lambda place: F.exists("runs", lambda r: (r["first"] <= place) & (place + F.col("size") <= r["stop"]))
+    of_windows = F.size(F.filter("own_places", inside)) / F.size("own_places")
+    of_words = (_n_words(F.col("runs")) - F.col("size") + 1) / (F.col("own_words") - F.col("size") + 1)
+    percent = found.join(wholes(), ["item_id", "kind", "size"]).select(
+        "doc_id", "item_id", "changed", (100 * F.greatest(of_windows, of_words)).alias("found_percent"), F.exists("runs", long).alias("long")
     )
-    judged = whole.select("doc_id", "item_id", "n", "total", pairs.alias("pairs"))
-    consistent = F.size(F.array_distinct(F.transform("pairs", lambda p: p["old"]))) == F.size("pairs")
-    changed = F.exists("pairs", lambda p: p["old"] != p["new"])
     return (
-        judged.where(consistent)
+        percent.where(f"found_percent >= {MIN_FOUND_PERCENT} OR long")
         .groupBy("doc_id", "item_id")
-        .agg(F.least(F.lit(100.0), 100 * F.sum("n") / F.first("total")).alias("found_percent"), F.bool_or(changed).alias("changed"))
-        .where(f"found_percent >= {MIN_FOUND_PERCENT}")
+        .agg(F.max("found_percent").alias("found_percent"), F.bool_or("changed").alias("changed"))
     )
 
 

@@ -161,6 +161,23 @@ def test_leaks_are_found_with_other_values(spark):
     assert decontamination.leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
+def test_parts_changed_words_and_placeholders_do_not_hide_leaks(spark):
+    long = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(59)]
+    heavy = "Anna has 5 kg, Bert has 7 kg."
+    items = [(1, " ".join(long)), (2, " ".join(long[::-1][:20])), (3, " ".join(long[::2][:11])), (4, heavy)]
+    other = lambda text, at: " ".join("changed" if i == at else w for i, w in enumerate(text.split()))
+    texts = [
+        (1, "Well " + " ".join(long[10:39]) + " and on"),
+        (2, "Well " + other(items[1][1], 10) + " and on"),
+        (3, "Well " + other(items[2][1], 5) + " and on"),
+        (4, f"Well. {heavy} So"),
+        (5, " ".join(long[10:20]) + " is too little, as is Anna has 6 kg, Bert has 7 kg."),
+    ]
+    tables = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.leaks(*tables).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(i, i, False) for i in range(1, 5)}
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     text = (
         "Mail a.b@mail.example.com, call (017) 555-7713, from 97.51.17.173. Card 4111 1111 1111 1111 on 2024-02-29, "
