@@ -89,3 +89,10 @@ def violations(width: int = DEFAULT_WIDTH) -> Column:
             F.lit(name).alias("column_name"), F.lit("out_of_range").alias("problem"),
             F.lit(None).cast("int").alias("length"))))
     return F.array_compact(F.array(*items))
+
+
+def misfit(width: int = DEFAULT_WIDTH) -> Column:
+    """Why the target would reject a staging row (its first such value), or null."""
+    first = F.get(violations(width), F.lit(0))
+    return (F.when(first["problem"] == "too_long", F.concat(F.lit("value too long for column "), first["column_name"]))
+            .when(first["problem"] == "out_of_range", F.concat(F.lit("value out of 32-bit range for column "), first["column_name"])))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import configure, new_workspace
 from ledgerline.sources import tables
-from ledgerline.sources.target import LoaderConfig, adopt_rows
+from ledgerline.sources.target import LoaderConfig
 
 
 def transfers(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,13 +41,12 @@ def loader_over_history(spark: SparkSession, folder: str, purpose: str,
                         width: int = 50) -> LoaderConfig:
     """A new loader whose target starts as the rows of the folder's transfer_history.
 
-    The history table is adopted into the partitioned target layout under a fresh
-    workspace, so the job never writes to the source folder.
+    The history table is the target's base: it is neither copied nor changed, and a
+    load writes only the days that it touches, in a fresh workspace.
     """
     configure(spark)
-    config = LoaderConfig(root=new_workspace(spark, purpose), width=width)
-    adopt_rows(spark, config, history(spark, folder))
-    return config
+    return LoaderConfig(root=new_workspace(spark, purpose), width=width,
+                        base=tables.table_path(folder, "transfer_history"))
 
 
 def scratch_loader(spark: SparkSession, purpose: str, width: int = 50) -> LoaderConfig:

@@ -15,7 +15,8 @@ from ledgerline.plans import common, runs
 from ledgerline.plans.extract import DEFAULT_START
 from ledgerline.plans.extract_queries import (CAP_ORDER_SQL, CONFORMED_COLUMNS_SQL,
                                               REJECTED_BY_TARGET_SQL, UTC_DAY_SQL, VALID_JOINED_SQL)
-from ledgerline.plans.loads import (append_day, bootstrap, read_run_log, reload_lake_object,
+from ledgerline.plans.loads import (ADD_NEW, REPLACE_DAYS, append_day, bootstrap, read_run_log,
+                                    rebuild_from_lake, reload_lake_object, repair_amounts,
                                     run_backfill, run_daily, settled)
 from ledgerline.session import configure
 from ledgerline.sources.target import ensure_target as _ensure_target
@@ -55,6 +56,33 @@ DAILY_LOAD_CAPPED_SQL = _loaded(f"SELECT * FROM ({_day_sql(DEFAULT_LOAD_DAY)}) d
 BACKFILL_LOAD_SQL = _loaded(_range_sql(DEFAULT_START, DEFAULT_END))
 BACKFILL_LOAD_CAPPED_SQL = _loaded(
     f"SELECT * FROM ({_range_sql(DEFAULT_START, DEFAULT_END)}) d {CAP_ORDER_SQL} LIMIT 10")
+_WIDE_REJECTED_SQL = REJECTED_BY_TARGET_SQL.replace("50", "100")
+DAILY_LOAD_WHOLE_DAY_SQL = f"""
+WITH e AS ({_day_sql(DEFAULT_LOAD_DAY)}),
+bad AS (SELECT count(*) AS n FROM e WHERE {REJECTED_BY_TARGET_SQL}),
+b AS (SELECT {CONFORMED_COLUMNS_SQL} FROM e WHERE (SELECT n FROM bad) = 0)
+SELECT * FROM transfer_history WHERE block_timestamp IS NULL OR (SELECT count(*) FROM b) = 0
+   OR CAST(timezone('UTC', block_timestamp) AS DATE) <> DATE '{DEFAULT_LOAD_DAY}'
+UNION ALL SELECT * FROM b
+"""
+BACKFILL_LOAD_INSERT_ONLY_SQL = f"""
+WITH e AS ({_range_sql(DEFAULT_START, DEFAULT_END)}),
+bad AS (SELECT count(*) AS n FROM e WHERE {_WIDE_REJECTED_SQL}),
+b AS (SELECT {CONFORMED_COLUMNS_SQL.replace("50", "100")} FROM e WHERE (SELECT n FROM bad) = 0)
+SELECT * FROM transfer_history
+UNION ALL
+SELECT * FROM b WHERE NOT EXISTS (SELECT 1 FROM transfer_history h WHERE h.block_timestamp = b.block_timestamp)
+"""
+REPAIR_TARGET_AMOUNTS_SQL = f"""
+WITH days AS (SELECT DISTINCT CAST(timezone('UTC', block_timestamp) AS DATE) AS d FROM transfer_history
+              WHERE value = 'value' AND block_timestamp IS NOT NULL),
+e AS (SELECT DISTINCT *, {UTC_DAY_SQL} AS d FROM ({VALID_JOINED_SQL}) j WHERE {UTC_DAY_SQL} IN (SELECT d FROM days)),
+b AS (SELECT {CONFORMED_COLUMNS_SQL.replace("50", "100")} FROM e
+      WHERE d NOT IN (SELECT d FROM e WHERE {_WIDE_REJECTED_SQL}))
+SELECT * FROM transfer_history h
+WHERE h.block_timestamp IS NULL OR NOT EXISTS (SELECT 1 FROM b WHERE b.block_timestamp = h.block_timestamp)
+UNION ALL SELECT * FROM b
+"""
 # Uncapped, the daily step of a bootstrap replaces that day's rows with the same rows.
 BOOTSTRAP_LOAD_SQL = BACKFILL_LOAD_SQL
 APPEND_LOAD_SQL = f"""
@@ -127,6 +155,37 @@ def daily_load_literal_value(spark: SparkSession, sf_dir: str, ds=DEFAULT_LOAD_D
     return _target(spark, config)
 
 
+def daily_load_whole_day(spark: SparkSession, sf_dir: str, ds=DEFAULT_LOAD_DAY, width=50) -> DataFrame:
+    """The daily load that drops all target rows of its day, whatever their time of day."""
+    config = common.loader_over_history(spark, sf_dir, "daily-load-whole-day", width)
+    settled(run_daily(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir), ds,
+                      apply=REPLACE_DAYS))
+    return _target(spark, config)
+
+
+def backfill_load_insert_only(spark: SparkSession, sf_dir: str, start_date=DEFAULT_START, ds=DEFAULT_END,
+                              width=100) -> DataFrame:
+    """The range backfill that only adds rows, of block timestamps that the target lacks."""
+    config = common.loader_over_history(spark, sf_dir, "backfill-insert-only", width)
+    settled(run_backfill(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir),
+                         start_date, ds, apply=ADD_NEW))
+    return _target(spark, config)
+
+
+def repair_target_amounts(spark: SparkSession, sf_dir: str, width=100) -> DataFrame:
+    """Load again, into the stored target, the days that hold the text 'value' for an amount."""
+    config = common.loader_over_history(spark, sf_dir, "repair-amounts", width)
+    settled(*repair_amounts(spark, config, common.transfers(spark, sf_dir), common.tokens(spark, sf_dir)))
+    return _target(spark, config)
+
+
+def rebuild_target_from_lake(spark: SparkSession, sf_dir: str, width=50) -> DataFrame:
+    """The target rebuilt from the lake's object versions alone."""
+    config = common.scratch_loader(spark, "rebuild", width)
+    rebuild_from_lake(spark, config, common.lake_files(spark, sf_dir))
+    return _target(spark, config)
+
+
 def backfill_load_capped(spark: SparkSession, sf_dir: str, start_date=DEFAULT_START,
                          ds=DEFAULT_END, limit=10, width=50) -> DataFrame:
     """The range backfill with a row cap."""
@@ -159,23 +218,23 @@ def ensure_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _target(spark, config)
 
 
-def reload_from_lake(spark: SparkSession, sf_dir: str, file_name="token_transfers_backfill.csv",
-                     width=50) -> DataFrame:
+def reload_from_lake(spark: SparkSession, sf_dir: str, file_name=None, width=50) -> DataFrame:
     """Load the current version of a lake object into the target, without the source.
 
-    The run fails (and the target keeps its rows) when no version exists or the
-    current version holds a malformed record.
+    By default it is the object written last that loads cleanly. The run fails (and
+    the target keeps its rows) when no version exists or the current version holds a
+    malformed record.
     """
     config = common.loader_over_history(spark, sf_dir, "reload-from-lake", width)
-    reload_lake_object(spark, config, common.lake_files(spark, sf_dir), file_name)
+    settled(reload_lake_object(spark, config, common.lake_files(spark, sf_dir), file_name))
     return _target(spark, config)
 
 
 def run_replay(spark: SparkSession, sf_dir: str, width=50) -> DataFrame:
     """Apply the requested runs in order to the target and return the final target."""
     config = common.loader_over_history(spark, sf_dir, "run-replay", width)
-    runs.replay(spark, config, common.load_runs(spark, sf_dir), common.transfers(spark, sf_dir),
-                common.tokens(spark, sf_dir))
+    settled(*runs.replay(spark, config, common.load_runs(spark, sf_dir), common.transfers(spark, sf_dir),
+                         common.tokens(spark, sf_dir)))
     return _target(spark, config)
 
 
@@ -190,6 +249,7 @@ def run_outcomes(spark: SparkSession, sf_dir: str, width=50) -> DataFrame:
     config = common.loader_over_history(spark, sf_dir, "run-outcomes", width)
     results = runs.replay(spark, config, common.load_runs(spark, sf_dir),
                           common.transfers(spark, sf_dir), common.tokens(spark, sf_dir))
+    settled(*results)
     order = {r.run_id: i for i, r in enumerate(results, start=1)}
     log = read_run_log(spark, config)
     steps = spark.createDataFrame(list(order.items()), "run_id string, step int")
@@ -203,8 +263,8 @@ def catch_up_missed_days(spark: SparkSession, sf_dir: str, width=50) -> DataFram
     config = common.loader_over_history(spark, sf_dir, "catch-up", width)
     requests = common.load_runs(spark, sf_dir)
     t, k = common.transfers(spark, sf_dir), common.tokens(spark, sf_dir)
-    runs.replay(spark, config, requests, t, k)
-    runs.catch_up(spark, config, requests, t, k)
+    settled(*runs.replay(spark, config, requests, t, k))
+    settled(*runs.catch_up(spark, config, requests, t, k))
     return _target(spark, config)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import as_date
 from ledgerline.plans.extract import DEFAULT_START, extract_day, extract_range
 from ledgerline.plans.loads import (RunResult, bootstrap, failed, record_run, run_backfill,
-                                    run_daily)
+                                    run_daily, run_days)
 from ledgerline.sources.target import LoaderConfig
 
 
@@ -70,10 +70,28 @@ def apply_request(spark: SparkSession, config: LoaderConfig, request, transfers:
 
 def replay(spark: SparkSession, config: LoaderConfig, load_runs: DataFrame, transfers: DataFrame,
            tokens: DataFrame) -> list[RunResult]:
-    """Apply the requests in order of requested_at, then run_id; a failed run changes nothing."""
+    """Apply the requests in order of requested_at, then run_id; a failed run changes nothing.
+
+    Uncapped daily runs that follow one another, each for another day, do not affect
+    each other and are loaded in one job.
+    """
     results: list[RunResult] = []
+    together: dict[dt.date, int] = {}
+
+    def load_together() -> None:
+        results.extend(run_days(spark, config, transfers, tokens, together, dict(together)))
+        together.clear()
+
     for request in ordered_requests(load_runs):
-        results.extend(apply_request(spark, config, request, transfers, tokens))
+        p = RunParams.from_request(request)
+        alone = p.kind != "daily" or p.query_limit is not None
+        if alone or p.ds in together:
+            load_together()
+        if alone:
+            results.extend(apply_request(spark, config, p, transfers, tokens))
+        else:
+            together[p.ds] = p.request_id
+    load_together()
     return results
 
 
@@ -97,9 +115,8 @@ def missed_days(load_runs: DataFrame) -> DataFrame:
 
 def catch_up(spark: SparkSession, config: LoaderConfig, load_runs: DataFrame, transfers: DataFrame,
              tokens: DataFrame) -> list[RunResult]:
-    """Load every missed day, oldest first, each as an uncapped daily run."""
-    days = [r["missed_date"] for r in missed_days(load_runs).orderBy("missed_date").collect()]
-    return [run_daily(spark, config, transfers, tokens, d) for d in days]
+    """Load every missed day as an uncapped daily run, all in one job."""
+    return run_days(spark, config, transfers, tokens, [r["missed_date"] for r in missed_days(load_runs).collect()])
 
 
 def last_staging(load_runs: DataFrame, transfers: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -59,6 +59,17 @@ class Storage:
             return []
         return sorted(str(s.getPath().toString()) for s in fs.listStatus(path) if s.isDirectory())
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a pattern with ``*``."""
+        path, fs = self._path(pattern)
+        return [str(s.getPath().toString()) for s in fs.globStatus(path) or []]
+
+    def rename(self, uri: str, name: str) -> None:
+        """Give a file its final name, which must be free; readers see it whole or not at all."""
+        path, fs = self._path(uri)
+        if not fs.rename(path, self._path(name)[0]):
+            raise OSError(f"cannot rename {uri} to {name}")
+
     def delete_own(self, uri: str) -> None:
         """Remove a folder this run created itself (never a caller's path)."""
         path, fs = self._path(uri)

@@ -16,8 +16,10 @@ Two readers share one record format (see :mod:`ledgerline.functions.csvtext`):
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,9 +28,8 @@ from ledgerline.functions.csvtext import (RECORD_FIELDS, csv_record, ship_splitt
 from ledgerline.schemas import STAGING_COLUMNS, STAGING_TEXT
 
 OBJECT_PREFIX = "token_transfers_"
-# Lake objects are folders ``object=<name>`` under the lake root, so one write can
-# produce several objects at once (one partition each).
-OBJECT_COLUMN = "object"
+# Objects of a partitioned table that are exported at the same time.
+EXPORTS_AT_ONCE = 8
 
 
 def object_name(label: str) -> str:
@@ -36,7 +37,7 @@ def object_name(label: str) -> str:
 
 
 def object_path(lake: str, label: str) -> str:
-    return f"{lake.rstrip('/')}/{OBJECT_COLUMN}={object_name(label)}"
+    return f"{lake.rstrip('/')}/{object_name(label)}"
 
 
 def export_csv(df: DataFrame, lake: str, label: str, max_records_per_file: int = 1_000_000) -> str:
@@ -56,22 +57,17 @@ def export_csv(df: DataFrame, lake: str, label: str, max_records_per_file: int =
     return path
 
 
-def export_labelled(df: DataFrame, lake: str, label: Column,
-                    max_records_per_file: int = 1_000_000) -> None:
-    """Write staging rows as several lake objects in one job, one per value of ``label``.
+def export_days(rows: DataFrame, lake: str, days: list, column: str) -> None:
+    """Export a table stored in folders by day as one lake object for each of the days.
 
-    A dynamic partition overwrite replaces exactly the objects that receive rows
-    and leaves every other object untouched.
+    Each object is its own small write, which reads only its day's folder; several
+    run at once, so that the executors stay busy.
     """
-    name = F.concat(F.lit(OBJECT_PREFIX), label, F.lit(".csv"))
-    (df.select(csv_record().alias("value"), name.alias(OBJECT_COLUMN))
-       .hint("rebalance", OBJECT_COLUMN)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .option("lineSep", "\n")
-       .option("maxRecordsPerFile", max_records_per_file)
-       .partitionBy(OBJECT_COLUMN)
-       .text(lake))
+    with ThreadPoolExecutor(EXPORTS_AT_ONCE) as pool:
+        jobs = [pool.submit(inheritable_thread_target(rows.sparkSession)(export_csv),
+                            rows.where(F.col(column) == F.lit(day)), lake, day.isoformat()) for day in days]
+        for job in jobs:
+            job.result()
 
 
 def _csv_reader(spark: SparkSession, schema: T.StructType):
@@ -148,9 +144,12 @@ def accepted_records(lake_files: DataFrame | None = None, records: DataFrame | N
             .select("file_id", *STAGING_COLUMNS))
 
 
-def audit_bodies(lake_files: DataFrame) -> DataFrame:
-    """Per object version: accepted, record count when accepted, first bad record."""
-    status = _body_status(parse_bodies(lake_files))
+def audit_bodies(lake_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Per object version: accepted, record count when accepted, first bad record.
+
+    ``records`` may be the already-parsed records, as in :func:`accepted_records`.
+    """
+    status = _body_status(parse_bodies(lake_files) if records is None else records)
     files = lake_files.select("file_id", "file_name")
     j = files.join(status, "file_id", "left")
     accepted = F.col("first_bad_record").isNull()

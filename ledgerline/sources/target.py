@@ -11,6 +11,12 @@ in with a dynamic partition overwrite. Swapping is not atomic across
 partitions: a stage stays until its swap has succeeded, and the next write to
 the table finishes any stage an interrupted run left ready, so a retry reaches
 the same table as one clean run.
+
+A loader can take over an existing table of any layout as its *base*. Nothing of it
+is copied or changed: a day is read from the base until a load rewrites that day,
+and from then on from the day's own partition. Appended rows lie beside the base: a
+partition with an ``_ADDED`` mark adds to its day instead of standing for it, and
+loses the mark when a replace rewrites it.
 """
 
 from __future__ import annotations
@@ -20,29 +26,35 @@ import json
 import time
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import utc_date
+from ledgerline.functions.dates import on_days, utc_date
 from ledgerline.functions.reuse import per_context
 from ledgerline.operators.replace import DEFAULT_KEYS, retained
-from ledgerline.schemas import PARTITION_COLUMN, STORED_TARGET, TARGET_COLUMNS
+from ledgerline.schemas import PARTITION_COLUMN, STORED_TARGET, TARGET, TARGET_COLUMNS
 from ledgerline.sources.fs import Storage
 
 READY = "_READY"
 APPLIED = "_APPLIED"
+ADDED = "_ADDED"
 
 
 @dataclass(frozen=True)
 class LoaderConfig:
-    """Where one loader keeps its target, lake, staging table and run log."""
+    """Where one loader keeps its target, lake, staging table and run log.
+
+    ``base`` names an existing Parquet table with the target's columns, whose rows
+    the target starts with.
+    """
 
     root: str
     namespace: str = "crypto_eth"
     table: str = "token_transfers"
     width: int = 50
+    base: str | None = None
 
     @property
     def namespace_path(self) -> str:
@@ -120,12 +132,12 @@ def read_partitions(spark: SparkSession, path: str, days: list,
 def ensure_target(spark: SparkSession, config: LoaderConfig) -> bool:
     """Create the namespace and an empty target if absent; never alter an existing one.
 
-    Returns True when the table was created.
+    Returns True when the table was created. A target with a base exists already.
     """
     st = Storage(spark)
-    st.mkdirs(config.namespace_path)
-    if st.exists(config.target_path):
+    if config.base or st.exists(config.target_path):
         return False
+    st.mkdirs(config.namespace_path)
     empty = spark.createDataFrame([], STORED_TARGET)
     empty.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(config.target_path)
     return True
@@ -138,13 +150,68 @@ def adopt_rows(spark: SparkSession, config: LoaderConfig, rows: DataFrame) -> No
         .partitionBy(PARTITION_COLUMN).parquet(config.target_path))
 
 
+def create_target(spark: SparkSession, config: LoaderConfig, rows: DataFrame, run_id: str) -> None:
+    """Create the target with all its rows at once: it exists only when they are all written."""
+    st, stage = Storage(spark), f"{config.namespace_path}/_new/{run_id}"
+    try:
+        adopt_rows(spark, replace(config, namespace=f"{config.namespace}/_new", table=run_id), rows)
+        st.rename(stage, config.target_path)
+    except Exception:
+        st.delete_own(stage)
+        raise
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_TARGET).parquet(path)
 
 
+def day_of(partition: str) -> dt.date | None:
+    value = partition.split("=", 1)[1]
+    return None if value == DEFAULT_PARTITION_DIR else dt.date.fromisoformat(value)
+
+
+def written_days(spark: SparkSession, config: LoaderConfig) -> tuple[list, list]:
+    """Days with a partition: those that it holds whole, and those that it adds to. None is the undated one."""
+    marked = {p.rsplit("/", 2)[-2] for p in Storage(spark).find(f"{config.target_path}/{PARTITION_COLUMN}=*/{ADDED}")}
+    whole, added = [], []
+    for path in Storage(spark).list_dirs(config.target_path):
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith(f"{PARTITION_COLUMN}="):
+            (added if name in marked else whole).append(day_of(name))
+    return whole, added
+
+
+def in_days(days: list) -> Column:
+    """Whether block_timestamp lies on one of the days; never null. None stands for a null timestamp."""
+    ts, dated = F.col("block_timestamp"), [d for d in days if d is not None]
+    found = ts.isNotNull() & on_days("block_timestamp", dated) if dated else F.lit(False)
+    return found | ts.isNull() if None in days else found
+
+
+def read_base(spark: SparkSession, config: LoaderConfig) -> DataFrame:
+    return spark.read.schema(TARGET).parquet(config.base)
+
+
 def read_target(spark: SparkSession, config: LoaderConfig) -> DataFrame:
     """The target's 13 columns."""
-    return read_stored(spark, config.target_path).select(*TARGET_COLUMNS)
+    if not config.base:
+        return read_stored(spark, config.target_path).select(*TARGET_COLUMNS)
+    whole, added = written_days(spark, config)
+    rows = read_base(spark, config).where(~in_days(whole)) if whole else read_base(spark, config)
+    if whole or added:
+        rows = rows.unionByName(read_stored(spark, config.target_path).select(*TARGET_COLUMNS))
+    return rows
+
+
+def read_days(spark: SparkSession, config: LoaderConfig, days: list) -> DataFrame:
+    """The target's rows of some days, with their partition column; reads no other days."""
+    rows = read_partitions(spark, config.target_path, days)
+    if config.base:
+        whole, _ = written_days(spark, config)
+        unwritten = [d for d in days if d not in whole]
+        if unwritten:
+            rows = rows.unionByName(with_partition(read_base(spark, config).where(in_days(unwritten))))
+    return rows
 
 
 def _swap_in(spark: SparkSession, config: LoaderConfig, stage: str) -> None:
@@ -154,17 +221,21 @@ def _swap_in(spark: SparkSession, config: LoaderConfig, stage: str) -> None:
 
 
 def finish_pending(spark: SparkSession, config: LoaderConfig) -> list[str]:
-    """Swap in every stage an interrupted run left ready; returns the stages finished."""
+    """Apply every stage an interrupted run left ready; returns the stages finished.
+
+    They are marked as applied and stay on disk: a run removes only what it made itself.
+    """
     st = Storage(spark)
     done = []
     for stage in st.list_dirs(config.pending_path):
         if st.exists(f"{stage}/{READY}") and not st.exists(f"{stage}/{APPLIED}"):
-            _swap_in(spark, config, stage)
+            (_move_in if st.exists(f"{stage}/added") else _swap_in)(spark, config, stage)
             st.write_text(f"{stage}/{APPLIED}", "")
-            log = f"{config.runs_path}/{stage.rstrip('/').rsplit('/', 1)[-1]}.json"
-            if st.exists(log):  # the run has now succeeded after all
-                record = json.loads(st.read_text(log)) | {"status": "succeeded", "error": None}
-                st.write_text(log, json.dumps(record) + "\n")
+            for run in json.loads(st.read_text(f"{stage}/{READY}"))["runs"]:
+                log = f"{config.runs_path}/{run}.json"
+                if st.exists(log):  # the run has now succeeded after all
+                    record = json.loads(st.read_text(log)) | {"status": "succeeded", "error": None}
+                    st.write_text(log, json.dumps(record) + "\n")
             done.append(stage)
     return done
 
@@ -175,15 +246,60 @@ def is_pending(spark: SparkSession, config: LoaderConfig, run_id: str) -> bool:
     return st.exists(f"{stage}/{READY}") and not st.exists(f"{stage}/{APPLIED}")
 
 
-def append(spark: SparkSession, config: LoaderConfig, batch: DataFrame) -> None:
-    """Add rows without removing or merging anything; existing files stay untouched.
+def _move_in(spark: SparkSession, config: LoaderConfig, stage: str) -> None:
+    """Move a stage's added files into the partitions of their days.
 
-    A replace that an interrupted run left staged is finished first, so that
-    finishing it later cannot overwrite the rows appended now.
+    Every file has a name of its own and is moved whole, so a move that stopped
+    part-way goes on where it stopped.
+    """
+    st = Storage(spark)
+    whole, _ = written_days(spark, config) if config.base else ([], [])
+    for folder in st.list_dirs(f"{stage}/added"):
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        place = f"{config.target_path}/{name}"
+        if config.base and day_of(name) not in whole:
+            st.write_text(f"{place}/{ADDED}", "")
+        st.mkdirs(place)
+        for file in st.find(f"{folder}/part-*"):
+            st.rename(file, f"{place}/{file.rsplit('/', 1)[-1]}")
+
+
+def add_rows(spark: SparkSession, config: LoaderConfig, batch: DataFrame, new_only: bool = False,
+             run_id: str | None = None, expected_rows: int | None = None) -> int:
+    """Add a batch to the target without removing or rewriting anything; returns the rows added.
+
+    With ``new_only``, rows of a block timestamp that the target holds already are
+    left out, so a second run adds nothing. The rows are staged first: a value that
+    does not fit raises before the target changes, and if adding them stops
+    half-way, the next write to the target adds the rest.
     """
+    st, run_id = Storage(spark), run_id or new_run_id("append")
+    stage = f"{config.pending_path}/{run_id}"
     finish_pending(spark, config)
-    (clustered(with_partition(batch)).write.mode("append")
-        .partitionBy(PARTITION_COLUMN).parquet(config.target_path))
+    try:
+        rows = with_partition(batch)
+        if new_only:
+            rows.write.parquet(f"{stage}/batch")
+            rows = read_stored(spark, f"{stage}/batch")
+            count, days = rows.count(), [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
+            rows = retained(rows, read_days(spark, config, days))
+        clustered(rows).write.partitionBy(PARTITION_COLUMN).parquet(f"{stage}/added")
+        added = read_stored(spark, f"{stage}/added").count()
+        count = count if new_only else added
+        if expected_rows is not None and count != expected_rows:
+            raise BatchCountMismatch(f"batch holds {count} rows, {expected_rows} were exported")
+        st.write_text(f"{stage}/{READY}", json.dumps({"runs": [run_id]}))
+    except Exception:
+        st.delete_own(stage)
+        raise
+    _move_in(spark, config, stage)
+    st.delete_own(stage)
+    return added
+
+
+def append(spark: SparkSession, config: LoaderConfig, batch: DataFrame) -> int:
+    """Add rows without removing or merging anything; existing files stay untouched."""
+    return add_rows(spark, config, batch)
 
 
 class BatchCountMismatch(RuntimeError):
@@ -192,8 +308,8 @@ class BatchCountMismatch(RuntimeError):
 
 def stage_replace(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
                   keys: Sequence[str] = DEFAULT_KEYS, whole_days: bool = False,
-                  run_id: str | None = None,
-                  expected_rows: int | None = None) -> tuple[str | None, int]:
+                  run_id: str | None = None, expected_rows: int | None = None,
+                  runs: Sequence[str] = ()) -> tuple[str | None, int]:
     """Stage the new content of every partition a replace of ``batch`` touches.
 
     Returns ``(stage, batch_rows)``; the stage is None for an empty batch, which
@@ -202,6 +318,7 @@ def stage_replace(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
     batch's days are read: with the default key (the exact block_timestamp) the
     key determines the partition, so this pruning is exact. With
     ``expected_rows``, a batch of any other size fails before the target changes.
+    ``runs`` are the logged runs that the replace completes, if it serves several.
     """
     if not whole_days and PARTITION_COLUMN not in keys and "block_timestamp" not in keys:
         raise ValueError("replace keys must determine the block_date partition")
@@ -227,12 +344,12 @@ def stage_replace(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
             return None, 0
         days = sorted(stats["days"]) + ([None] if stats["undated"] else [])
         staged_batch = read_stored(spark, f"{stage}/batch")
-        current = read_partitions(spark, config.target_path, days)
+        current = read_days(spark, config, days)
         kept = current.where(F.col(PARTITION_COLUMN).isNull()) if whole_days else retained(current, staged_batch, keys)
         clustered(kept.unionByName(staged_batch)).write.mode("overwrite") \
             .partitionBy(PARTITION_COLUMN).parquet(f"{stage}/data")
         st.write_text(f"{stage}/{READY}", json.dumps(
-            {"days": [None if d is None else d.isoformat() for d in days],
+            {"runs": list(runs) or [run_id], "days": [None if d is None else d.isoformat() for d in days],
              "written_at": dt.datetime.now(dt.timezone.utc).isoformat()}))
     except Exception:
         st.delete_own(stage)
@@ -248,14 +365,15 @@ def swap_in(spark: SparkSession, config: LoaderConfig, stage: str) -> None:
 
 def replace_into(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
                  keys: Sequence[str] = DEFAULT_KEYS, whole_days: bool = False,
-                 run_id: str | None = None, expected_rows: int | None = None) -> int:
+                 run_id: str | None = None, expected_rows: int | None = None,
+                 runs: Sequence[str] = ()) -> int:
     """Persist a replace of ``batch`` into the target; returns the batch row count.
 
     Target rows whose key occurs in the batch go (all rows of a touched day with
     ``whole_days``), the batch is added, other partitions stay untouched. A stage
     whose swap fails stays ready, and the next write to the target finishes it.
     """
-    stage, rows = stage_replace(spark, config, batch, keys, whole_days, run_id, expected_rows)
+    stage, rows = stage_replace(spark, config, batch, keys, whole_days, run_id, expected_rows, runs)
     if stage is not None:
         swap_in(spark, config, stage)
     return rows
@@ -266,7 +384,10 @@ def register_in_catalog(spark: SparkSession, config: LoaderConfig) -> str:
 
     Creates the database and an external Parquet table over the target's location
     only when missing, then picks up partitions written since. Returns the name.
+    A target with a base lies in two places, which no single table definition covers.
     """
+    if config.base:
+        raise ValueError("a target with a base table cannot be registered; adopt its rows first")
     name = f"{config.namespace}.{config.table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {config.namespace} LOCATION '{config.namespace_path}'")
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED_TARGET.fields)

@@ -13,12 +13,14 @@ from pyspark.sql import types as T
 from ledgerline.plans import common
 from ledgerline.plans.audit_queries import INVALID_TRANSFERS_QUARANTINE_SQL
 from ledgerline.plans.extract_queries import CONFORMED_COLUMNS_SQL, FITS_TARGET_SQL, VALID_JOINED_SQL
+from ledgerline.plans.loads import completed, run_full_backfill
 from ledgerline.schemas import FEED
 from ledgerline.session import configure
 from ledgerline.sources.fs import Storage
 from ledgerline.sources.target import read_target
 from ledgerline.streaming.feed import late_days, split_blocks as _split_blocks
-from ledgerline.streaming.incremental import run_incremental
+from ledgerline.streaming.incremental import run_incremental, run_landing
+from ledgerline.streaming.landed import merge_landed, read_landed
 from ledgerline.streaming.quarantine import run_feed_quarantine
 
 FEED_LATE_DAYS_SQL = """
@@ -40,6 +42,9 @@ WHERE h.block_timestamp IS NULL
    OR NOT EXISTS (SELECT 1 FROM b WHERE b.block_timestamp = h.block_timestamp)
 UNION ALL SELECT * FROM b
 """
+BACKFILL_THEN_STREAM_SQL = INCREMENTAL_LOAD_SQL.replace("FROM transfer_feed tt", """FROM (
+  SELECT * FROM token_transfers UNION ALL BY NAME SELECT * EXCLUDE (landed_at) FROM transfer_feed) tt""").replace("50", "100")
+COMPACT_LANDED_FEED_SQL = "SELECT * FROM transfer_feed"
 SPLIT_BLOCKS_SQL = """
 SELECT block_timestamp, count(DISTINCT landed_at) AS landings, count(*) AS row_count,
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
@@ -79,6 +84,29 @@ def incremental_load_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     return incremental_load(spark, sf_dir, width=100)
 
 
+def backfill_then_stream(spark: SparkSession, sf_dir: str, width=100) -> DataFrame:
+    """Bulk backfill of the batch table, then the streaming load, into one target.
+
+    A block with rows in both sources keeps the rows of both.
+    """
+    config = common.loader_over_history(spark, sf_dir, "backfill-then-stream", width)
+    transfers, tokens = common.transfers(spark, sf_dir), common.tokens(spark, sf_dir)
+    completed(run_full_backfill(spark, config, transfers, tokens))
+    folder, pattern = feed_source(spark, sf_dir)
+    run_incremental(spark, config, folder, tokens, f"{config.root}/checkpoints/incremental",
+                    file_pattern=pattern, backfilled=transfers)
+    return read_target(spark, config)
+
+
+def compact_landed_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land the feed, a few files at a time, and merge each day's files into few."""
+    config = common.scratch_loader(spark, "landed-feed")
+    folder, pattern = feed_source(spark, sf_dir)
+    batches = run_landing(spark, config, folder, f"{config.root}/checkpoints/landing", file_pattern=pattern)
+    merge_landed(spark, config, own_batches=batches)
+    return read_landed(spark, config)
+
+
 def feed_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Landed rows that cannot reach the target, with reasons, as the stream wrote them."""
     config = common.scratch_loader(spark, "feed-quarantine")

@@ -12,7 +12,7 @@ from ledgerline.plans.extract_queries import (CAP_ORDER_SQL, CONFORMED_COLUMNS_S
                                               REJECTED_BY_TARGET_SQL, UTC_DAY_SQL, VALID_JOINED_SQL)
 from ledgerline.plans.loads import append_day, read_run_log, run_backfill, run_daily
 from ledgerline.sources.fs import Storage
-from ledgerline.sources.target import LoaderConfig, ensure_target, read_stored, read_target
+from ledgerline.sources.target import LoaderConfig, ensure_target, read_target
 from ledgerline.session import new_workspace
 from tests.conftest import bag, duck, norm, spark_bag
 
@@ -28,14 +28,13 @@ def sources(spark, folder):
 def test_daily_load_twice_equals_once_and_leaves_other_days(spark, sf001):
     config = fresh(spark, sf001)
     t, k = sources(spark, sf001)
-    before = read_stored(spark, config.target_path).where(F.col("block_date") != "2024-04-08")
-    before_other = spark_bag(before.drop("block_date"))
+    other = "block_timestamp IS NULL OR to_date(block_timestamp) != '2024-04-08'"
+    before_other = spark_bag(read_target(spark, config).where(other))
     assert run_daily(spark, config, t, k, "2024-04-08").ok
     once = spark_bag(read_target(spark, config))
     assert run_daily(spark, config, t, k, "2024-04-08").ok
     assert spark_bag(read_target(spark, config)) == once
-    after = read_stored(spark, config.target_path).where(F.col("block_date") != "2024-04-08")
-    assert spark_bag(after.drop("block_date")) == before_other
+    assert spark_bag(read_target(spark, config).where(other)) == before_other
     assert Storage(spark).list_dirs(config.pending_path) == []
 
 
