@@ -11,11 +11,17 @@ from ledgerline.plans.extract_queries import DAILY_EXTRACT_SQL
 from ledgerline.session import configure
 from ledgerline.sources.lake import (accepted_records, audit_bodies, current_versions, export_csv,
                                      load_csv, parse_bodies)
+from ledgerline.sources.versions import StoredVersions
 
 DEFAULT_DAY = "2024-04-15"
 
 # The lake object read back equals the day's extract.
 CSV_LAKE_EXPORT_SQL = DAILY_EXTRACT_SQL
+LAKE_RETENTION_SQL = """
+SELECT arg_max(file_id, (written_at, file_id)) AS file_id, file_name, max(written_at) AS written_at,
+       arg_max(body, (written_at, file_id)) AS body
+FROM lake_files GROUP BY file_name
+"""
 LAKE_CURRENT_FILES_SQL = """
 SELECT file_name, arg_max(file_id, (written_at, file_id)) AS file_id, max(written_at) AS written_at
 FROM lake_files GROUP BY file_name
@@ -56,3 +62,12 @@ def lake_current_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current version of each lake object name."""
     configure(spark)
     return current_versions(common.lake_files(spark, sf_dir))
+
+
+def lake_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store every object version, remove the superseded ones and return the lake that is left."""
+    config = common.scratch_loader(spark, "lake-retention")
+    stored = StoredVersions(spark, f"{config.lake}/versions")
+    stored.store(common.lake_files(spark, sf_dir))
+    stored.retain_current()
+    return stored.read()

@@ -10,6 +10,7 @@ from ledgerline import schemas
 from ledgerline.plans import common, load_queries, loads
 from ledgerline.session import new_workspace
 from ledgerline.sources.target import LoaderConfig, read_target
+from ledgerline.sources.versions import StoredVersions
 from tests.conftest import spark_bag
 
 UTC = dt.timezone.utc
@@ -84,3 +85,19 @@ def test_the_newest_sound_object_is_reloaded(spark, sf001):
     assert sum((spark_bag(read_target(spark, config)) - before).values()) == 1
     assert not loads.reload_lake_object(spark, config, lake(spark, BODIES), "missing.csv").ok
     assert spark_bag(load_queries.reload_from_lake(spark, sf001)) != spark_bag(common.history(spark, sf001))
+
+
+def test_retention_keeps_current_versions_and_touches_no_other(spark):
+    path = new_workspace(spark, "test-retention")
+    files = lake(spark, BODIES)
+    first, later = StoredVersions(spark, path), StoredVersions(spark, path)
+    first.store(files.where("file_id < 2"))
+    later.store(files.where("file_id >= 2"))
+    # Current are b.csv (1), c.csv (4), a.csv (5) and d.csv (6).
+    assert later.retain_current() == ([2, 3], [0])
+    assert sorted(r.file_id for r in later.read().collect()) == [0, 1, 4, 5, 6]
+    assert first.retain_current() == ([0], [])
+    assert first.retain_current() == ([], [])
+    kept = {r.file_id: r.body for r in first.read().collect()}
+    assert kept == {i: BODIES[i][1] for i in (1, 4, 5, 6)}
+    assert StoredVersions(spark, f"{path}/none").retain_current() == ([], [])
