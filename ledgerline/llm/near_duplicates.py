@@ -8,19 +8,22 @@ Pairs that share a bucket are confirmed on their full sets of shingles.
 
 Documents with equal sets are one node from the start. Buckets are not expanded into all
 their pairs. First, rounds join up the groups of copies: each document is compared with the
-one that stands for most of its buckets, then with the nearest of another group. Then the signatures of bucket members that are still
-in different groups are compared within tasks, large buckets block by block, and only pairs
-within the distance of FARTHEST leave them. Further symbols, which enter no bucket, make that
+one that stands for most of its buckets, then with the nearest of another group. Then the
+signatures of bucket members that are still in different groups are compared within tasks,
+large buckets block by block. Members within the distance of FARTHEST of another one meet
+again with their full sets, and only links that join up further groups leave the task: one
+less than there are groups at most. Further symbols, which enter no bucket, make the
 distance precise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +49,9 @@ FARTHEST = 141
 #: Members of a large bucket that are held together, on average; two blocks meet at once.
 BLOCK_MEMBERS = 256
 
+CELL_COLUMNS = ["cell", "block", "other", "component", "size", "slot", "node", "signature"]
+CELL_SCHEMA = "cell long, block long, other long, component long, size long, slot int, node long, signature binary"
+
 _RANDOM = np.random.default_rng(20240501)
 _FACTORS = _RANDOM.integers(0, 1 << 32, SYMBOLS + FURTHER, np.uint32) | np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, SYMBOLS + FURTHER, np.uint32)
@@ -133,16 +139,14 @@ def _first_shared(different: np.ndarray) -> np.ndarray:
     return np.where(shared.any(axis=1), first * CHUNK_SYMBOLS + left_out, -1)
 
 
-def near_pairs(rows: pa.RecordBatch, nearest: bool) -> pa.RecordBatch:
+def _met(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The pairs of near signatures in each cell, a run of rows; each from its first shared bucket only.
 
-    With `nearest`, each row's nearest partner only.
+    Yields arrays of row, other row and distance.
     """
-    names = ("cell", "block", "other", "component", "size", "slot", "node")
-    cell, block, other, component, size, slot, node = (rows[name].to_numpy() for name in names)
+    cell, block, other, component, size, slot = (rows[name].to_numpy() for name in CELL_COLUMNS[:6])
     chunked, further = symbols(rows["signature"])
-    found, left, step = [np.empty((0, 3), np.int64)], np.arange(len(cell)), 1
-    least, partner = np.full(len(cell), FARTHEST + 1), np.arange(len(cell))
+    left, step = np.arange(len(cell)), 1
     while len(left):
         # Rows of one cell lie together: each round compares rows that are one step further apart.
         left = left[left + step < len(cell)]
@@ -158,31 +162,74 @@ def near_pairs(rows: pa.RecordBatch, nearest: bool) -> pa.RecordBatch:
         both = further[a] ^ further[b]
         distance = distance + (both > 15).sum(axis=1) + ((both & 15) > 0).sum(axis=1)
         near = distance <= FARTHEST
-        a, b, distance = a[near], b[near], distance[near]
-        if nearest:
-            for one, its in ((a, b), (b, a)):
-                nearer = distance < least[one]
-                least[one[nearer]], partner[one[nearer]] = distance[nearer], its[nearer]
-        else:
-            found.append(np.stack([node[a], node[b], distance], axis=1))
+        yield a[near], b[near], distance[near]
         step += 1
-    if nearest:
-        met = np.flatnonzero(least <= FARTHEST)
-        found.append(np.stack([node[met], node[partner[met]], least[met]], axis=1))
-    return pa.RecordBatch.from_arrays([pa.array(column) for column in np.concatenate(found).T], ["a", "b", "distance"])
 
 
-def _near(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.RecordBatch]:
-    """Compare whole cells; the last cell of a batch waits for the rest of its rows."""
+def _pairs(a: np.ndarray, b: np.ndarray, distance: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (a, b, distance)], ["a", "b", "distance"])
+
+
+def nearest_partners(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Each row's nearest partner in its cell, if it has one."""
+    node = rows["node"].to_numpy()
+    least, partner = np.full(len(node), FARTHEST + 1), np.arange(len(node))
+    for a, b, distance in _met(rows):
+        for one, its in ((a, b), (b, a)):
+            nearer = distance < least[one]
+            least[one[nearer]], partner[one[nearer]] = distance[nearer], its[nearer]
+    met = np.flatnonzero(least <= FARTHEST)
+    return _pairs(node[met], node[partner[met]], least[met])
+
+
+def rows_with_partners(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows that are near to another one of their cell."""
+    found = np.zeros(rows.num_rows, bool)
+    for a, b, _ in _met(rows):
+        found[a] = found[b] = True
+    return rows.filter(pa.array(found))
+
+
+def links_of_cells(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Links, confirmed on the full sets, that join up all groups of a cell which any link joins.
+
+    A cell of n groups gives n - 1 links at most: a pair whose groups are joined already
+    needs no comparison.
+    """
+    cell, component, node = (rows[name].to_numpy() for name in ("cell", "component", "node"))
+    values, ends = rows["shingles"].flatten().to_numpy(), np.cumsum(pc.list_value_length(rows["shingles"]).to_numpy())
+    sets, joined, found = np.split(values, ends[:-1]), {}, []
+
+    def group(row: int) -> tuple[int, int]:
+        name = (cell[row], component[row])
+        while (above := joined.get(name, name)) != name:
+            joined[name] = joined.get(above, above)
+            name = above
+        return name
+
+    pairs = np.concatenate([np.empty((0, 3), np.int64), *(np.stack(met, axis=1) for met in _met(rows))])
+    for a, b, distance in pairs[np.argsort(pairs[:, 2], kind="stable")].tolist():
+        one, other = group(a), group(b)
+        if one != other:
+            common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            if common * 100 >= SIMILAR_PERCENT * (len(sets[a]) + len(sets[b]) - common):
+                joined[one] = other
+                found.append((node[a], node[b], distance))
+    return _pairs(*np.array(found, np.int64).reshape(-1, 3).T)
+
+
+def _by_cell(batches: Iterator[pa.RecordBatch], of: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply `of` to whole cells; the last cell of a batch waits for the rest of its rows."""
     held = None
     for batch in batches:
         rows = batch if held is None else pa.concat_batches([held, batch])
         cells = rows["cell"].to_numpy()
         last = int(np.searchsorted(cells, cells[-1])) if len(cells) else 0
-        yield near_pairs(rows.slice(0, last), nearest)
+        if last:
+            yield of(rows.slice(0, last))
         held = rows.slice(last)
-    if held is not None:
-        yield near_pairs(held, nearest)
+    if held is not None and held.num_rows:
+        yield of(held)
 
 
 class _Workspace:
@@ -263,8 +310,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         # Another round pays while a tenth of the pairs that are apart joins up.
         last = possible <= waiting or (turn > 1 and possible > 0.9 * before)
-        pairs = _near_pairs(apart, nodes, nearest=not last) if last or turn else _likely_pairs(apart)
-        links = work.written(links.unionByName(_confirmed(pairs, sets)))
+        if last:
+            found = _links(work.written(_cells(apart, nodes).mapInArrow(partial(_by_cell, of=rows_with_partners), CELL_SCHEMA)), sets)
+        else:
+            found = _confirmed(_nearest_pairs(apart, nodes) if turn else _likely_pairs(apart), sets)
+        links = work.written(links.unionByName(found))
         if last:
             break
         groups, before, turn = components(links, work), possible, turn + 1
@@ -306,10 +356,8 @@ def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
 
 
-def _near_pairs(apart: DataFrame, nodes: DataFrame, nearest: bool) -> DataFrame:
-    """All pairs of near signatures that share a bucket and are in different groups.
-
-    With `nearest`, each document with its nearest partner only.
+def _cells(apart: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The members of each bucket with their signatures, dealt into cells that lie together.
 
     A large bucket is dealt into blocks, and each two blocks meet in a cell of their own,
     so that no task holds more than two blocks of one bucket.
@@ -319,12 +367,27 @@ def _near_pairs(apart: DataFrame, nodes: DataFrame, nearest: bool) -> DataFrame:
     signed = dealt.join(nodes.select("node", "size", "signature"), ["node", "size"])
     meeting = signed.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
     cell = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
-    columns = [cell.alias("cell"), "block", "other", "component", "size", "slot", "node", "signature"]
-    cells = meeting.select(*columns).repartition("cell").sortWithinPartitions("cell")
-    near = cells.mapInArrow(partial(_near, nearest=nearest), "a long, b long, distance long")
-    if nearest:
-        near = near.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"))
-    return _ordered(near, "a", "b")
+    return _together(meeting.withColumn("cell", cell).select(*CELL_COLUMNS))
+
+
+def _together(rows: DataFrame) -> DataFrame:
+    return rows.repartition("cell").sortWithinPartitions("cell")
+
+
+def _nearest_pairs(apart: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each document with its nearest partner of another group that shares a bucket with it."""
+    near = _cells(apart, nodes).mapInArrow(partial(_by_cell, of=nearest_partners), "a long, b long, distance long")
+    return _ordered(near.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b")), "a", "b")
+
+
+def _links(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join up all groups which any link within a cell joins.
+
+    The rows of cells are those near to another one. Their full sets meet in the cell, so
+    that what leaves it grows with its rows and not with its pairs.
+    """
+    full = _together(rows.join(sets, "node").select(*CELL_COLUMNS, "shingles"))
+    return _ordered(full.mapInArrow(partial(_by_cell, of=links_of_cells), "a long, b long, distance long"), "a", "b")
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
