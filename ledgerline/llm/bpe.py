@@ -95,7 +95,11 @@ def _split(special: list[str], buckets: int) -> Callable[[Iterator[pa.RecordBatc
             block, distinct = blocks.new_block(), distinct.take(pa.array(order))
             ids = table["doc_id"].combine_chunks()
             known = ids.is_valid().to_numpy(zero_copy_only=False)
-            content = [ids.fill_null(0).to_numpy(), known.astype(np.int8), np.array(counts), place[tokens]]
+            # Numbered by how often they occur, words take little more than a byte each.
+            often = np.argsort(-np.bincount(tokens, minlength=len(place)), kind="stable")
+            rank = np.empty_like(often)
+            rank[often] = np.arange(len(often))
+            content = [ids.fill_null(0).to_numpy(), known.astype(np.int8), np.array(counts), rank[tokens], place[often]]
             rows = [("documents", block, -1, [blocks.pack(np.asarray(x)) for x in content])]
             for bucket, span in blocks.runs(held[order]):
                 asked = pa.concat_arrays([distinct[span.start : span.stop]])
@@ -139,7 +143,8 @@ def _encode(tokenizer: str) -> Callable[[pa.Table], pa.Table]:
 
 def _join(pieces: pa.Array) -> Callable[[pa.Table], pa.Table]:
     def join(table: pa.Table) -> pa.Table:
-        ((ids, known, counts, tokens),) = (map(blocks.unpack, p) for p in blocks.sorted_rows(table, "documents"))
+        ((ids, known, counts, ranks, places),) = (map(blocks.unpack, p) for p in blocks.sorted_rows(table, "documents"))
+        tokens = places[ranks]
         answers = [[blocks.unpack(x) for x in p] for p in blocks.sorted_rows(table, "ids")]
         lengths, values = (np.concatenate([a[i] for a in answers] or [np.zeros(0, int)]) for i in (0, 1))
         values = pa.array(values, pa.int32())
