@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -141,11 +142,11 @@ def _encode(tokenizer: str) -> Callable[[pa.Table], pa.Table]:
     return encode
 
 
-def _join(pieces: pa.Array) -> Callable[[pa.Table], pa.Table]:
-    def join(table: pa.Table) -> pa.Table:
+def _join(pieces: pa.Array) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def join(table: pa.Table, found: pa.Table) -> pa.Table:
         ((ids, known, counts, ranks, places),) = (map(blocks.unpack, p) for p in blocks.sorted_rows(table, "documents"))
         tokens = places[ranks]
-        answers = [[blocks.unpack(x) for x in p] for p in blocks.sorted_rows(table, "ids")]
+        answers = [[blocks.unpack(x) for x in p] for p in blocks.sorted_rows(found, "ids")]
         lengths, values = (np.concatenate([a[i] for a in answers] or [np.zeros(0, int)]) for i in (0, 1))
         values = pa.array(values, pa.int32())
         by_word = pa.ListArray.from_arrays(pa.array(_offsets(lengths)), values)
@@ -178,14 +179,28 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     special = [token["content"] for token in json.loads(tokenizer)["added_tokens"]]
     work = new_workspace(spark, "bpe")
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    split = blocks.write(source.mapInArrow(_split(special, blocks.bucket_count(spark)), blocks.MESSAGE), f"{work}/split")
-    answers = blocks.write(blocks.by_bucket(split("words"), _encode(tokenizer)), f"{work}/ids")
-    together = split("documents").unionByName(answers("ids"))
-    return together.groupBy("block").applyInArrow(
+    split = _written_by_block(source.mapInArrow(_split(special, blocks.bucket_count(spark)), blocks.MESSAGE), f"{work}/split")
+    answers = blocks.by_bucket(split.where("part = 'words'"), _encode(tokenizer))
+    documents = split.where("part = 'documents'").groupBy("block")
+    return documents.cogroup(answers.groupBy("block")).applyInArrow(
         _join(piece_table(tokenizer)), "doc_id long, ids array<int>, decoded string"
     )
 
 
+def _written_by_block(messages: DataFrame, path: str) -> DataFrame:
+    """Write messages in buckets by block, so that the answers come to them and they are not shuffled.
+
+    Only a table can say that it lies in buckets. It leaves the catalog at once; its files stay.
+    """
+    spark, name = messages.sparkSession, f"bpe_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = messages.write.format("parquet").bucketBy(buckets, "block").option("compression", "uncompressed")
+    writer.option("path", path).saveAsTable(name)
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return written
+
+
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded text of every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
