@@ -1,6 +1,6 @@
 """Line-first text cleaning with Spark's own functions.
 
-Each line is judged alone: by its punctuation, as navigation, and as boilerplate.
+Each line is judged by its punctuation, as navigation, and as boilerplate.
 Lines that fail are removed. A document is rejected if it is too short or repetitive
 to begin with, or if cleaning takes too much of it.
 """
@@ -24,28 +24,30 @@ ODD_MARKS = "#*$%&|<>{}[]\\~^=_!"
 #: Marks between the entries of menus and breadcrumbs.
 SEPARATORS = "|»›•·"
 MENU_ENTRY_CHARS = 25
-#: Phrases of notices, which stand in lines of their own.
+#: A line that is such an entry, next to others, belongs to a menu with one entry a line.
+MENU_ENTRY = r"^\p{Lu}[\p{L}\p{N}&'’-]*(?: [\p{L}\p{N}&'’-]+){0,2}\s*$"
+MENU_ENTRIES = 3
+#: Notices in lower case. A line goes if they fill at least half of it, so that prose may hold the same words.
 NOTICES = (
-    "all rights reserved",
-    "licensed under",
-    "privacy policy",
-    "terms of use",
-    "terms of service",
-    "cookies",
-    "enable javascript",
-    "skip to content",
-    "skip to main content",
-    "subscribe to our",
-    "sign up for our",
-    "powered by",
-    "share this",
-    "copyright ©",
-    "copyright (c)",
+    r"all rights reserved",
+    r"(?:copyright )?(?:©|\(c\))[^.!?]*",
+    r"copyright \d{4}[^.!?]*",
+    r"(?:this \w+ is )?(?:licensed|released|distributed) under (?:[^ ]+ ){0,6}(?:licen[sc]e|cc[- ]by[^ ]*)(?:,? (?:version )?[\d.]+)?",
+    r"privacy policy",
+    r"terms of (?:use|service)",
+    r"(?:we use|this (?:web)?site uses|accept(?: all)?) cookies(?: (?:to|for) [^.!?]*)?",
+    r"(?:please )?enable javascript(?: (?:to|in) [^.!?]*)?",
+    r"skip to (?:main )?content",
+    r"(?:subscribe to|sign up for) our [^.!?]*",
+    r"powered by",
+    r"share this(?: (?:article|page|post|story))?",
 )
 NOTICE_CHARS = 300
-#: A line of this many characters without any sentence mark is a list of words, not prose.
-SENTENCE_MARKS = ".,;:!?…。、؟।"
+#: A line of this many characters without any sentence mark is a list of words, not prose ...
+SENTENCE_MARKS = ".,;:!?…。、？！؟،।།။។።։"
 UNPUNCTUATED_CHARS = 400
+#: ... unless its script has no such marks.
+UNMARKED_SCRIPTS = r"[\p{IsThai}\p{IsLao}]"
 
 #: Bits of a window's sort key that hold its position.
 _PLACE_BITS = 28
@@ -69,17 +71,29 @@ def word_characters(text: Column) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line is text of the document. Empty lines pass."""
+    """Whether a line is text of the document, judged by itself. Empty lines pass."""
     length, separators = F.length(line), count_of(line, SEPARATORS)
     marks = count_of(line, ODD_MARKS)
     unusual = (marks > 2) & (marks * 10 > length)
-    unpunctuated = (length > UNPUNCTUATED_CHARS) & (count_of(line, SENTENCE_MARKS) == 0)
+    unpunctuated = (length > UNPUNCTUATED_CHARS) & (count_of(line, SENTENCE_MARKS) == 0) & ~line.rlike(UNMARKED_SCRIPTS)
     menu = (separators > 2) & (separators * MENU_ENTRY_CHARS > length)
-    said = lambda low: reduce(Column.__or__, (F.contains(low, F.lit(notice)) for notice in NOTICES))
-    notice = (length <= NOTICE_CHARS) & let(F.lower(line), said)
+    others = F.regexp_replace(F.lower(line), "|".join(NOTICES), "")
+    notice = (length > 0) & (length <= NOTICE_CHARS) & (2 * F.length(others) <= length)
     return ~(unusual | menu | notice | unpunctuated)
 
 
+def text_lines(lines: Column) -> Column:
+    """The lines that are text: those that pass alone and are not in a run of menu entries."""
+    entry = lambda line: (F.length(line) <= MENU_ENTRY_CHARS) & line.rlike(MENU_ENTRY)
+
+    def in_run(entries: Column, i: Column) -> Column:
+        at = lambda k: F.coalesce(F.get(entries, i + k), F.lit(False))
+        starts = range(1 - MENU_ENTRIES, 1)
+        return reduce(Column.__or__, (reduce(Column.__and__, (at(k + j) for j in range(MENU_ENTRIES))) for k in starts))
+
+    return let(F.transform(lines, entry), lambda entries: F.filter(lines, lambda line, i: ~in_run(entries, i) & line_passes(line)))
+
+
 def _repeated(values: Column, key: Callable[[Column], Column]) -> Column:
     """Of ascending values, those whose key equals a neighbour's."""
     same = lambda x, y: F.coalesce(key(x) == key(y), F.lit(False))
@@ -121,7 +135,7 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def of_lines(lines: Column, whole: Column) -> Column:
         full = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-        passed = F.array_join(F.filter(lines, line_passes), "\n")
+        passed = F.array_join(text_lines(lines), "\n")
         numbers = let(
             words_of(whole),
             lambda words: F.struct(F.size(words).alias("words"), repeated_words(words).alias("repeated")),

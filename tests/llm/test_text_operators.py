@@ -112,6 +112,32 @@ def test_menus_and_notices_go_and_prose_stays(spark):
     assert not found[2].kept
 
 
+def test_lines_go_only_for_what_fills_them(spark):
+    stay = [
+        "Grandmother baked cookies for the whole village.",
+        "The ship was powered by two engines.",
+        "I want to share this story with you.",
+        "The court read the privacy policy and found that it kept every promise.",
+        "ภาษาไทยเขียนโดยไม่มีเครื่องหมาย" * 20,
+        "Two Short Titles",
+        "Of One Text",
+        "",
+    ]
+    go = [
+        "Home",
+        "About us",
+        "Login",
+        "Powered by WordPress",
+        "Share this article:",
+        "© 2024 Example Ltd. All rights reserved.",
+        "Licensed under the Apache License, Version 2.0.",
+        "We use cookies to improve your visit.",
+        "word " * 100,
+    ]
+    rows = spark.createDataFrame([("\n".join(stay + go),), ("\n".join(go),), (None,), ("",)], "text string")
+    assert [r.cleaned for r in quality.judged(rows).collect()] == ["\n".join(stay), "", "", ""]
+
+
 @pytest.mark.parametrize("block_members", [near_duplicates.BLOCK_MEMBERS, 3])
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, docs, monkeypatch, block_members):
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block_members)
