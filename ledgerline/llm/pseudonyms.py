@@ -3,7 +3,7 @@
 Numbers, dates and addresses are found by pattern and validated. Each is then replaced
 by another valid value of the same format, by a keyed permutation (a Feistel network)
 of all values of that format. Equal values get equal pseudonyms in every document, and
-whoever has the key can compute the originals.
+whoever has the key can compute the originals. Numbers that fail their check stay.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import secrets
 import string
 from collections.abc import Callable, Iterator
 from datetime import date
@@ -20,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-#: Session setting that holds the secret key, and the key used where it is unset.
+#: Session setting that holds the secret key.
 KEY_SETTING = "ledgerline.pseudonym.key"
-DEFAULT_KEY = "not a secret"
+#: Longer texts are permuted in pieces of this many characters.
+PIECE_CHARS = 32
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 
@@ -53,7 +55,19 @@ def permuted(value: int, size: int, key: bytes, back: bool = False) -> int:
 
 
 def respelt(text: str, key: bytes, back: bool = False) -> str:
-    """Permute the letters and digits of a text among all texts with the same kinds of characters."""
+    """Permute the letters and digits of a text among all texts with the same kinds of characters.
+
+    Each piece of a long text has a key made of all text before it.
+    """
+    out = []
+    for start in range(0, len(text), PIECE_CHARS):
+        piece = text[start : start + PIECE_CHARS]
+        out.append(_respelt_piece(piece, key, back))
+        key = hashlib.blake2b((out[-1] if back else piece).encode(), key=key, digest_size=32).digest()
+    return "".join(out)
+
+
+def _respelt_piece(text: str, key: bytes, back: bool) -> str:
     kinds = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
     alphabets = [next((kind for kind in kinds if c in kind), c) for c in text]
     value, size = 0, 1
@@ -80,23 +94,33 @@ def luhn(digits: str) -> int:
     return -sum(sum(divmod(d, 10)) for d in doubled) % 10
 
 
+def _card_end(text: str) -> int | None:
+    """Where the first groups of digits that make a valid card number end."""
+    for gap in re.finditer(r"[ -]|$", text):
+        digits = "".join(filter(str.isdigit, text[: gap.start()]))
+        if 13 <= len(digits) <= 19 and luhn(digits[:-1]) == int(digits[-1]):
+            return gap.start()
+    return None
+
+
 def card(text: str, key: bytes, back: bool = False) -> str | None:
-    digits = "".join(filter(str.isdigit, text))
-    if not 13 <= len(digits) <= 19:
+    """Digits behind a valid number stay."""
+    end = _card_end(text)
+    if end is None:
         return None
-    if luhn(digits[:-1]) != int(digits[-1]):
-        # A long number without a valid check digit may still be an account: it stays invalid.
-        off = (int(digits[-1]) - luhn(digits[:-1])) % 10
+    digits = "".join(filter(str.isdigit, text[:end]))
+    while True:
         body = respelt(digits[:-1], key, back)
-        return _digits(text, body + str((luhn(body) + off) % 10))
-    body = respelt(digits[:-1], key, back)
-    return _digits(text, body + str(luhn(body)))
+        digits = body + str(luhn(body))
+        new = _digits(text[:end], digits) + text[end:]
+        if _card_end(new) == end:
+            return new
 
 
 def iban(text: str, key: bytes, back: bool = False) -> str | None:
     plain = text.replace(" ", "")
     number = lambda s: int("".join(str(int(c, 36)) for c in s))
-    if number(plain[4:] + plain[:4]) % 97 != 1:
+    if not 2 <= int(plain[2:4]) <= 98 or number(plain[4:] + plain[:4]) % 97 != 1:
         return None
     body = respelt(plain[4:], key, back)
     new = iter(plain[:2] + f"{98 - number(body + plain[:2] + '00') % 97:02d}" + body)
@@ -108,9 +132,17 @@ def phone(text: str, key: bytes, back: bool = False) -> str | None:
     return _digits(text, respelt(digits, key, back)) if 7 <= len(digits) <= 15 else None
 
 
+def social(text: str, key: bytes, back: bool = False) -> str:
+    """The new number is one that can be issued, as the old one is."""
+    text = respelt(text, key, back)
+    while not re.fullmatch(SOCIAL, text):
+        text = respelt(text, key, back)
+    return text
+
+
 def address(text: str, key: bytes, back: bool = False) -> str | None:
     parts = list(map(int, text.split(".")))
-    if max(parts) > 255:
+    if max(parts) > 255 or ".".join(map(str, parts)) != text:
         return None
     return ".".join(map(str, permuted(int.from_bytes(bytes(parts), "big"), 1 << 32, key, back).to_bytes(4, "big")))
 
@@ -139,29 +171,43 @@ def day(order: str) -> Callable[..., str | None]:
     return change
 
 
+SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}"
 #: Kinds of personal data with their patterns, in the order in which they are tried.
 KINDS: dict[str, tuple[str, Callable[..., str | None]]] = {
-    "mail": (r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", mail),
-    "secret": (r"(?<=[\"'])[0-9A-Za-z_/+-]{32,}(?=[\"'])", respelt),
+    "mail": (r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", mail),
+    "secret": (r"(?<=[\"'])[0-9A-Za-z_/+-]{32,}+(?=[\"'])", respelt),
     "iban": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", iban),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", address),
     "date_ymd": (r"(?<![\d-])\d{4}([-/.])\d{2}\1\d{2}(?![\d-])", day("ymd")),
     "date_dmy": (r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?![\d])", day("dmy")),
     "date_mdy": (r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])", day("mdy")),
-    "card": (r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])", card),
-    "social": (r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])", phone),
+    "card": (r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])", card),
+    "social": (rf"(?<![\w+-]){SOCIAL}(?![\w-])", social),
     "phone": (r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<![\w.-])\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d(?:[ .-]?\d){7,13}(?!\w)", phone),
 }
 
 
+def _spans(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Where the pattern of this kind is found. Of mail addresses it gives the part from the at sign on."""
+    last = 0
+    for match in _COMPILED[kind][0].finditer(text):
+        start, end = match.span()
+        if kind == "mail":
+            while start > last and (text[start - 1].isalnum() or text[start - 1] in "_.%+-"):
+                start -= 1
+            if start == match.start():
+                continue
+        yield start, end
+        last = end
+
+
 def pseudonymised(text: str, key: bytes, back: bool = False) -> tuple[str, dict[str, int]]:
     """The text with all values replaced, and how many there were of each kind."""
     found: list[tuple[int, int, str, str]] = []
     taken = bytearray(len(text))
-    for kind, (pattern, change) in _COMPILED.items():
-        for match in pattern.finditer(text):
-            start, end = match.span()
-            if any(taken[start:end]) or (new := change(match[0], key, back)) is None:
+    for kind, (_, change) in _COMPILED.items():
+        for start, end in _spans(kind, text):
+            if any(taken[start:end]) or (new := change(text[start:end], key, back)) is None:
                 continue
             taken[start:end] = b"\1" * (end - start)
             found.append((start, end, new, kind))
@@ -173,7 +219,7 @@ def pseudonymised(text: str, key: bytes, back: bool = False) -> tuple[str, dict[
     return "".join([*out, text[at:]]), counts
 
 
-_COMPILED = {kind: (re.compile(pattern, re.ASCII if kind != "mail" else 0), change) for kind, (pattern, change) in KINDS.items()}
+_COMPILED = {kind: (re.compile(pattern, re.ASCII), change) for kind, (pattern, change) in KINDS.items()}
 
 
 def with_pseudonyms(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -208,7 +254,10 @@ _LIKELY = re.compile(r"[0-9]|@|[A-Za-z_/+-]{32}")
 
 
 def session_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, DEFAULT_KEY)
+    """The session's secret key. Where none is set, one is drawn and set for the rest of the session."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def document_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -222,6 +222,35 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     assert {r.doc.text for r in found if r.doc.found > 2} == {None, "plain"}
 
 
+def test_only_valid_values_change_and_all_can_be_undone():
+    import random
+
+    choice, key = random.Random(3), b"key"
+    digits = lambda n: "".join(choice.choices("0123456789", k=n))
+    for _ in range(400):  # made-up numbers
+        body = digits(choice.choice([12, 15, 18]))
+        number = body + str(pseudonyms.luhn(body))
+        social = f"{choice.randint(1, 665):03d}-{choice.randint(1, 99):02d}-{choice.randint(1, 9999):04d}"
+        grouped = " ".join(number[i : i + 4] for i in range(0, len(number), 4))
+        token = "".join(choice.choices("abcXYZ019_/", k=choice.choice([32, 33, 90])))
+        for value in (number, grouped + " 12", social, f"'{token}'", f"é.{digits(3)}@a-b.example.org"):
+            new, counts = pseudonyms.pseudonymised(value, key)
+            assert sum(counts.values()) == 1 and len(new) == len(value)
+            assert pseudonyms.pseudonymised(new, key, back=True)[0] == value
+    for text in ("at 1700000000000 ms", "4111 1111 1111 1112", "000-12-3456", "01.2.3.4", "@example.com"):
+        assert pseudonyms.pseudonymised(text, key) == (text, {})
+
+
+def test_pseudonyms_of_very_long_words_take_linear_time():
+    import time
+
+    start, token = time.monotonic(), "a1" * 100_000
+    for text in (token, f"'{token}'", f"{token}@example.com", "a@" * 100_000, "'" * 200_000 + "1"):
+        new, _ = pseudonyms.pseudonymised(text, b"key")
+        assert pseudonyms.pseudonymised(new, b"key", back=True)[0] == text
+    assert time.monotonic() - start < 60
+
+
 def test_encoding_equals_the_tokenizers_library(docs):
     from tokenizers import Tokenizer
 
