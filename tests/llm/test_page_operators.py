@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import time
 from collections import Counter
 
 from ledgerline.llm import page_text, warc
@@ -45,8 +46,24 @@ def test_only_the_article_is_left():
     html = """<html><head><title>T</title><script>"</p>"</script></head><body><nav><a>Menu</a></nav><header>Top</header>
     <div class="ad">Buy</div><article><h1>A &amp; B</h1><p>One <b>two<br>three<p>Four<div class="comments"><p>Mine</p></div>
     </article><aside>Side</aside><form>Form</form><footer>&copy; Foot</footer>"""
-    assert [text for text, _ in page_text.page_blocks(html)] == ["A & B", "One two three", "Four"]
-    assert page_text.page_blocks("") == []
+    assert page_text.page_blocks(html) == ([("A & B", True), ("One two three", True), ("Four", True)], [])
+    assert page_text.page_blocks("") == ([], [])
+
+
+def test_parts_of_an_article_stay_unless_their_whole_name_says_otherwise():
+    parts = {"related-work": 1, "share-price": 1, "related-articles": 0, "comments": 0, "wide ad": 0, "share-buttons": 0, "navy": 1}
+    html = "".join(f"<div class='{name}'><h2 id=menu>{name}</h2></div>" for name in parts)
+    for tag in ("article", "main"):
+        blocks, _ = page_text.page_blocks(f"<body><{tag}>{html}</{tag}></body>")
+        assert [text for text, _ in blocks] == [name for name, stays in parts.items() if stays]
+
+
+def test_broken_and_deep_pages_take_linear_time():
+    start = time.monotonic()
+    for part in ("a <b ", "<p x='", '<p x="y', "<script ", "<!x ", "<!--", "<div>x", "</div>", "<div><p>x</div>", "= ", "<p class=", "<title>"):
+        blocks, subtrees = page_text.page_blocks(part * (1_000_000 // len(part)))
+        page_text.text_without(blocks, [(first, last) for _, first, last in subtrees])
+    assert time.monotonic() - start < 60
 
 
 def test_subtrees_that_recur_on_a_host_are_deleted(spark):
@@ -62,3 +79,11 @@ def test_text_outside_an_article_stays_unless_it_recurs(spark):
     pages = [(i, f"http://h.com/{i}", html % (i, i)) for i in range(20)]
     found = page_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Card {i}\nMain text {i}" for i in range(20)}
+
+
+def test_templates_in_the_main_part_are_counted(spark):
+    html = "<body><main><div><p>Our best</p><p>Follow us</p></div><header><h1>Title %d</h1></header><p>Text %d</p></main></body>"
+    pages = [(i, f"http://h.com/{i}", html % (i, i)) for i in range(20)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.main_texts(table).collect()} == {i: f"Title {i}\nText {i}" for i in range(20)}
+    assert page_text.main_texts(table.limit(0)).count() == 0
