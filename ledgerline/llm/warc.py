@@ -7,10 +7,12 @@ uncompressed archives for the next version line, and reports the bytes in betwee
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +23,31 @@ from ledgerline.session import new_workspace
 #: Shorter payloads are always stored, since a reference to them would save nothing.
 MIN_SHARED_BYTES = 100
 PIECE_BYTES = 8192
+#: An archive is read by one task, so it holds at most this many records.
+ARCHIVE_RECORDS = 5000
+#: Digests by other algorithms are not checked.
+DIGESTS = ("md5", "sha1", "sha256")
 VERSION = b"WARC/1.1\r\n"
 MEMBER = b"\x1f\x8b\x08"
-_NEXT = re.compile(re.escape(MEMBER) + b"|WARC/1\\.[01]\r\n")
+_NEXT_RECORD = re.compile(b"WARC/1\\.[01]\r\n")
+_NEXT = re.compile(re.escape(MEMBER) + b"|" + _NEXT_RECORD.pattern)
 RECORD = (
     "archive string, start long, stop long, problem string, page_id long, url string, record_type string, "
     "refers_to long, payload_digest string, payload_bytes long, payload binary"
 )
 
 
-def record(page_id: int | None, url: str | None, digest: str, size: int, refers_to: int | None, payload: bytes) -> bytes:
+def now() -> str:
+    return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+def record(
+    page_id: int | None, url: str | None, digest: str, size: int, refers_to: int | None, payload: bytes, date: str | None = None
+) -> bytes:
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Date": date or now(),
         "WARC-Target-URI": re.sub(r"\s", "%20", url or ""),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Payload-Length": str(size),
@@ -45,17 +59,6 @@ def record(page_id: int | None, url: str | None, digest: str, size: int, refers_
     return VERSION + lines.encode() + b"\r\n" + payload + b"\r\n\r\n"
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for row in batch.to_pylist():
-            payload = row["html"] if row["refers_to"] is None else b""
-            body = record(row["page_id"], row["url"], row["digest"], row["size"], row["refers_to"], payload)
-            packer = zlib.compressobj(6, wbits=31)
-            out.append(packer.compress(body) + packer.flush())
-        yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["member"])
-
-
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write every row of pages (page_id, url, html) as one record.
 
@@ -63,14 +66,36 @@ def write_archives(pages: DataFrame, path: str) -> None:
     stored and the others refer to it. Null html is an empty payload. Rows that share the
     smallest page_id are all stored. Zero bytes, which gzip readers skip, part the members.
     """
+    date = now()
+
+    def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                payload = row["html"] if row["refers_to"] is None else b""
+                body = record(row["page_id"], row["url"], row["digest"], row["size"], row["refers_to"], payload, date)
+                packer = zlib.compressobj(6, wbits=31)
+                out.append(packer.compress(body) + packer.flush())
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["member"])
+
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"))
     rows = rows.withColumns({"digest": F.sha2("html", 256), "size": F.octet_length("html").cast("long")})
     copies = rows.where(f"size >= {MIN_SHARED_BYTES}").groupBy("digest")
     copies = copies.agg(F.min("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
     refers_to = F.when(F.col("page_id").eqNullSafe(F.col("stored")), None).otherwise(F.col("stored"))
-    members = rows.join(copies, "digest", "left").withColumn("refers_to", refers_to).mapInArrow(_members, "member binary")
-    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
+    members = rows.join(copies, "digest", "left").withColumn("refers_to", refers_to).mapInArrow(members_of, "member binary")
+    lines = members.select(F.col("member").cast("string")).write
+    lines.option("lineSep", "\0").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
+
+
+def _sound(data: bytes, digest: str) -> bool:
+    """Whether the data have this digest, written as algorithm:value in hex or base 32."""
+    algorithm, _, value = digest.partition(":")
+    if algorithm.lower() not in DIGESTS:
+        return True
+    found = hashlib.new(algorithm.lower(), data).digest()
+    return value.lower() == found.hex() or value.upper() == base64.b32encode(found).decode()
 
 
 def _parsed(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
@@ -84,9 +109,9 @@ def _parsed(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
     payload = data[blank + 4 : stop]
     if data[stop : stop + 4] != b"\r\n\r\n":
         raise ValueError("wrong length")
-    stored = headers.get("WARC-Type") != "revisit"
-    digest = headers.get("WARC-Payload-Digest", "").removeprefix("sha256:")
-    if stored and digest and hashlib.sha256(payload).hexdigest() != digest:
+    # The payload of a revisit is elsewhere; that of an HTTP message is only part of the record.
+    whole = headers.get("WARC-Type") != "revisit" and not headers.get("Content-Type", "").startswith("application/http")
+    if not _sound(payload, headers.get("WARC-Block-Digest", "")) or whole and not _sound(payload, headers.get("WARC-Payload-Digest", "")):
         raise ValueError("wrong digest")
     return headers, payload, stop + 4
 
@@ -102,41 +127,51 @@ def _unpacked(data: bytes, at: int) -> tuple[bytes, int]:
     return b"".join(parts), min(at, len(data)) - len(reader.unused_data)
 
 
-def salvaged(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
-    """(start, stop, problem, headers, payload) of each record and of each quarantined gap."""
+def salvaged(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
+    """(start, stop, problem, headers, payload) of each record and of each quarantined gap.
+
+    All records and gaps of one gzip member have the member's start and stop. With packed
+    false, the data hold no gzip members.
+    """
     at, gap, problem = 0, None, ""
     while at < len(data):
         if data[at] in b"\0" and gap is None:
             at += 1
             continue
         try:
-            if data.startswith(MEMBER, at):
+            if packed and data.startswith(MEMBER, at):
                 body, stop = _unpacked(data, at)
-                headers, payload, _ = _parsed(body)
+                found = ((at, stop, *rest) for _, _, *rest in salvaged(body, packed=False))
             else:
                 headers, payload, stop = _parsed(data, at)
+                found = [(at, stop, None, headers, payload)]
         except (ValueError, zlib.error) as error:
             if gap is None:
                 gap, problem = at, str(error)
-            found = _NEXT.search(data, at + 1)
-            at = found.start() if found else len(data)
+            following = (_NEXT if packed else _NEXT_RECORD).search(data, at + 1)
+            at = following.start() if following else len(data)
             continue
         if gap is not None:
             yield gap, at, problem, {}, b""
             gap = None
-        yield at, stop, None, headers, payload
+        yield from found
         at = stop
     if gap is not None:
         yield gap, len(data), problem, {}, b""
 
 
-def _number(text: str) -> int | None:
-    found = re.search(r"\d+", text)
-    return int(found[0]) if found else None
+def _page(text: str) -> int | None:
+    """The page_id in a record's name; records of other writers have none."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", text)
+    return int(found[1]) if found else None
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives under path, and a row with `problem` for every damaged gap."""
+    """All records of the archives under path, and a row with `problem` for every damaged gap.
+
+    Repeated records stay. What a record does not state is null; so is everything but the
+    place and the problem of a gap. A payload's digest has no prefix if it is by SHA-256.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,8 +179,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 rows, size = [], 0
                 for start, stop, problem, headers, payload in salvaged(data):
                     digest = headers.get("WARC-Payload-Digest", "").removeprefix("sha256:") or None
-                    page, refers = (_number(headers.get(h, "")) for h in ("WARC-Record-ID", "WARC-Refers-To"))
-                    length = _number(headers.get("Payload-Length", headers.get("Content-Length", "")))
+                    page, refers = (_page(headers.get(h, "")) for h in ("WARC-Record-ID", "WARC-Refers-To"))
+                    stated = headers.get("Payload-Length", "")
+                    length = int(stated) if stated.isdigit() else None if problem else len(payload)
                     kind = headers.get("WARC-Type")
                     url = headers.get("WARC-Target-URI")
                     rows.append((name, start, stop, problem, page, url, kind, refers, digest, length, payload))

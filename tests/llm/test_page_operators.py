@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import time
@@ -11,7 +12,7 @@ from ledgerline.llm import page_text, warc
 from ledgerline.session import new_workspace
 
 LONG = "<p>" + "a page " * 40 + "é</p>"
-PAGES = [(3, "http://h/3", LONG), (1, "http://h/1", LONG), (2, "u r\nl", "short"), (4, None, "short"), (5, "x", None), (1, "again", LONG)]
+PAGES = [(3, "http://h/3", LONG), (1, "http://h/1", LONG), (2, "u r\nl", "short"), (4, None, "short"), (5, "x", None), (1, "again", LONG), (-7, "x", "y")]
 
 
 def test_archives_round_trip(spark):
@@ -42,6 +43,26 @@ def test_damaged_records_are_skipped_and_reported():
     assert list(warc.salvaged(b"")) == []
 
 
+def test_archives_of_other_writers_are_read_whole():
+    """The records are made up; their digests are of the usual kind."""
+    digest = lambda data: "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+    def other(name, block, *headers):
+        lines = ["WARC/1.0", "WARC-Type: response", f"WARC-Record-ID: {name}", *headers, f"Content-Length: {len(block)}"]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\n\r\nbody"
+    records = [
+        other("a", b"one", f"WARC-Payload-Digest: {digest(b'one')}"),
+        other("b", b"two", f"WARC-Payload-Digest: {digest(b'2')}"),
+        other("c", http, "Content-Type: application/http", f"WARC-Payload-Digest: {digest(b'body')}", f"WARC-Block-Digest: {digest(http)}"),
+        other("d", b"four", "WARC-Payload-Digest: blake3:unknown"),
+    ]
+    for data in (b"".join(records), gzip.compress(b"".join(records)), b"".join(map(gzip.compress, records))):
+        found = [(problem, headers.get("WARC-Record-ID")) for _, _, problem, headers, _ in warc.salvaged(data)]
+        assert found == [(None, "a"), ("wrong digest", None), (None, "c"), (None, "d")]
+
+
 def test_only_the_article_is_left():
     html = """<html><head><title>T</title><script>"</p>"</script></head><body><nav><a>Menu</a></nav><header>Top</header>
     <div class="ad">Buy</div><article><h1>A &amp; B</h1><p>One <b>two<br>three<p>Four<div class="comments"><p>Mine</p></div>
