@@ -55,3 +55,16 @@ def total_text(groups: Column) -> Column:
 
 def difference(groups: Column, less: Column) -> Column:
     return F.zip_with(groups, less, lambda a, b: a - b)
+
+
+def digit_groups(amount: Column, times: int = 1) -> Column:
+    """A single amount in the groups of :func:`sum_groups`, times a small whole number."""
+    padded = F.lpad(amount, DIGITS, "0")
+    starts = range(DIGITS - GROUP_DIGITS + 1, 0, -GROUP_DIGITS)
+    return F.array(*[F.substring(padded, start, GROUP_DIGITS).cast("long") * times for start in starts])
+
+
+def sign(groups: Column) -> Column:
+    """-1, 0 or 1 as the total of the groups is negative, zero or positive."""
+    total = _settled(groups)
+    return F.when(total["carry"] < 0, -1).when((total["carry"] > 0) | total["digits"].rlike("[1-9]"), 1).otherwise(0)

@@ -19,3 +19,9 @@ def token_volume_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The amount that moved of each token on each day."""
     configure(spark)
     return holdings.volume_by_day(common.transfers(spark, sf_dir), common.tokens(spark, sf_dir))
+
+
+def token_holders_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many wallets hold each token at the end of each day, and how many came and went."""
+    configure(spark)
+    return holdings.holders_by_day(common.transfers(spark, sf_dir), common.tokens(spark, sf_dir))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.amounts import amount_sums, difference, sum_groups, total_text
-from ledgerline.operators.holdings import ZERO_ADDRESS, holder_balances, volume_by_day, whole_decimals
+from ledgerline.functions.dates import utc_date
+from ledgerline.operators.holdings import ZERO_ADDRESS, counted_transfers, holder_balances, holders_by_day, volume_by_day, whole_decimals
 from ledgerline.plans import common
 
 UTC = dt.timezone.utc
@@ -88,3 +89,45 @@ def test_balances_and_volumes_of_the_source_tables(spark, sf01):
     for r in volume_by_day(t, k).collect():
         by_token[r.token_address][r.decimals] += int(r.raw_amount)
     assert {token: set(sums.values()) for token, sums in by_token.items()} == {token: {total} for token, total in totals.items()}
+
+
+def expected_holders(rows):
+    """Holders, gained and lost by token and day, from (token, source, receiver, amount, day) rows."""
+    balances, before, found = collections.Counter(), collections.defaultdict(set), {}
+    for day in sorted({r[4] for r in rows}):
+        moved = [r for r in rows if r[4] == day]
+        for token, source, to, value, _ in moved:
+            balances[token, to] += int(value)
+            balances[token, source] -= int(value)
+        wallets = collections.defaultdict(set)
+        for (token, wallet), balance in balances.items():
+            if wallet not in (None, ZERO_ADDRESS) and balance > 0:
+                wallets[token].add(wallet)
+        for token in {r[0] for r in moved}:
+            now = wallets[token]
+            found[token, day] = len(now), len(now - before[token]), len(before[token] - now)
+            before[token] = now
+    return found
+
+
+def test_holders_by_day_of_made_up_transfers(spark):
+    rows = [(ZERO_ADDRESS, "w1", LARGEST, 1), ("w1", "w2", LARGEST, 2), ("w2", "w1", "1", 2), ("w1", ZERO_ADDRESS, "1", 3),
+            (None, None, "5", 4), ("w2", "w2", "5", 5), ("w3", "w4", "0", 6), ("w3", "w4", "2", 7), ("w4", "w3", "2", 8), ("w1", "w5", "x", 9)]
+    table = [("0xa", source, to, value, f"0x{i}", 1, dt.datetime(2024, 4, day, 23, 59, tzinfo=UTC), 5, "0xb")
+             for i, (source, to, value, day) in enumerate(rows)]
+    found = holders_by_day(spark.createDataFrame(table * 2, schemas.TRANSFERS), token_rows(spark, [("N", "18"), ("M", "18")])).collect()
+    expected = expected_holders([("0xa", source, to, value, dt.date(2024, 4, day)) for source, to, value, day in rows if value != "x"])
+    assert {(r.token_address, r.block_date): (r.holders, r.gained, r.lost) for r in found} == expected
+    assert len(found) == len(expected) == 8
+    assert [r.holders for r in sorted(found, key=lambda r: r.block_date)] == [1, 2, 1, 1, 1, 1, 2, 1]
+
+
+def test_holders_by_day_of_the_source_tables(spark, sf01):
+    t, k = common.transfers(spark, sf01), common.tokens(spark, sf01)
+    rows = [(r.token_address, r.from_address, r.to_address, r.value, r.day)
+            for r in counted_transfers(t, k).select("*", utc_date("block_timestamp").alias("day")).collect()]
+    found = holders_by_day(t, k).collect()
+    assert {(r.token_address, r.block_date): (r.holders, r.gained, r.lost) for r in found} == expected_holders(rows)
+    last = {r.token_address: r.holders for r in sorted(found, key=lambda r: r.block_date)}
+    positive = holder_balances(t, k).where("balance NOT LIKE '-%' AND balance != '0'").groupBy("token_address").count()
+    assert {token: n for token, n in last.items() if n} == {r[0]: r[1] for r in positive.collect()}
