@@ -18,6 +18,7 @@ from ledgerline.plans.extract_queries import (CAP_ORDER_SQL, CONFORMED_COLUMNS_S
 from ledgerline.plans.loads import (ADD_NEW, REPLACE_DAYS, append_day, bootstrap, read_run_log,
                                     rebuild_from_lake, reload_lake_object, repair_amounts,
                                     run_backfill, run_daily, settled)
+from ledgerline.plans.refresh import refresh_tokens
 from ledgerline.session import configure
 from ledgerline.sources.target import ensure_target as _ensure_target
 from ledgerline.sources.target import read_target
@@ -102,6 +103,19 @@ pick AS (
              ELSE {UTC_DAY_SQL} = last.ds END)
 SELECT * EXCLUDE (rn, n) FROM pick WHERE n IS NULL OR rn <= n
 """
+# A longer value would fail the run; the source has none beyond 100 characters.
+REFRESH_TOKEN_DETAILS_SQL = """
+WITH versions AS (SELECT DISTINCT address, symbol, name, decimals, total_supply FROM tokens),
+sole AS (SELECT address, min(symbol) AS symbol, min(name) AS name, min(decimals) AS decimals, min(total_supply) AS total_supply
+         FROM versions WHERE address IS NOT NULL GROUP BY address HAVING count(*) = 1)
+SELECT h.token_address,
+       CASE WHEN o.address IS NULL THEN h.symbol ELSE o.symbol END AS symbol,
+       CASE WHEN o.address IS NULL THEN h.name ELSE o.name END AS name,
+       CASE WHEN o.address IS NULL THEN h.decimals ELSE o.decimals END AS decimals,
+       CASE WHEN o.address IS NULL THEN h.total_supply ELSE o.total_supply END AS total_supply,
+       h.from_address, h.to_address, h.value, h.transaction_hash, h.log_index, h.block_timestamp, h.block_number, h.block_hash
+FROM transfer_history h LEFT JOIN sole o ON o.address = h.token_address
+"""
 MISSED_DAYS_SQL = """
 WITH b AS (SELECT min(ds) AS lo, max(ds) AS hi FROM load_runs),
 every AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b),
@@ -279,3 +293,10 @@ def missed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Days that no requested run covers, since daily runs do not catch up."""
     configure(spark)
     return runs.missed_days(common.load_runs(spark, sf_dir))
+
+
+def refresh_token_details(spark: SparkSession, sf_dir: str, width=100) -> DataFrame:
+    """The stored transfers with their tokens' present details."""
+    config = common.loader_over_history(spark, sf_dir, "refresh-tokens", width)
+    refresh_tokens(spark, config, common.tokens(spark, sf_dir))
+    return read_target(spark, config)

@@ -379,6 +379,22 @@ def replace_into(spark: SparkSession, config: LoaderConfig, batch: DataFrame,
     return rows
 
 
+def rewrite_days(spark: SparkSession, config: LoaderConfig, rows: DataFrame, run_id: str) -> None:
+    """Give days new content: all their rows, with their partition column. Other days stay untouched.
+
+    The rows are staged first, so whatever fails in them leaves the target as it was.
+    Call :func:`finish_pending` before reading the rows from the target.
+    """
+    st, stage = Storage(spark), f"{config.pending_path}/{run_id}"
+    try:
+        clustered(rows).write.partitionBy(PARTITION_COLUMN).parquet(f"{stage}/data")
+        st.write_text(f"{stage}/{READY}", json.dumps({"runs": [run_id]}))
+    except Exception:
+        st.delete_own(stage)
+        raise
+    swap_in(spark, config, stage)
+
+
 def register_in_catalog(spark: SparkSession, config: LoaderConfig) -> str:
     """Expose the target to SQL as ``<namespace>.<table>`` in the session catalog.
 

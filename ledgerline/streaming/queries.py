@@ -18,6 +18,8 @@ from ledgerline.schemas import FEED
 from ledgerline.session import configure
 from ledgerline.sources.fs import Storage
 from ledgerline.sources.target import read_target
+from ledgerline.streaming.alerts import read_alerts, run_alerts
+from ledgerline.streaming.canonical import read_canonical, run_canonical
 from ledgerline.streaming.feed import late_days, split_blocks as _split_blocks
 from ledgerline.streaming.incremental import run_incremental, run_landing
 from ledgerline.streaming.landed import merge_landed, read_landed
@@ -51,6 +53,16 @@ SELECT block_timestamp, count(DISTINCT landed_at) AS landings, count(*) AS row_c
 FROM transfer_feed WHERE block_timestamp IS NOT NULL
 GROUP BY block_timestamp HAVING count(DISTINCT landed_at) > 1
 """
+CANONICAL_TRANSFERS_SQL = """
+WITH landed AS (SELECT * FROM transfer_feed WHERE block_hash IS NOT NULL AND block_number > 0),
+hashes AS (SELECT block_number, block_hash, min(landed_at) AS first_at FROM landed GROUP BY ALL),
+newest AS (SELECT block_number, block_hash FROM hashes
+           QUALIFY row_number() OVER (PARTITION BY block_number ORDER BY first_at DESC, block_hash DESC) = 1)
+SELECT min(landed_at) AS landed_at, token_address, from_address, to_address, value, transaction_hash, log_index,
+       block_timestamp, block_number, block_hash
+FROM landed SEMI JOIN newest USING (block_number, block_hash)
+GROUP BY token_address, from_address, to_address, value, transaction_hash, log_index, block_timestamp, block_number, block_hash
+"""
 
 
 FEED_FILE = "transfer_feed.parquet"
@@ -107,6 +119,22 @@ def compact_landed_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_landed(spark, config)
 
 
+def canonical_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The landed transfers without those of blocks that the chain has replaced."""
+    config = common.scratch_loader(spark, "canonical-transfers")
+    folder, pattern = feed_source(spark, sf_dir)
+    run_canonical(spark, folder, f"{config.root}/canonical", f"{config.root}/checkpoints/canonical", file_pattern=pattern)
+    return read_canonical(spark, f"{config.root}/canonical")
+
+
+def large_transfer_alerts(spark: SparkSession, sf_dir: str, percent=1) -> DataFrame:
+    """Landed transfers of at least this many hundredths of their token's supply."""
+    config = common.scratch_loader(spark, "large-transfers")
+    folder, pattern = feed_source(spark, sf_dir)
+    run_alerts(spark, folder, common.tokens(spark, sf_dir), f"{config.root}/alerts", f"{config.root}/checkpoints/alerts", percent, file_pattern=pattern)
+    return read_alerts(spark, f"{config.root}/alerts")
+
+
 def feed_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Landed rows that cannot reach the target, with reasons, as the stream wrote them."""
     config = common.scratch_loader(spark, "feed-quarantine")
