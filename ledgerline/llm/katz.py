@@ -87,6 +87,20 @@ class Words:
         return 1 + counts // max(self.hot_tokens, self.tokens // HOT_CONTEXTS)
 
 
+def pair_keys(firsts: np.ndarray, place: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """One key for each pair of word numbers, the first of which is at this place in firsts.
+
+    The numbers stand side by side. Pairs with a number too large for that, beyond two
+    billion distinct words, get a 63-bit hash, and the sign keeps them apart from the rest.
+    """
+    keys = (firsts << 32)[place] + lasts
+    if firsts.max(initial=0) >> 31 or lasts.max(initial=0) >> 32:
+        large = (firsts[place] >> 31 > 0) | (lasts >> 32 > 0)
+        hashed = mixed(mixed(firsts[place[large]].astype(np.uint64)) + lasts[large].astype(np.uint64))
+        keys[large] = (hashed | np.uint64(1 << 63)).view(np.int64)
+    return keys
+
+
 def _count_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
 
@@ -224,8 +238,7 @@ class Block:
         if words.longer:
             pairs = found[0]
             seen = np.concatenate([blocks.unpack(p[0]) for p in blocks.sorted_rows(table, "pairs")])
-            # Both words' numbers make one key, apart for up to four billion distinct words.
-            keys = after(START, ((pairs.contexts[0] + 1) << 32)[pairs.before] + pairs.word)
+            keys = after(START, pair_keys(pairs.contexts[0] + 1, pairs.before, pairs.word))
             totals, shorter_totals = after(words.texts, seen), after(words.texts, pairs.shorter)
             found.append(grams(pairs.of_token, seen[pairs.of_token], keys, totals, shorter_totals))
         return cls(pa.array(ids, pa.int64(), mask=known == 0), learnt == 1, lengths, counts[tokens], found)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RUN_BYTES = (2, 3, 4)
@@ -21,8 +21,9 @@ BUCKET_BITS = 16
 DIMENSIONS = 16
 EPOCHS = 4
 LEARNING_RATE = 2.0
-#: Training texts, drawn by a hash of the text. The classifier needs no more, however large the corpus.
-TRAINING_TEXTS = 3000
+#: Distinct texts of each language to learn from, drawn by a hash of the text. The classifier needs
+#: no more, however large the corpus.
+LANGUAGE_TEXTS = 750
 #: Predictions with a calibrated probability below this are not accepted.
 LEAST_SURE = 0.5
 UNKNOWN = "und"
@@ -40,6 +41,10 @@ def hashed_runs(text: str) -> np.ndarray:
     return np.concatenate(out)
 
 
+#: What is learnt from a text: the buckets of its runs, their shares, and its language.
+Example = tuple[np.ndarray, np.ndarray, str]
+
+
 @dataclass
 class Classifier:
     languages: list[str]
@@ -54,16 +59,19 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum()
 
 
-def train(rows: list[tuple[str, str]]) -> Classifier:
-    """Fit on (text, language) rows; a fifth of them sets the temperature."""
-    languages = sorted({language for _, language in rows})
+def counted_runs(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text's runs, and each one's share of them."""
+    buckets, counts = np.unique(hashed_runs(text), return_counts=True)
+    return buckets, (counts / counts.sum()).astype(np.float32)
+
+
+def train(rows: list[Example]) -> Classifier:
+    """Fit on examples; a fifth of them sets the temperature."""
+    languages = sorted({language for _, _, language in rows})
     random = np.random.default_rng(0)
     embeddings = random.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     layer = random.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
-    counted = []
-    for text, language in rows:
-        buckets, counts = np.unique(hashed_runs(text), return_counts=True)
-        counted.append((buckets, (counts / counts.sum()).astype(np.float32), languages.index(language)))
+    counted = [(buckets, share, languages.index(language)) for buckets, share, language in rows]
     held, used = (counted[::5], [x for i, x in enumerate(counted) if i % 5]) if len(counted) > 50 else (counted, counted)
     for epoch in range(EPOCHS):
         rate = LEARNING_RATE * (1 - epoch / EPOCHS)
@@ -81,14 +89,38 @@ def train(rows: list[tuple[str, str]]) -> Classifier:
     return Classifier(languages, (scores * min(2.0 ** np.arange(-4, 5), key=loss)).astype(np.float32))
 
 
-def training_rows(docs: DataFrame, learn: str, texts: int = TRAINING_TEXTS) -> list[tuple[str, str]]:
-    """A bounded sample of the labelled rows where `learn` is true; their texts stay whole."""
-    labelled = docs.where(learn).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("text", "lang")
-    chosen = labelled.select("lang", "text", F.xxhash64("text").alias("order"))
-    # Only the order is sorted; the texts of the chosen rows follow by its bound.
-    bound = chosen.select("order").orderBy("order").limit(texts).agg(F.max("order")).first()[0]
-    rows = [] if bound is None else chosen.where(F.col("order") <= bound).limit(texts).collect()
-    return [(row.text, row.lang) for row in sorted(rows, key=lambda row: row.order)]
+def training_rows(docs: DataFrame, learn: str, texts: int = LANGUAGE_TEXTS) -> list[Example]:
+    """A bounded sample of the labelled rows where `learn` is true, the same number for each language.
+
+    Copies count once, so they neither fill the sample nor keep a rare language out.
+    Texts are hashed whole, in tasks; only the shares of their runs are returned.
+    """
+    labelled = docs.where(learn).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("lang", "text", F.xxhash64("text").alias("order"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    # Each task sends on only the first few hashes of a language.
+    first = labelled.select("lang", "order").distinct().withColumn("place", place).where(F.col("place") <= texts)
+    bounds = {r["lang"]: r["bound"] for r in first.groupBy("lang").agg(F.max("order").alias("bound")).collect()}
+    if not bounds:
+        return []
+    bound = F.create_map(*(F.lit(x) for pair in bounds.items() for x in pair))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()
+        for batch in batches:
+            rows = []
+            for language, text, order in zip(*(batch[c].to_pylist() for c in ("lang", "text", "order")), strict=True):
+                if (language, order) not in done:
+                    done.add((language, order))
+                    buckets, share = counted_runs(text)
+                    rows.append((language, order, buckets.astype(np.uint16).tobytes(), share.tobytes()))
+            if rows:
+                columns = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.binary(), pa.binary()), strict=True)], ["lang", "order", "buckets", "share"])
+
+    chosen = labelled.where(F.col("order") <= bound[F.col("lang")])
+    counted = chosen.mapInArrow(count, "lang string, order long, buckets binary, share binary").dropDuplicates(["lang", "order"])
+    rows = sorted(counted.collect(), key=lambda r: (r["order"], r["lang"]))
+    return [(np.frombuffer(r["buckets"], np.uint16), np.frombuffer(r["share"], np.float32), r["lang"]) for r in rows]
 
 
 def identified(docs: DataFrame, classifier: Classifier | None) -> DataFrame:

@@ -9,11 +9,11 @@ the sums above them.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,8 +22,9 @@ from tokenizers import Tokenizer
 SEGMENT_CHARS = 512
 #: Segments encoded at once, and documents handled at once; encodings take far more memory than text.
 TOGETHER = 200
-#: A single space between other characters always begins a token, whatever else the text holds.
-_CUT = re.compile(r"(?<=[^\s<|>]) (?=[^\s<|>])")
+#: A single space between other characters always begins a token, whatever else the text holds; so does
+#: a sign after a letter or digit, which also cuts texts written without spaces.
+_CUT = regex.compile(r"(?<=[^\s<|>]) (?=[^\s<|>])|(?<=[\p{L}\p{N}])(?=[^\s\p{L}\p{N}<|>])")
 #: Characters on each side of a cut that it depends on.
 CONTEXT = 1
 

@@ -90,6 +90,18 @@ def test_scores_equal_a_plain_katz_model(docs, hot_tokens):
     assert katz.katz_scores(docs.limit(0), "true").count() == 0
 
 
+def test_pairs_keep_their_own_keys_however_many_words_there_are():
+    import numpy as np
+
+    firsts = np.array([0, 1, 5, (1 << 31) - 1, 1 << 31, 1 << 40, (1 << 40) + 5])
+    lasts = np.array([0, 1, 5, (1 << 32) - 1, 1 << 32, (1 << 32) + 5, 1 << 41])
+    place, last = (x.ravel() for x in np.meshgrid(np.arange(len(firsts)), lasts))
+    keys = katz.pair_keys(firsts, place, last)
+    assert len(set(keys.tolist())) == len(keys)
+    small = (place < 4) & (last < 1 << 32)
+    assert (keys[small] == katz.pair_keys(firsts[:4], place[small], last[small])).all() and (keys[small] >= 0).all()
+
+
 def test_quality_measures_equal_plain_counts(docs):
     def measures(text):
         text = text or ""
@@ -204,6 +216,35 @@ def test_parts_changed_words_and_placeholders_do_not_hide_leaks(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(i, i, False) for i in range(1, 5)}
 
 
+def test_leaks_equal_a_plain_search_for_windows(spark):
+    import random
+
+    choice = random.Random(5)
+    name = lambda n: "".join(chr(97 + int(d)) for d in f"{n:04d}")
+    items = [(i, [name(100 * i + k) for k in range(choice.randint(17, 45))]) for i in range(6)]
+    texts = []
+    for doc_id in range(150):
+        item = list(choice.choice(items)[1])
+        start = choice.randint(0, len(item) // 2)
+        part = item[start : start + choice.randint(8, len(item))]
+        for _ in range(choice.randint(0, 3)):
+            at = choice.randrange(len(part))
+            part[at : at + 1] = choice.choice([[], ["zz"], ["yy", "zz"]])
+        texts.append((doc_id, ["xx"] * choice.randint(0, 3) + part + ["xx"] * choice.randint(0, 3)))
+    expected, size = set(), decontamination.WINDOW_WORDS
+    for doc_id, doc in texts:
+        windows = {tuple(doc[i : i + size]) for i in range(len(doc) - size + 1)}
+        for item_id, item in items:
+            places = [i for i in range(len(item) - size + 1) if tuple(item[i : i + size]) in windows]
+            covered = {i + k for i in places for k in range(size)}
+            long = any(set(range(i, i + decontamination.LONG_RUN_WORDS - size + 1)) <= set(places) for i in places)
+            if places and (long or 2 * max(len(places), len(covered) - size + 1) >= len(item) - size + 1):
+                expected.add((doc_id, item_id))
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(w)) for i, w in rows], f"{key} long, text string")
+    found = decontamination.leaks(table(texts, "doc_id"), table(items, "item_id")).collect()
+    assert 30 < len(expected) < 150 and {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     text = (
         "Mail a.b@mail.example.com, call (017) 555-7713, from 97.51.17.173. Card 4111 1111 1111 1111 on 2024-02-29, "
@@ -269,7 +310,7 @@ def test_edited_counts_equal_counts_from_scratch(spark):
     import random
 
     choice, text = random.Random(1), bpe.tokenizer_text()
-    parts = ["a", "the ", "it's ", " ", "\n", "  ", "é", "12", "!?", " word", "<|endoftext|>", "'", "x y z "]
+    parts = ["字", "。", "ไทย", "a.", "2,", "a", "the ", "it's ", " ", "\n", "  ", "é", "12", "!?", " word", "<|endoftext|>", "'", "x y z "]
     some = lambda n: "".join(choice.choices(parts, k=n))
     for size in [0, 3, 300, 900] * 15:
         now = some(size)
@@ -279,6 +320,7 @@ def test_edited_counts_equal_counts_from_scratch(spark):
             change = choice.randint(0, len(now) + 2), choice.choice([0, 1, 5, 700]), some(choice.choice([0, 1, 4, 400]))
             now, lengths, tree, _ = edited(text, now, lengths, tree, *change)
             assert sum(lengths) == len(now) and tree[1] == counted(text, [now])[0]
+    assert max(map(len, segments("一个句子。" * 1000))) < 600
     rows = spark.createDataFrame([(1, None, None), (2, "abc", [(9, 0, " d")])], f"doc_id long, text string, edits array<{token_counts.EDIT}>")
     found = token_counts.apply_edits(token_counts.with_trees(rows, text), text).collect()
     assert {(r.doc_id, r.text, r.n_tokens) for r in found} == {(1, "", 0), (2, "abc d", counted(text, ["abc d"])[0])}
@@ -296,4 +338,8 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.lang_pred for r in found if r.doc_id >= 900} == {"und"}
     held = languages.identified(table.where("lang = 'de' AND doc_id BETWEEN 200 AND 899"), classifier).collect()
     assert sum(r.lang_pred == "de" for r in held) >= 0.98 * len(held)
+    copies = spark.range(5000).selectExpr("id AS doc_id", "'the of and to in' AS text", "'en' AS lang").unionByName(table)
+    drawn = Counter(language for *_, language in languages.training_rows(copies, "true", texts=100))
+    assert drawn == {"en": 100, "de": 100}
+    assert languages.training_rows(table, "false") == []
     assert languages.identified(table, None).where("lang_pred != 'und'").isEmpty()
