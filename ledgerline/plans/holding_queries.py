@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import holdings
+from ledgerline.operators import forwarding, holdings
 from ledgerline.plans import common
 from ledgerline.session import configure
 
@@ -25,3 +25,9 @@ def token_holders_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many wallets hold each token at the end of each day, and how many came and went."""
     configure(spark)
     return holdings.holders_by_day(common.transfers(spark, sf_dir), common.tokens(spark, sf_dir))
+
+
+def deposit_wallets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Wallets that pass everything on to one address, under the wallet where the tokens gather."""
+    configure(spark)
+    return forwarding.collectors(forwarding.forwarders(common.transfers(spark, sf_dir), common.tokens(spark, sf_dir)))
