@@ -31,7 +31,9 @@ def pack(values: np.ndarray | bytes) -> bytes:
     if isinstance(values, bytes):
         return zstandard.ZstdCompressor(1).compress(values)
     if values.dtype.kind in "iu" and len(values):
-        values = values.astype(np.promote_types(np.min_scalar_type(values.min()), np.min_scalar_type(values.max())))
+        least, most = int(values.min()), int(values.max())
+        # Beside a negative number, the greatest needs a signed type too: none holds both otherwise but an inexact one.
+        values = values.astype(np.promote_types(np.min_scalar_type(least), np.min_scalar_type(-1 - most if least < 0 <= most else most)))
     # Bytes of equal weight lie together, which compresses better.
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T
     return values.dtype.str.encode() + b" " + zstandard.ZstdCompressor(1).compress(planes.tobytes())

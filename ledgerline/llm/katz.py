@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import blocks
 from ledgerline.llm.words import mixed, word_keys
 from ledgerline.session import new_workspace
+from ledgerline.sources.fs import Storage
 
 #: Counts up to this one are discounted, as in Katz's paper.
 DISCOUNTED = 5
@@ -105,6 +106,14 @@ def _count_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
 
 
+def _by_count(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the counts, greatest first, and the rank of each place in that order."""
+    ranked = np.argsort(-counts, kind="stable")
+    ranks = np.empty_like(ranked)
+    ranks[ranked] = np.arange(len(ranked))
+    return ranked, ranks
+
+
 def _documents(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks.text_blocks(batches):
@@ -115,7 +124,9 @@ def _documents(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             seen = np.bincount(tokens[np.repeat(learnt, counts + 1)], minlength=len(distinct))
             ids = table["doc_id"].combine_chunks()
             known = ids.is_valid().to_numpy(zero_copy_only=False)
-            content = [ids.fill_null(0).to_numpy(), known.astype(np.int8), learnt.astype(np.int8), counts + 1, tokens]
+            # Tokens name their words by rank: most ranks are small, so they take less space than places.
+            ranked, ranks = _by_count(np.bincount(tokens, minlength=len(distinct)))
+            content = [ids.fill_null(0).to_numpy(), known.astype(np.int8), learnt.astype(np.int8), counts + 1, ranked, ranks[tokens]]
             block = blocks.new_block()
             rows = [("documents", block, -1, [blocks.pack(x) for x in content])]
             for bucket, span in blocks.runs(blocks.buckets_of(distinct, buckets)):
@@ -132,9 +143,9 @@ def _count_words(buckets: int) -> Callable[[pa.Table], pa.Table]:
         asked = [(r["block"], r["bucket"], *map(blocks.unpack, r["payload"])) for r in table.to_pylist()]
         keys, place = np.unique(np.concatenate([a[2].astype(np.uint64) for a in asked]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([a[3] for a in asked]), len(keys)).astype(np.int64)
-        # Ascending keys get ascending numbers within the bucket; no two buckets share one.
+        # Frequent words get small numbers, which take less space; no two buckets share one.
         bucket, at, rows = asked[0][1], 0, []
-        numbers = np.arange(len(keys)) * buckets + bucket
+        numbers = _by_count(counts)[1] * buckets + bucket
         for block, _, own, _ in asked:
             mine = place[at : at + len(own)]
             at += len(own)
@@ -178,14 +189,21 @@ class Grams:
 
         A block has millions of tokens, so what is kept of each is narrow, and the rest goes early.
         """
-        codes, gram = np.unique(before * len(numbers) + tokens, return_inverse=True)
+        # A block can have more pairs times words than 32 bits hold.
+        codes = before.astype(np.int64)
+        codes *= len(numbers)
+        codes += tokens
+        codes, gram = np.unique(codes, return_inverse=True)
         before, word = (codes // len(numbers)).astype(np.int32), numbers[codes % len(numbers)]
         del codes
         spread = (word % words.parts(contexts[1])[before]).astype(np.uint64) << np.uint64(44)
         spread += contexts[0].astype(np.uint64)[before]
         bucket = blocks.buckets_of(mixed(spread), buckets).astype(np.int32)
         del spread
-        order = np.argsort(bucket, kind="stable")
+        # Contexts that end with the same word stand together: that word and its count then take next to no space.
+        place = (contexts[0] & 0xFFFFFFFF)[before]
+        place += bucket.astype(np.int64) << 32
+        order = np.argsort(place, kind="stable")
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order), dtype=np.int32)
         gram = place[gram]
@@ -219,9 +237,11 @@ class Block:
 
     @classmethod
     def read(cls, table: pa.Table, words: Words, buckets: int) -> Block:
-        ((ids, known, learnt, lengths, tokens),) = (
+        ((ids, known, learnt, lengths, ranked, ranks),) = (
             map(blocks.unpack, p) for p in blocks.sorted_rows(table, "documents")
         )
+        tokens = ranked[ranks]
+        del ranks
         answers = [[blocks.unpack(x) for x in p] for p in blocks.sorted_rows(table, "answers")]
         numbers, counts = (np.concatenate([a[i] for a in answers]) for i in (0, 1))
         starts, train = np.cumsum(lengths) - lengths, np.repeat(learnt, lengths) == 1
@@ -274,7 +294,7 @@ def _count(part: str, kept: np.ndarray) -> Callable[[pa.Table], pa.Table]:
 
     def count(table: pa.Table) -> pa.Table:
         asked = [(r["block"], list(map(blocks.unpack, r["payload"]))) for r in table.to_pylist()]
-        contexts, context_place = np.unique(np.concatenate([a[0] for _, a in asked]), return_inverse=True)
+        contexts, context_place = np.unique(np.concatenate([a[0].astype(np.int64) for _, a in asked]), return_inverse=True)
         of_gram = np.repeat(context_place, np.concatenate([a[1] for _, a in asked]))
         word, seen, shorter = (np.concatenate([a[i] for _, a in asked]) for i in (3, 4, 5))
         shorter_total = np.ones(len(contexts), np.int64)
@@ -292,7 +312,7 @@ def _count(part: str, kept: np.ndarray) -> Callable[[pa.Table], pa.Table]:
         bucket, rows, at, of_context = table["bucket"][0].as_py(), [], 0, 0
         for block, (own, _, wanted, mine, *_) in asked:
             stats = lacks[context_place[of_context : of_context + len(own)][wanted == 1]]
-            payload = [blocks.pack(counts[place[at : at + len(mine)]]), blocks.pack(stats.ravel())]
+            payload = [blocks.pack(counts[place[at : at + len(mine)]]), blocks.pack(stats.T.ravel())]
             rows.append((part, block, bucket, payload))
             at, of_context = at + len(mine), of_context + len(own)
         rows.append(("sums", -1, bucket, [blocks.pack(_count_of_counts(counts))]))
@@ -316,7 +336,7 @@ def _backed_off(
     firsts = grams.heads()
     wanted = np.maximum.reduceat(grams.held, np.flatnonzero(firsts))
     lacks = np.zeros((len(wanted), DISCOUNTED + 1))
-    lacks[wanted] = np.concatenate([blocks.unpack(a[1]) for a in answers]).reshape(-1, DISCOUNTED + 1)
+    lacks[wanted] = np.concatenate([blocks.unpack(a[1]).reshape(DISCOUNTED + 1, -1) for a in answers], axis=1).T
     if hot:
         heads = grams.contexts[0][grams.before[firsts]]
         for i in np.flatnonzero(np.isin(heads, list(hot)) & wanted):
@@ -371,6 +391,8 @@ def katz_scores(docs: DataFrame, learn: str, model_path: str | None = None, hot_
     )
     split = blocks.write(source.mapInArrow(_documents(buckets), blocks.MESSAGE), f"{work}/documents")
     single = blocks.write(blocks.by_bucket(split("words"), _count_words(buckets)), f"{work}/words")
+    # The blocks' questions are answered; they would take up much space until the end.
+    Storage(spark).delete_own(f"{work}/documents/part=words")
     sums = _sums(single("sums"))
     tokens, distinct, texts, *of_count = [*sums.tolist(), *[0] * (DISCOUNTED + 5)][: DISCOUNTED + 5]
     kept = discounts(dict(enumerate(of_count)))

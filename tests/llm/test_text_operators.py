@@ -90,6 +90,27 @@ def test_scores_equal_a_plain_katz_model(docs, hot_tokens):
     assert katz.katz_scores(docs.limit(0), "true").count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_words_a_block_holds(spark):
+    # Together, the learnt texts have 50,000 words and as many pairs; apart, an eighth of both.
+    texts = [(i, " ".join(f"w{i * 6250 + k}" for k in range(6250))) for i in range(8)]
+    unlearnt = [(100 + i, f"w{i * 6250 + 6000} w{i * 6250 + 6001} w{i * 6250 + 7} new w3 w4") for i in range(8)]
+    docs = spark.createDataFrame(texts + unlearnt, "doc_id long, text string")
+    together, apart = (
+        {r.doc_id: r.score for r in katz.katz_scores(d, "doc_id < 100").collect()} for d in (docs.coalesce(1), docs.repartition(8, "doc_id"))
+    )
+    assert len(together) == 16 and all(-1000000 < score < 0 for score in together.values())
+    assert together == pytest.approx(apart)
+
+
+def test_packed_numbers_come_back_exactly_beside_a_negative_one():
+    import numpy as np
+
+    from ledgerline.llm.blocks import pack, unpack
+
+    for values in ([-1, (1 << 60) + 1], [-(1 << 62), 5], [-1, 255], [-3, -2], [0, (1 << 62) + 1], [-1, 0]):
+        assert unpack(pack(np.array(values))).tolist() == values
+
+
 def test_pairs_keep_their_own_keys_however_many_words_there_are():
     import numpy as np
 
