@@ -27,6 +27,10 @@ SESSION_SETTINGS = {
     "spark.sql.requireAllClusterKeysForDistribution": "true",
     # A larger row cap is sorted by all tasks instead of being held in one task's memory.
     "spark.sql.execution.topKSortFallbackThreshold": "100000",
+    # A hot token's rows are split among tasks before they fill a task; by default only from 256 MB on, and
+    # only where they are five times the median, which few shuffle partitions never reach.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     # Parquet timestamps are written as instants (isAdjustedToUTC).
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.plans.extract import extract_range
-from ledgerline.session import new_workspace
-from ledgerline.sources.target import LoaderConfig, adopt_rows
+from ledgerline.operators.audit import funnel_by_day
+from ledgerline.operators.extract import enrich
+from ledgerline.plans.extract import extract_all, extract_range
+from ledgerline.plans.loads import conform
+from ledgerline.session import configure, new_workspace
+from ledgerline.sources.target import LoaderConfig, adopt_rows, ensure_target, read_target, stage_replace, swap_in
 
 UTC = dt.timezone.utc
 HOT = "0x" + "f" * 40
@@ -79,3 +82,18 @@ def test_hot_day_is_written_by_several_tasks(spark, small_thresholds):
     day_dir = f"{config.target_path}/block_date=2024-04-15"
     files = [f for f in os.listdir(day_dir.replace("file:", "")) if f.endswith(".parquet")]
     assert len(files) > 1
+
+
+def test_hot_token_join_is_split_among_few_partitions_too(spark, small_thresholds):
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    spark.conf.unset("spark.sql.adaptive.skewJoin.skewedPartitionFactor")
+    configure(spark)
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
+    transfers, tokens = skewed(spark)
+    folder = new_workspace(spark, "test-few-partitions")
+    transfers.repartition(8).write.parquet(f"{folder}/t")
+    tokens.write.parquet(f"{folder}/k")
+    df = enrich(spark.read.schema(schemas.TRANSFERS).parquet(f"{folder}/t"), spark.read.parquet(f"{folder}/k"))
+    assert len(df.collect()) == 6000
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "SortMergeJoin(skew=true)" in plan
