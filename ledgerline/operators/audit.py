@@ -7,7 +7,7 @@ after the map-side partial aggregate, before any shuffle or join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.conform import target_columns, violations
@@ -80,24 +80,21 @@ def block_hash_conflicts(transfers: DataFrame) -> DataFrame:
             .where(F.col("hashes") > 1))
 
 
-def funnel_by_day(transfers: DataFrame, joined: DataFrame) -> DataFrame:
+def funnel_by_day(transfers: DataFrame, joined: DataFrame, distinct: DataFrame) -> DataFrame:
     """Per UTC day: raw, joined, valid and distinct row counts.
 
-    ``joined`` is the enriched transfers. Grouping it once by all 13 columns gives
-    each distinct row with its multiplicity; validity depends only on those
-    columns, so joined, valid and distinct counts all follow from one shuffle.
+    ``joined`` is the enriched transfers, ``distinct`` the extract of all days. Each is
+    counted by day where it is made, so no task holds whole rows to count them.
     """
     day = utc_date("block_timestamp").alias("block_date")
-    raw = (transfers.where(F.col("block_timestamp").isNotNull())
-           .groupBy(day).agg(F.count(F.lit(1)).alias("raw_rows")))
-    rows = (joined.where(F.col("block_timestamp").isNotNull())
-            .groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("__valid", is_valid()))
-    per = rows.groupBy(day).agg(
-        F.sum("n").alias("joined_rows"),
-        F.sum(F.when(F.col("__valid"), F.col("n"))).alias("valid_rows"),
-        F.count(F.when(F.col("__valid"), 1)).alias("distinct_rows"))
-    out = raw.join(per, "block_date", "left")
+
+    def by_day(rows: DataFrame, *counts: Column) -> DataFrame:
+        return rows.where(F.col("block_timestamp").isNotNull()).groupBy(day).agg(*counts)
+
+    every = F.count(F.lit(1))
+    out = (by_day(transfers, every.alias("raw_rows"))
+           .join(by_day(joined, every.alias("joined_rows"), F.count(F.when(is_valid(), 1)).alias("valid_rows")), "block_date", "left")
+           .join(by_day(distinct, every.alias("distinct_rows")), "block_date", "left"))
     return out.select("block_date", "raw_rows",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("joined_rows", "valid_rows", "distinct_rows")])

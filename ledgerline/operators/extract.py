@@ -62,9 +62,9 @@ def valid(transfers: DataFrame) -> DataFrame:
     return transfers.where(is_valid())
 
 
-def literal_amounts(staged: DataFrame) -> DataFrame:
+def literal_amounts(rows: DataFrame, column: str = "eth_value") -> DataFrame:
     """Parity mode: every amount becomes the literal text 'value', as the source system produced."""
-    return staged.withColumn("eth_value", F.lit(LITERAL_AMOUNT))
+    return rows.withColumn(column, F.lit(LITERAL_AMOUNT))
 
 
 def deduplicate(df: DataFrame) -> DataFrame:

@@ -158,7 +158,8 @@ def extract_funnel_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, the transfer rows surviving each stage: raw, joined, valid, distinct."""
     configure(spark)
     t = common.transfers(spark, sf_dir)
-    return audit.funnel_by_day(t, enrich(t, common.tokens(spark, sf_dir)))
+    k = common.tokens(spark, sf_dir)
+    return audit.funnel_by_day(t, enrich(t, k), extract_all(t, k))
 
 
 def hot_token_addresses(spark: SparkSession, sf_dir: str, k=10) -> DataFrame:

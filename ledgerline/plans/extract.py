@@ -1,7 +1,7 @@
 """The extract: valid, distinct token transfers of a day or a date range.
 
 One lazy plan: scan transfers with pushed filters (validity and the UTC day
-window), join token metadata, project the 13 staging columns, deduplicate, and
+window), deduplicate, join token metadata, project the 13 staging columns, and
 optionally cap. A date range is one job over all its days, never one per day.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, between_days, on_day, on_days
 from ledgerline.operators.extract import cap, deduplicate, enrich, literal_amounts, valid
+from ledgerline.schemas import TRANSFER_COLUMNS
 
 DEFAULT_START = "2023-04-01"
 
@@ -29,12 +30,12 @@ def _extract(transfers: DataFrame, tokens: DataFrame, window: Column | None,
         t = t.where(window)
     if days is not None and DAY_COLUMN in transfers.columns:
         t = t.where(days)
-    # Identical token copies would only fan rows out for the distinct to fold back
-    # together; collapsing them first leaves the distinct result unchanged.
-    staged = enrich(t, tokens.distinct())
+    t = t.select(*TRANSFER_COLUMNS)
     if literal_value:
-        staged = literal_amounts(staged)
-    return cap(deduplicate(staged), limit)
+        t = literal_amounts(t, "value")
+    # A joined row holds all columns of its transfer and of its token row, so distinct
+    # ones of both give distinct rows. Transfers are narrower before the join.
+    return cap(enrich(deduplicate(t), tokens.distinct()), limit)
 
 
 def extract_day(transfers: DataFrame, tokens: DataFrame, ds, limit: int | None = None,

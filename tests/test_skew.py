@@ -97,3 +97,11 @@ def test_hot_token_join_is_split_among_few_partitions_too(spark, small_threshold
     assert len(df.collect()) == 6000
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_funnel_does_not_gather_whole_joined_rows(spark):
+    transfers, tokens = skewed(spark, 60)
+    funnel = funnel_by_day(transfers, enrich(transfers, tokens), extract_all(transfers, tokens))
+    assert [tuple(r)[1:] for r in funnel.collect()] == [(60, 60, 60, 60)]
+    plan = funnel._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "symbol" in line and "block_hash" in line]
