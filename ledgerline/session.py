@@ -31,6 +31,8 @@ SESSION_SETTINGS = {
     # only where they are five times the median, which few shuffle partitions never reach.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96MB",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    # Work files hold mostly hexadecimal text, which takes half the space of the default codec's.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Parquet timestamps are written as instants (isAdjustedToUTC).
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -215,6 +215,23 @@ def read_days(spark: SparkSession, config: LoaderConfig, days: list) -> DataFram
 
 
 def _swap_in(spark: SparkSession, config: LoaderConfig, stage: str) -> None:
+    """Give the target the staged partitions.
+
+    Those of days without a partition move as they are; the others are overwritten.
+    A swap that stopped part-way goes on where it stopped.
+    """
+    st = Storage(spark)
+    st.mkdirs(config.target_path)
+    present = {folder.rstrip("/").rsplit("/", 1)[-1] for folder in st.list_dirs(config.target_path)}
+    overwritten = False
+    for folder in st.list_dirs(f"{stage}/data"):
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        if name in present:
+            overwritten = True
+        else:
+            st.rename(folder, f"{config.target_path}/{name}")
+    if not overwritten:
+        return
     (read_stored(spark, f"{stage}/data").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN).parquet(config.target_path))

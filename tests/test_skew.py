@@ -105,3 +105,14 @@ def test_funnel_does_not_gather_whole_joined_rows(spark):
     assert [tuple(r)[1:] for r in funnel.collect()] == [(60, 60, 60, 60)]
     plan = funnel._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Aggregate [" in line and "symbol" in line and "block_hash" in line]
+
+
+def test_new_days_move_into_the_target_as_they_were_staged(spark):
+    transfers, tokens = skewed(spark, 60)
+    config = LoaderConfig(root=new_workspace(spark, "test-move"))
+    ensure_target(spark, config)
+    stage, _ = stage_replace(spark, config, conform(extract_all(transfers, tokens), 50))
+    files = lambda folder: {f for f in os.listdir(f"{folder}/block_date=2024-04-15".replace("file:", "")) if f.endswith(".parquet")}
+    staged = files(f"{stage}/data")
+    swap_in(spark, config, stage)
+    assert files(config.target_path) == staged and read_target(spark, config).count() == 60
