@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.operators.audit import funnel_by_day
-from ledgerline.operators.extract import enrich
+from ledgerline.operators.extract import deduplicate_in_order, enrich
 from ledgerline.plans.extract import extract_all, extract_range
 from ledgerline.plans.loads import conform
 from ledgerline.session import configure, new_workspace
+from ledgerline.sources.fs import Storage
 from ledgerline.sources.target import LoaderConfig, adopt_rows, ensure_target, read_target, stage_replace, swap_in
 
 UTC = dt.timezone.utc
@@ -116,3 +117,35 @@ def test_new_days_move_into_the_target_as_they_were_staged(spark):
     staged = files(f"{stage}/data")
     swap_in(spark, config, stage)
     assert files(config.target_path) == staged and read_target(spark, config).count() == 60
+
+
+def exchanges(df) -> list[str]:
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if " Exchange " in line]
+
+
+def test_transfers_are_deduplicated_and_ordered_in_one_shuffle(spark):
+    transfers, _ = skewed(spark, 60)
+    rows = deduplicate_in_order(transfers.unionByName(transfers))
+    assert len(exchanges(rows)) == 1 and sorted(rows.collect()) == sorted(transfers.collect())
+
+
+def test_a_batch_is_staged_once_and_moved_beside_the_rows_that_stay(spark):
+    transfers, tokens = skewed(spark, 60)
+    config = LoaderConfig(root=new_workspace(spark, "test-staged-once"))
+    ensure_target(spark, config)
+    batch = conform(extract_all(transfers, tokens), 50)
+    first = F.col("block_timestamp") == F.lit(dt.datetime(2024, 4, 15, tzinfo=UTC))
+    swap_in(spark, config, stage_replace(spark, config, batch)[0])
+    stage, rows = stage_replace(spark, config, batch.where(first))
+    assert rows == 4 and not Storage(spark).find(f"{stage}/batch/*/part-*")
+    swap_in(spark, config, stage)
+    assert sorted(read_target(spark, config).collect()) == sorted(batch.collect())
+
+
+def test_a_task_reads_no_more_of_a_join_as_tables_grow(spark):
+    configure(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert all(", 480)" in line for line in exchanges(enrich(*skewed(spark, 60))))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
