@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 BLOCK_BYTES = 10 << 20
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MESSAGE = "part string, block long, bucket int, payload array<binary>"
 _ARROW = pa.schema(
     [("part", pa.string()), ("block", pa.int64()), ("bucket", pa.int32()), ("payload", pa.list_(pa.binary()))]
@@ -94,9 +95,18 @@ def runs(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 
 def write(frame: DataFrame, path: str) -> Callable[[str], DataFrame]:
-    """Write messages; the result reads the messages of one part."""
-    frame.write.partitionBy("part").option("compression", "uncompressed").parquet(path)
+    """Write messages; the result reads the messages of one part.
+
+    The shuffle files behind them go at once: nothing reads them again, and together
+    those of all steps would take up more space than the messages.
+    """
     spark = frame.sparkSession
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        frame.write.partitionBy("part").option("compression", "uncompressed").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
     schema = "block long, bucket int, payload array<binary>, part string"
     return lambda part: spark.read.schema(schema).parquet(path).where(f"part = '{part}'")
 

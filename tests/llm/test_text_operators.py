@@ -10,7 +10,7 @@ from functools import cache
 
 import pytest
 
-from ledgerline.llm import bpe, decontamination, katz, languages, near_duplicates, pseudonyms, quality, token_counts
+from ledgerline.llm import blocks, bpe, decontamination, katz, languages, near_duplicates, pseudonyms, quality, token_counts
 from ledgerline.llm.token_counts import counted, edited, segments, sums_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -364,3 +364,12 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert drawn == {"en": 100, "de": 100}
     assert languages.training_rows(table, "false") == []
     assert languages.identified(table, None).where("lang_pred != 'und'").isEmpty()
+
+
+def test_written_messages_leave_no_shuffle_files(spark, tmp_path):
+    files = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").count("shuffle_")
+    before = files()
+    rows = spark.range(1000).selectExpr("'a' AS part", "id AS block", "0 AS bucket", "array(encode('x', 'UTF-8')) AS payload").repartition(4, "block")
+    written = blocks.write(rows, str(tmp_path / "messages"))
+    assert files() <= before
+    assert written("a").count() == 1000
