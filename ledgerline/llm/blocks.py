@@ -107,10 +107,34 @@ def write(frame: DataFrame, path: str) -> Callable[[str], DataFrame]:
         frame.write.partitionBy("part").option("compression", "uncompressed").parquet(path)
     finally:
         spark.conf.set(CLEAN_UP, before)
+    return _reader(spark, path)
+
+
+def _reader(spark: SparkSession, path: str) -> Callable[[str], DataFrame]:
     schema = "block long, bucket int, payload array<binary>, part string"
     return lambda part: spark.read.schema(schema).parquet(path).where(f"part = '{part}'")
 
 
+def write_documents(frame: DataFrame, path: str) -> tuple[DataFrame, Callable[[str], DataFrame]]:
+    """Write messages, those of the part "documents" in buckets by block: answers then come to them, and they are not shuffled.
+
+    Returns the documents, and what reads the messages of another part. Only a table can
+    say that it lies in buckets. It leaves the catalog at once; its files stay.
+    """
+    spark, name = frame.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.write.format("parquet").partitionBy("part").bucketBy(buckets, "block")
+    writer.option("compression", "uncompressed").option("path", path).saveAsTable(name)
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(
+        f"CREATE TABLE {name} (block long, bucket int, payload array<binary>) USING parquet "
+        f"CLUSTERED BY (block) INTO {buckets} BUCKETS LOCATION '{path}/part=documents'"
+    )
+    documents = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return documents, _reader(spark, path)
+
+
 def by_bucket(asked: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
     return asked.groupBy("bucket").applyInArrow(answer, MESSAGE)
 

@@ -236,10 +236,9 @@ class Block:
     grams: list[Grams]
 
     @classmethod
-    def read(cls, table: pa.Table, words: Words, buckets: int) -> Block:
-        ((ids, known, learnt, lengths, ranked, ranks),) = (
-            map(blocks.unpack, p) for p in blocks.sorted_rows(table, "documents")
-        )
+    def read(cls, documents: pa.Table, table: pa.Table, words: Words, buckets: int) -> Block:
+        """From the block's message of documents and a table of the answers that it got."""
+        ((ids, known, learnt, lengths, ranked, ranks),) = (map(blocks.unpack, p) for p in documents["payload"].to_pylist())
         tokens = ranked[ranks]
         del ranks
         answers = [[blocks.unpack(x) for x in p] for p in blocks.sorted_rows(table, "answers")]
@@ -264,11 +263,11 @@ class Block:
         return cls(pa.array(ids, pa.int64(), mask=known == 0), learnt == 1, lengths, counts[tokens], found)
 
 
-def _ask(words: Words, buckets: int) -> Callable[[pa.Table], pa.Table]:
+def _ask(words: Words, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Ask for the counts of a block's pairs or, once these are counted, of its triples."""
 
-    def ask(table: pa.Table) -> pa.Table:
-        grams, rows = Block.read(table, words, buckets).grams[-1], []
+    def ask(documents: pa.Table, table: pa.Table) -> pa.Table:
+        grams, rows = Block.read(documents, table, words, buckets).grams[-1], []
         for bucket, span in blocks.runs(grams.bucket):
             before = grams.before[span]
             firsts = np.flatnonzero(np.diff(before, prepend=-1))
@@ -278,7 +277,7 @@ def _ask(words: Words, buckets: int) -> Callable[[pa.Table], pa.Table]:
             hot = words.parts(total) > 1
             parts = [context, lengths, wanted, grams.word[span], grams.seen[span], grams.shorter[span]]
             payload = [blocks.pack(x) for x in [*parts, hot.astype(np.int8), shorter_total]]
-            rows.append(("asked", table["block"][0].as_py(), bucket, payload))
+            rows.append(("asked", documents["block"][0].as_py(), bucket, payload))
         return pa.Table.from_batches([blocks.messages(rows)])
 
     return ask
@@ -348,9 +347,9 @@ def _backed_off(
     return np.where(counts[grams.of_token] > 0, found[grams.of_token], backoff[grams.of_token] * shorter)
 
 
-def _score(words: Words, buckets: int) -> Callable[[pa.Table], pa.Table]:
-    def score(table: pa.Table) -> pa.Table:
-        block = Block.read(table, words, buckets)
+def _score(words: Words, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def score(documents: pa.Table, table: pa.Table) -> pa.Table:
+        block = Block.read(documents, table, words, buckets)
         probability = words.probability(block.counts)
         for part, grams, (kept, hot) in zip(PARTS, block.grams, words.longer, strict=True):
             probability = _backed_off(probability, grams, blocks.sorted_rows(table, part), kept, hot)
@@ -389,7 +388,7 @@ def katz_scores(docs: DataFrame, learn: str, model_path: str | None = None, hot_
     source = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(F.expr(learn), F.lit(False)).alias("learn")
     )
-    split = blocks.write(source.mapInArrow(_documents(buckets), blocks.MESSAGE), f"{work}/documents")
+    documents, split = blocks.write_documents(source.mapInArrow(_documents(buckets), blocks.MESSAGE), f"{work}/documents")
     single = blocks.write(blocks.by_bucket(split("words"), _count_words(buckets)), f"{work}/words")
     # The blocks' questions are answered; they would take up much space until the end.
     Storage(spark).delete_own(f"{work}/documents/part=words")
@@ -398,9 +397,9 @@ def katz_scores(docs: DataFrame, learn: str, model_path: str | None = None, hot_
     kept = discounts(dict(enumerate(of_count)))
     rare = np.array(of_count[1 : DISCOUNTED + 1])
     words = Words(tokens, distinct, texts, kept, float(freed(rare, tokens, kept)) if tokens else 1.0, hot_tokens)
-    known = split("documents").unionByName(single("answers"))
+    known = single("answers")
     for part in PARTS:
-        asked = known.groupBy("block").applyInArrow(_ask(words, buckets), blocks.MESSAGE)
+        asked = documents.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_ask(words, buckets), blocks.MESSAGE)
         shorter = words.longer[-1][0] if words.longer else words.kept
         counted = blocks.write(blocks.by_bucket(asked, _count(part, shorter)), f"{work}/{part}")
         hot: dict[int, np.ndarray] = {}
@@ -411,8 +410,8 @@ def katz_scores(docs: DataFrame, learn: str, model_path: str | None = None, hot_
         words.longer.append((discounts(dict(enumerate(_sums(counted("sums")).tolist()))), hot))
         known = known.unionByName(counted(part))
     return (
-        known
-        .groupBy("block")
+        documents.groupBy("block")
+        .cogroup(known.groupBy("block"))
         .applyInArrow(
             _score(words, buckets),
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",

@@ -102,6 +102,12 @@ def test_scores_do_not_depend_on_how_many_words_a_block_holds(spark):
     assert together == pytest.approx(apart)
 
 
+def test_scoring_shuffles_answers_but_no_documents(docs):
+    plan = katz.katz_scores(docs, "true")._jdf.queryExecution().executedPlan().toString()
+    exchanged = [line for line in plan.splitlines() if " Exchange " in line]
+    assert len(exchanged) == 1 and "Bucketed: true" in plan[: plan.index(exchanged[0])]
+
+
 def test_packed_numbers_come_back_exactly_beside_a_negative_one():
     import numpy as np
 
