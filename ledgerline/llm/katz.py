@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import blocks
-from ledgerline.llm.words import mixed, word_keys
+from ledgerline.llm.words import in_slices, mixed, word_keys
 from ledgerline.session import new_workspace
 from ledgerline.sources.fs import Storage
 
@@ -114,19 +114,45 @@ def _by_count(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ranked, ranks
 
 
+def distinct_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and the place of each value among them.
+
+    As numpy's unique has it, but in less memory: a block has millions of tokens.
+    """
+    order = np.argsort(values)
+    values = values[order]
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    values = values[new]
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32)
+    places -= 1
+    return values, places
+
+
+def _token_keys(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all tokens of the texts in order, and each text's number of tokens."""
+    found = []
+    for batch in in_slices(texts.to_batches()):
+        keys, counts = word_keys(batch["text"])
+        found.append((np.insert(np.minimum(keys, END - np.uint64(1)), np.cumsum(counts), END), counts + 1))
+    keys, lengths = map(np.concatenate, zip(*found, strict=True))
+    return keys, lengths
+
+
 def _documents(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in blocks.text_blocks(batches):
-            keys, counts = word_keys(table["text"].combine_chunks())
-            keys = np.insert(np.minimum(keys, END - np.uint64(1)), np.cumsum(counts), END)
+            keys, lengths = _token_keys(table.select(["text"]))
             learnt = table["learn"].to_numpy()
-            distinct, tokens = np.unique(keys, return_inverse=True)
-            seen = np.bincount(tokens[np.repeat(learnt, counts + 1)], minlength=len(distinct))
+            distinct, tokens = distinct_places(keys)
+            del keys
+            seen = np.bincount(tokens[np.repeat(learnt, lengths)], minlength=len(distinct))
             ids = table["doc_id"].combine_chunks()
             known = ids.is_valid().to_numpy(zero_copy_only=False)
             # Tokens name their words by rank: most ranks are small, so they take less space than places.
             ranked, ranks = _by_count(np.bincount(tokens, minlength=len(distinct)))
-            content = [ids.fill_null(0).to_numpy(), known.astype(np.int8), learnt.astype(np.int8), counts + 1, ranked, ranks[tokens]]
+            content = [ids.fill_null(0).to_numpy(), known.astype(np.int8), learnt.astype(np.int8), lengths, ranked, ranks.astype(np.int32)[tokens]]
             block = blocks.new_block()
             rows = [("documents", block, -1, [blocks.pack(x) for x in content])]
             for bucket, span in blocks.runs(blocks.buckets_of(distinct, buckets)):
@@ -168,7 +194,7 @@ class Grams:
     contexts: tuple[np.ndarray, np.ndarray, np.ndarray]
     before: np.ndarray  # the place of its context among these
     word: np.ndarray  # the last word's number
-    shorter: np.ndarray  # training count of the same without its first word
+    shorter: np.ndarray  # the place of the same without its first word, among the block's words or pairs
     seen: np.ndarray  # its training tokens here
     held: np.ndarray  # whether an unlearnt text has it
     bucket: np.ndarray
@@ -176,26 +202,34 @@ class Grams:
     @classmethod
     def read(
         cls,
-        before: np.ndarray,
+        last: np.ndarray,
         contexts: tuple[np.ndarray, np.ndarray, np.ndarray],
         tokens: np.ndarray,
         numbers: np.ndarray,
-        shorter: np.ndarray,
+        starts: np.ndarray,
         train: np.ndarray,
         words: Words,
         buckets: int,
     ) -> Grams:
-        """From each token's context, a place in contexts, and its word, a place in numbers.
+        """From what ends with each token in the next shorter model, and its word, a place in numbers.
 
-        A block has millions of tokens, so what is kept of each is narrow, and the rest goes early.
+        The first context is the start of a text, the others end with the token before. A block
+        has millions of tokens, so what is kept of each is narrow, and the rest goes early.
         """
-        # A block can have more pairs times words than 32 bits hold.
-        codes = before.astype(np.int64)
-        codes *= len(numbers)
-        codes += tokens
-        codes, gram = np.unique(codes, return_inverse=True)
-        before, word = (codes // len(numbers)).astype(np.int32), numbers[codes % len(numbers)]
-        del codes
+
+        def codes() -> np.ndarray:
+            # A block can have more pairs times words than 32 bits hold.
+            before = np.roll(last, 1).astype(np.int64)
+            before += 1
+            before[starts] = 0
+            before *= len(numbers)
+            before += tokens
+            return before
+
+        distinct, gram = distinct_places(codes())
+        before, word = (distinct // len(numbers)).astype(np.int32), numbers[distinct % len(numbers)]
+        del distinct
+        seen = np.bincount(gram[train], minlength=len(before)).astype(np.int32)
         spread = (word % words.parts(contexts[1])[before]).astype(np.uint64) << np.uint64(44)
         spread += contexts[0].astype(np.uint64)[before]
         bucket = blocks.buckets_of(mixed(spread), buckets).astype(np.int32)
@@ -204,21 +238,19 @@ class Grams:
         place = (contexts[0] & 0xFFFFFFFF)[before]
         place += bucket.astype(np.int64) << 32
         order = np.argsort(place, kind="stable")
+        # One after the other, so that each gives way to its own copy.
+        before = before[order]
+        word = word[order]
+        seen = seen[order]
+        bucket = bucket[order]
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order), dtype=np.int32)
         gram = place[gram]
-        of_gram = np.empty(len(order), np.int64)
-        of_gram[gram] = shorter
-        return cls(
-            of_token=gram,
-            contexts=contexts,
-            before=before[order],
-            word=word[order],
-            shorter=of_gram,
-            seen=np.bincount(gram[train], minlength=len(order)).astype(np.int32),
-            held=np.bincount(gram[~train], minlength=len(order)) > 0,
-            bucket=bucket[order],
-        )
+        del order, place
+        shorter, held = np.empty(len(before), np.int32), np.zeros(len(before), bool)
+        shorter[gram] = last
+        held[gram[~train]] = True
+        return cls(gram, contexts, before, word, shorter, seen, held, bucket)
 
     def heads(self) -> np.ndarray:
         """Whether each is the first of its context within its bucket."""
@@ -232,42 +264,41 @@ class Block:
     ids: pa.Array
     learnt: np.ndarray
     lengths: np.ndarray
-    counts: np.ndarray  # of each token's word in training texts
+    tokens: np.ndarray  # the place of each token's word
+    counts: list[np.ndarray]  # in training texts, of the block's words and, once counted, pairs
     grams: list[Grams]
 
     @classmethod
     def read(cls, documents: pa.Table, table: pa.Table, words: Words, buckets: int) -> Block:
         """From the block's message of documents and a table of the answers that it got."""
         ((ids, known, learnt, lengths, ranked, ranks),) = (map(blocks.unpack, p) for p in documents["payload"].to_pylist())
-        tokens = ranked[ranks]
+        tokens = ranked.astype(np.int32)[ranks]
         del ranks
         answers = [[blocks.unpack(x) for x in p] for p in blocks.sorted_rows(table, "answers")]
         numbers, counts = (np.concatenate([a[i] for a in answers]) for i in (0, 1))
-        starts, train = np.cumsum(lengths) - lengths, np.repeat(learnt, lengths) == 1
+        starts, train = np.cumsum(lengths) - lengths, np.repeat(learnt == 1, lengths)
 
-        def grams(last: np.ndarray, shorter: np.ndarray, *contexts: np.ndarray) -> Grams:
-            """The first context is the start of a text, the others end with the token before."""
-            before = np.roll(last, 1) + 1
-            before[starts] = 0
-            return Grams.read(before, contexts, tokens, numbers, shorter, train, words, buckets)
+        def grams(last: np.ndarray, *contexts: np.ndarray) -> Grams:
+            return Grams.read(last, contexts, tokens, numbers, starts, train, words, buckets)
 
         after = lambda first, others: np.concatenate([[first], others])
         every = np.full(len(numbers) + 1, words.tokens)
-        found = [grams(tokens, counts[tokens], after(START, numbers), after(words.texts, counts), every)]
+        found, known_counts = [grams(tokens, after(START, numbers), after(words.texts, counts), every)], [counts]
         if words.longer:
             pairs = found[0]
             seen = np.concatenate([blocks.unpack(p[0]) for p in blocks.sorted_rows(table, "pairs")])
             keys = after(START, pair_keys(pairs.contexts[0] + 1, pairs.before, pairs.word))
-            totals, shorter_totals = after(words.texts, seen), after(words.texts, pairs.shorter)
-            found.append(grams(pairs.of_token, seen[pairs.of_token], keys, totals, shorter_totals))
-        return cls(pa.array(ids, pa.int64(), mask=known == 0), learnt == 1, lengths, counts[tokens], found)
+            found.append(grams(pairs.of_token, keys, after(words.texts, seen), after(words.texts, counts[pairs.shorter])))
+            known_counts.append(seen)
+        return cls(pa.array(ids, pa.int64(), mask=known == 0), learnt == 1, lengths, tokens, known_counts, found)
 
 
 def _ask(words: Words, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Ask for the counts of a block's pairs or, once these are counted, of its triples."""
 
     def ask(documents: pa.Table, table: pa.Table) -> pa.Table:
-        grams, rows = Block.read(documents, table, words, buckets).grams[-1], []
+        block, rows = Block.read(documents, table, words, buckets), []
+        grams, shorter = block.grams[-1], block.counts[-1]
         for bucket, span in blocks.runs(grams.bucket):
             before = grams.before[span]
             firsts = np.flatnonzero(np.diff(before, prepend=-1))
@@ -275,7 +306,7 @@ def _ask(words: Words, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]
             context, total, shorter_total = (x[before[firsts]] for x in grams.contexts)
             wanted = np.maximum.reduceat(grams.held[span].astype(np.int8), firsts)
             hot = words.parts(total) > 1
-            parts = [context, lengths, wanted, grams.word[span], grams.seen[span], grams.shorter[span]]
+            parts = [context, lengths, wanted, grams.word[span], grams.seen[span], shorter[grams.shorter[span]]]
             payload = [blocks.pack(x) for x in [*parts, hot.astype(np.int8), shorter_total]]
             rows.append(("asked", documents["block"][0].as_py(), bucket, payload))
         return pa.Table.from_batches([blocks.messages(rows)])
@@ -329,41 +360,47 @@ def _count(part: str, kept: np.ndarray) -> Callable[[pa.Table], pa.Table]:
 def _backed_off(
     shorter: np.ndarray, grams: Grams, answers: list[list[bytes]], kept: np.ndarray, hot: dict[int, np.ndarray]
 ) -> np.ndarray:
-    """Each token's probability after its context, given that after the next shorter one."""
+    """The probability of each pair's or triple's last word after its context, given those of the next shorter model."""
     counts = np.concatenate([blocks.unpack(a[0]) for a in answers])
     # The contexts that were asked about, as runs in the same order.
     firsts = grams.heads()
     wanted = np.maximum.reduceat(grams.held, np.flatnonzero(firsts))
-    lacks = np.zeros((len(wanted), DISCOUNTED + 1))
-    lacks[wanted] = np.concatenate([blocks.unpack(a[1]).reshape(DISCOUNTED + 1, -1) for a in answers], axis=1).T
+    lacks = np.concatenate([blocks.unpack(a[1]).reshape(DISCOUNTED + 1, -1) for a in answers], axis=1).T
+    heads = grams.before[firsts][wanted]
     if hot:
-        heads = grams.contexts[0][grams.before[firsts]]
-        for i in np.flatnonzero(np.isin(heads, list(hot)) & wanted):
-            lacks[i] = hot[heads[i]]
-    total = grams.contexts[1][grams.before]
-    backoff = freed(lacks[:, :DISCOUNTED], total[firsts], kept) / (1 - lacks[:, -1])
-    backoff = np.where(total > 0, backoff[np.cumsum(firsts) - 1], 1.0)
-    found = shared(counts, kept) / np.maximum(total, 1)
-    return np.where(counts[grams.of_token] > 0, found[grams.of_token], backoff[grams.of_token] * shorter)
+        keys = grams.contexts[0][heads]
+        for i in np.flatnonzero(np.isin(keys, list(hot))):
+            lacks[i] = hot[keys[i]]
+    total = grams.contexts[1]
+    # Learnt texts alone never back off.
+    backoff = np.ones(len(wanted))
+    backoff[wanted] = np.where(total[heads] > 0, freed(lacks[:, :DISCOUNTED], total[heads], kept) / (1 - lacks[:, -1]), 1.0)
+    probability = shorter[grams.shorter]
+    probability *= backoff[np.cumsum(firsts) - 1]
+    seen = counts > 0
+    probability[seen] = shared(counts[seen], kept) / total[grams.before[seen]]
+    return probability
 
 
 def _score(words: Words, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def score(documents: pa.Table, table: pa.Table) -> pa.Table:
         block = Block.read(documents, table, words, buckets)
-        probability = words.probability(block.counts)
-        for part, grams, (kept, hot) in zip(PARTS, block.grams, words.longer, strict=True):
+        counts = block.counts[0]
+        probability = words.probability(counts)
+        for part, (kept, hot) in zip(PARTS, words.longer, strict=True):
+            grams = block.grams.pop(0)  # the pairs make room for the triples
             probability = _backed_off(probability, grams, blocks.sorted_rows(table, part), kept, hot)
-        base = np.log10((block.counts + 0.1) / (words.tokens + 0.1 * (words.distinct + 1)))
+        base = np.log10((counts + 0.1) / (words.tokens + 0.1 * (words.distinct + 1)))
         starts = np.cumsum(block.lengths) - block.lengths
         return pa.table(
             {
                 "doc_id": block.ids,
                 "held_out": pa.array(~block.learnt),
                 "n_tokens": pa.array(block.lengths, pa.int64()),
-                "n_known": pa.array(np.add.reduceat((block.counts > 0).astype(np.int64), starts)),
+                "n_known": pa.array(np.add.reduceat((counts > 0).astype(np.int64)[block.tokens], starts)),
                 "train_tokens": pa.array(np.full(len(starts), words.tokens), pa.int64()),
-                "base_score": pa.array(np.add.reduceat(base, starts)),
-                "score": pa.array(np.add.reduceat(np.log10(probability), starts)),
+                "base_score": pa.array(np.add.reduceat(base[block.tokens], starts)),
+                "score": pa.array(np.add.reduceat(np.log10(probability)[grams.of_token], starts)),
             }
         )
 

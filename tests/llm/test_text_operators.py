@@ -108,6 +108,38 @@ def test_scoring_shuffles_answers_but_no_documents(docs):
     assert len(exchanged) == 1 and "Bucketed: true" in plan[: plan.index(exchanged[0])]
 
 
+def test_a_block_takes_little_memory_for_each_token():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    # Made-up texts, whose words repeat while most of their triples do not.
+    picked = np.random.default_rng(1).zipf(1.3, (400, 1000)) % 50_000
+    texts = pa.record_batch({"doc_id": range(400), "text": [" ".join(map(str, row)) for row in picked], "learn": [i % 10 > 0 for i in range(400)]})
+    peaks = []
+
+    def traced(step, *tables):
+        tracemalloc.start()
+        found = step(*tables)
+        peaks.append(tracemalloc.get_traced_memory()[1] / picked.size)
+        tracemalloc.stop()
+        return found
+
+    part = lambda table, name: table.filter(pc.equal(table["part"], name))
+    split = traced(lambda: pa.Table.from_batches(katz._documents(1)(iter([texts]))))
+    documents, known = part(split, "documents"), part(katz._count_words(1)(part(split, "words")), "answers")
+    kept = katz.discounts({})
+    model = katz.Words(picked.size, 50_000, 360, kept, 0.1, katz.HOT_TOKENS)
+    for name in katz.PARTS:
+        counted = katz._count(name, kept)(traced(katz._ask(model, 1), documents, known))
+        known = pa.concat_tables([known, part(counted, name)])
+        model.longer.append((kept, {}))
+    assert traced(katz._score(model, 1), documents, known).num_rows == 400
+    assert max(peaks) < 90  # bytes
+
+
 def test_packed_numbers_come_back_exactly_beside_a_negative_one():
     import numpy as np
 
